@@ -24,7 +24,7 @@ def _col(c: Column | str) -> Column:
 
 def clean_number_text(text: Column | str) -> Column:
     """Trim spaces and delete thousands separators; the text a number is read from."""
-    return F.regexp_replace(F.trim(_col(text)), ",", "")
+    return F.replace(F.trim(_col(text)), F.lit(","), F.lit(""))
 
 
 def parse_number(text: Column | str) -> Column:
@@ -97,8 +97,9 @@ def file_name_of_path(path: Column | str) -> Column:
 
 def month_of_path(path: Column | str) -> Column:
     """The ``yyyyMM`` month written just before ``.csv`` in a ticker-month file name."""
-    m = F.regexp_extract(_col(path), r"(\d{6})\.csv$", 1)
-    return F.when(m != "", m)
+    p = _col(path)
+    m = F.substring(p, -10, 6)
+    return F.when(p.endswith(".csv") & m.rlike(r"^\d{6}$"), m)
 
 
 def month_of_day(day: Column | str) -> Column:

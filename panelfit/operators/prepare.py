@@ -16,9 +16,9 @@ Plan shape. Routing is a broadcast join against the fixed-size dictionary.
 Resolution is a hash aggregation on ``(ticker, model, date, field)`` with a
 map-side partial aggregate, so repeated observations of a hot ticker collapse
 before the shuffle. The resolved cells are then hash-partitioned once on
-``(ticker, model)``; every later aggregate, window and join in this module
-groups by that key or a superset of it and reuses the partitioning, and so
-does the grouped fit downstream. A group holds at most one row per day and
+``(ticker, model)`` and checkpointed; every later aggregate, window and join
+in this module groups by that key or a superset of it and reuses the
+partitioning, and so does the grouped fit downstream. A group holds at most one row per day and
 field, so no single task ever sees more than one group's history.
 """
 
@@ -81,7 +81,15 @@ class Preparation:
 
     @cached_property
     def cells(self) -> DataFrame:
-        return self.resolved.repartition(*self.keys)
+        """Resolved cells, hash-partitioned on the group key and written once.
+
+        Every later table reads these cells several times (days, coverage,
+        counts, alignment). A reliable checkpoint in the shared checkpoint
+        folder computes them once, keeps their partitioning, and cuts the
+        lineage, so a lost executor re-reads written cells instead of
+        re-running the scan and the resolution.
+        """
+        return self.resolved.repartition(*self.keys).checkpoint(eager=True)
 
     @cached_property
     def days(self) -> DataFrame:

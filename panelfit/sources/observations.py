@@ -32,7 +32,9 @@ def current_lines(observations: DataFrame) -> DataFrame:
     """Lines of each file's latest load, each line once."""
     latest = observations.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
     current = observations.join(latest, ["source_file", "loaded_at"], "left_semi")
-    return current.dropDuplicates(["source_file", "line_no"])
+    # Lines equal in (source_file, loaded_at, line_no) are exact copies, so a
+    # whole-row distinct (a hash aggregate with a map-side step) keeps one.
+    return current.distinct()
 
 
 def type_lines(lines: DataFrame) -> DataFrame:
