@@ -219,3 +219,41 @@ def snapshot_plan(tickers: DataFrame, as_of: dt.date = DEFAULT_AS_OF, zone: str
     mid, tail = rest.split("{epoch}")
     url = F.concat(F.lit(head), F.col("ticker"), F.lit(mid), F.col("epoch").cast("string"), F.lit(tail))
     return plan.select("ticker", "day", "epoch", url.alias("url"))
+
+
+# Reference SQL (DuckDB) for fetch bookkeeping with as_of 2024-07-12, used to test this module.
+_LATEST_PAGE_CTE = """
+page AS (
+  SELECT *, coalesce(status = 200 AND html IS NOT NULL AND html <> '' AND contains(html, '</html>'), false) AS usable
+  FROM snapshot_pages),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, snap_date ORDER BY requested_at DESC, page_id DESC) AS rk,
+         count(*) OVER (PARTITION BY ticker, snap_date) AS fetches,
+         count_if(status <> 200) OVER (PARTITION BY ticker, snap_date) AS failed
+  FROM page),
+latest AS (SELECT * FROM ranked WHERE rk = 1)"""
+
+LATEST_PAGE_PER_DAY_SQL = f"""WITH {_LATEST_PAGE_CTE}
+SELECT ticker, snap_date, page_id, status, requested_at, fetches, failed, usable FROM latest"""
+
+COMPLETE_MONTHS_SQL = f"""WITH {_LATEST_PAGE_CTE},
+tickers AS (SELECT DISTINCT ticker FROM snapshot_pages),
+months AS (SELECT DISTINCT date_trunc('month', snap_date)::DATE AS month_start FROM snapshot_pages),
+grid AS (
+  SELECT t.ticker, m.month_start, d.day::DATE AS day
+  FROM tickers t CROSS JOIN months m,
+       LATERAL generate_series(m.month_start, least(last_day(m.month_start), DATE '2024-07-12'), INTERVAL 1 DAY) d(day)
+  WHERE m.month_start <= DATE '2024-07-12'),
+planned AS (
+  SELECT g.ticker, g.month_start, g.day, coalesce(l.usable, false) AS ok
+  FROM grid g LEFT JOIN latest l ON l.ticker = g.ticker AND l.snap_date = g.day)
+SELECT ticker, strftime(month_start, '%Y%m') AS month, CAST(count(*) AS INTEGER) AS days_planned,
+       CAST(count_if(ok) AS INTEGER) AS days_usable, count(*) = count_if(ok) AS complete,
+       min(CASE WHEN NOT ok THEN day END) AS first_missing
+FROM planned GROUP BY ticker, month_start"""
+
+PAGE_FETCH_AUDIT_SQL = """
+SELECT CAST(requested_at AS DATE) AS fetch_day, status, count(*) AS fetches, count(DISTINCT ticker) AS tickers,
+       count_if(requested_at > CAST(snap_date AS TIMESTAMP) + INTERVAL 48 HOURS) AS late,
+       count_if(html IS NULL) AS null_bodies, CAST(coalesce(sum(length(html)), 0) AS BIGINT) AS body_chars
+FROM snapshot_pages GROUP BY 1, 2"""

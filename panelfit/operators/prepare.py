@@ -290,3 +290,74 @@ def standardize(matrices: DataFrame) -> DataFrame:
                                          / F.when(sdy == 0, F.lit(1.0)).otherwise(sdy)).alias("z_y"))
     return zy.join(zf, [*GROUP, "date"], "left").select(
         *GROUP, "date", F.coalesce("z_features", F.array().cast("array<double>")).alias("z_features"), "z_y")
+
+
+# Reference SQL (DuckDB) for routing, resolution, coverage and alignment of
+# month 202406 at threshold 0.5, used to test this module. It builds on the
+# typed-observation and dictionary CTEs of the sources.
+def _month_cells_cte(month: str = "202406") -> str:
+    from panelfit.sources.dictionaries import MODEL_DICTIONARY_CTE
+    from panelfit.sources.observations import TYPED_OBSERVATIONS_CTE
+    return f"""{TYPED_OBSERVATIONS_CTE}, {MODEL_DICTIONARY_CTE},
+models AS (SELECT DISTINCT model, target_field, bound FROM dictionary),
+routes AS (
+  SELECT model, feature AS field, 'input' AS role, bound, feature_pos FROM dictionary
+  UNION ALL
+  SELECT m.model, m.target_field, 'target', m.bound, NULL FROM models m
+  WHERE NOT EXISTS (SELECT 1 FROM dictionary d WHERE d.model = m.model AND d.feature = m.target_field)),
+routed AS (
+  SELECT t.ticker, r.model, t.date, t.field, r.role, r.feature_pos, t.row_seq, t.source_file,
+         CASE WHEN r.role = 'input' THEN t.alert_value WHEN r.bound = 'max' THEN t.max_value ELSE t.min_value END AS value
+  FROM typed t JOIN routes r ON t.field = r.field
+  WHERE t.date IS NOT NULL AND t.month = '{month}'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, model, date, field
+             ORDER BY CASE WHEN role = 'input' THEN -row_seq ELSE row_seq END) AS rk,
+         count(*) OVER (PARTITION BY ticker, model, date, field) AS n_rows
+  FROM routed),
+cells AS (SELECT ticker, model, date, field, role, feature_pos, value, n_rows FROM ranked WHERE rk = 1),
+n_in AS (SELECT ticker, model, count(DISTINCT CASE WHEN role = 'input' THEN date END) AS n_in
+         FROM cells GROUP BY 1, 2),
+coverage AS (
+  SELECT c.ticker, c.model, c.field, c.role, c.feature_pos, count(*) AS cells, count(c.value) AS non_null, n.n_in,
+         CAST(greatest(1, floor(0.5 * n.n_in)) AS BIGINT) AS threshold
+  FROM cells c JOIN n_in n USING (ticker, model) GROUP BY ALL),
+kept_groups AS (
+  SELECT ticker, model FROM coverage WHERE role = 'input' AND non_null >= threshold
+  INTERSECT
+  SELECT ticker, model FROM coverage WHERE role = 'target' AND non_null >= threshold),
+sides AS (
+  SELECT ticker, model, date, bool_or(role = 'input') AS has_input, bool_or(role = 'target') AS has_target
+  FROM cells GROUP BY ALL)"""
+
+
+FEATURE_COVERAGE_SQL = f"""WITH {_month_cells_cte()}
+SELECT ticker, model, field, role, cells, non_null, n_in, threshold, non_null >= threshold AS kept FROM coverage"""
+
+ALIGN_DATES_SQL = f"""WITH {_month_cells_cte()}
+SELECT s.ticker, s.model, s.date FROM sides s JOIN kept_groups k USING (ticker, model)
+WHERE s.has_input AND s.has_target"""
+
+GROUP_STATUS_SQL = f"""WITH {_month_cells_cte()},
+tickers AS (SELECT DISTINCT ticker FROM typed WHERE month = '202406' AND date IS NOT NULL),
+counts AS (SELECT ticker, model, count_if(has_input) AS n_in, count_if(has_target) AS n_target,
+                  count_if(has_input AND has_target) AS n_all FROM sides GROUP BY ALL),
+flags AS (SELECT ticker, model,
+                 bool_or(role = 'input' AND non_null >= threshold) AS has_kept_input,
+                 bool_or(role = 'target' AND non_null >= threshold) AS target_kept
+          FROM coverage GROUP BY ALL),
+g AS (
+  SELECT t.ticker, m.model, coalesce(c.n_in, 0) AS n_in, coalesce(c.n_target, 0) AS n_target,
+         CASE WHEN coalesce(f.has_kept_input, false) AND coalesce(f.target_kept, false)
+              THEN coalesce(c.n_all, 0) ELSE 0 END AS n,
+         coalesce(f.has_kept_input, false) AS has_kept_input, coalesce(f.target_kept, false) AS target_kept
+  FROM tickers t CROSS JOIN models m
+  LEFT JOIN counts c ON c.ticker = t.ticker AND c.model = m.model
+  LEFT JOIN flags f ON f.ticker = t.ticker AND f.model = m.model),
+s AS (
+  SELECT *, CASE WHEN n_in = 0 THEN 'no_inputs'
+                 WHEN n_target = 0 OR NOT target_kept THEN 'no_target'
+                 WHEN NOT has_kept_input THEN 'no_features'
+                 WHEN n < 7 THEN 'too_few_rows' ELSE 'ok' END AS status FROM g)
+SELECT ticker, model, CAST(n_in AS BIGINT) AS n_in, CAST(n_target AS BIGINT) AS n_target, CAST(n AS BIGINT) AS n,
+       CAST(CASE WHEN status = 'ok' THEN floor(n * 3 / 10) END AS BIGINT) AS n_test, status FROM s"""

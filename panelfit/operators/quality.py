@@ -161,3 +161,46 @@ def approx_active_tickers_per_alert(typed: DataFrame, rsd: float = 0.01) -> Data
     return (rows.groupBy("month", "field")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct("ticker", rsd).cast("double").alias("tickers_est")))
+
+
+# Reference SQL (DuckDB) for some reports, used to test this module. They build
+# on the typed-observation CTE of the sources.
+def _typed_cte() -> str:
+    from panelfit.sources.observations import TYPED_OBSERVATIONS_CTE
+    return TYPED_OBSERVATIONS_CTE
+
+
+DUPLICATE_CELL_REPORT_SQL = f"""WITH {_typed_cte()},
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date, field ORDER BY row_seq, source_file) AS a,
+            row_number() OVER (PARTITION BY ticker, date, field ORDER BY row_seq DESC, source_file DESC) AS b
+  FROM typed WHERE date IS NOT NULL)
+SELECT ticker, date, field, count(*) AS n_rows,
+       count(DISTINCT (coalesce(CAST(alert_value AS VARCHAR), '~'), coalesce(CAST(min_value AS VARCHAR), '~'),
+                       coalesce(CAST(max_value AS VARCHAR), '~'))) AS n_versions,
+       CAST(min(row_seq) AS INTEGER) AS first_seq, CAST(max(row_seq) AS INTEGER) AS last_seq,
+       max(CASE WHEN a = 1 THEN alert_value END) AS first_alert,
+       max(CASE WHEN b = 1 THEN alert_value END) AS last_alert
+FROM r GROUP BY ticker, date, field HAVING count(*) > 1"""
+
+DAILY_ALERT_ACTIVITY_SQL = f"""WITH {_typed_cte()},
+wl AS (SELECT DISTINCT alert AS field FROM alert_names),
+c AS (
+  SELECT ticker, date, field, alert_value,
+         row_number() OVER (PARTITION BY ticker, date, field ORDER BY row_seq DESC, source_file DESC) AS rk
+  FROM typed WHERE date IS NOT NULL AND field IN (SELECT field FROM wl)),
+w AS (SELECT * FROM c WHERE rk = 1 AND alert_value IS NOT NULL),
+t AS (SELECT *, row_number() OVER (PARTITION BY date, field ORDER BY alert_value DESC, ticker) AS top FROM w)
+SELECT date, field, count(*) AS tickers, sum(alert_value) AS total, max(CASE WHEN top = 1 THEN ticker END) AS top_ticker
+FROM t GROUP BY date, field"""
+
+TICKERS_WITHOUT_DATA_SQL = f"""WITH {_typed_cte()},
+lines AS (
+  SELECT list_file, regexp_replace(regexp_replace(ticker, '^[ \\t\\r]+', ''), '[ \\t\\r]+$', '') AS ticker
+  FROM watchlists),
+u AS (SELECT ticker, list_sort(list_distinct(list(list_file))) AS lists FROM lines
+      WHERE ticker IS NOT NULL AND ticker <> '' AND ticker <> 'Ticker' GROUP BY ticker),
+d AS (SELECT DISTINCT ticker FROM typed)
+SELECT u.ticker, 'listed_no_data' AS issue, u.lists FROM u WHERE u.ticker NOT IN (SELECT ticker FROM d)
+UNION ALL
+SELECT d.ticker, 'data_not_listed', CAST([] AS VARCHAR[]) FROM d WHERE d.ticker NOT IN (SELECT ticker FROM u)"""

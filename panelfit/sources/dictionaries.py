@@ -102,3 +102,25 @@ def exact_roles(field_roles: DataFrame) -> DataFrame:
     """Distinct (field, role) pairs whose role is exactly ``Input`` or ``Target``."""
     return (field_roles.where(F.col("role").isin("Input", "Target"))
             .select(F.col("field_name").alias("field"), "role").distinct())
+
+
+# Reference SQL (DuckDB) for the universe and the model dictionary, used to test this module.
+SCAN_UNIVERSE_SQL = r"""
+WITH lines AS (
+  SELECT list_file, regexp_replace(regexp_replace(ticker, '^[ \t\r]+', ''), '[ \t\r]+$', '') AS ticker
+  FROM watchlists)
+SELECT ticker, list_sort(list_distinct(list(list_file))) AS lists, count(*) AS entries
+FROM lines WHERE ticker IS NOT NULL AND ticker <> '' AND ticker <> 'Ticker' GROUP BY ticker"""
+
+MODEL_DICTIONARY_CTE = """
+pairs AS (SELECT targets AS model, inputs AS feature, min(line_no) AS line_no FROM model_fields GROUP BY 1, 2),
+dictionary AS (
+  SELECT model,
+         CASE WHEN suffix(model, '_Max') THEN model[1:length(model) - 4] ELSE model END AS target_field,
+         CASE WHEN suffix(model, '_Max') THEN 'max' ELSE 'min' END AS bound,
+         feature,
+         CAST(row_number() OVER (PARTITION BY model ORDER BY line_no, feature) AS INTEGER) AS feature_pos,
+         line_no
+  FROM pairs)"""
+
+SCAN_MODEL_DICTIONARY_SQL = f"WITH {MODEL_DICTIONARY_CTE} SELECT * FROM dictionary"

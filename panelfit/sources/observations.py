@@ -94,3 +94,28 @@ def scan_observation_month(observations: DataFrame, month: str | None = "202406"
     return select_month(normalize_observations(observations), month).select(
         "source_file", "row_seq", "ticker", "month", "date", "field",
         "alert_value", "min_value", "max_value")
+
+
+# Reference SQL (DuckDB) for the typed current lines, used to test this module.
+NUMBER_SQL = ("CASE WHEN regexp_matches(replace(trim({c}), ',', ''), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') "
+              "THEN TRY_CAST(replace(trim({c}), ',', '') AS DOUBLE) END")
+
+TYPED_OBSERVATIONS_CTE = f"""
+latest_load AS (SELECT source_file, max(loaded_at) AS loaded_at FROM observations GROUP BY source_file),
+current_line AS (
+  SELECT DISTINCT o.* FROM observations o JOIN latest_load l USING (source_file, loaded_at)),
+typed AS (
+  SELECT source_file, line_no AS row_seq, loaded_at,
+         split_part(source_file, '/', 1) AS ticker,
+         CASE WHEN source_file LIKE '%.csv' AND regexp_matches(right(source_file, 10)[1:6], '^[0-9]{{6}}$')
+              THEN right(source_file, 10)[1:6] END AS month,
+         CASE WHEN regexp_matches(right(ticker_date, 8), '^[0-9]{{8}}$')
+              THEN CAST(try_strptime(right(ticker_date, 8), '%Y%m%d') AS DATE) END AS date,
+         alert_filter_name AS field,
+         {NUMBER_SQL.format(c='alert_value')} AS alert_value,
+         {NUMBER_SQL.format(c='filter_value1')} AS min_value,
+         {NUMBER_SQL.format(c='filter_value2')} AS max_value
+  FROM current_line)"""
+
+NORMALIZE_OBSERVATIONS_SQL = f"""WITH {TYPED_OBSERVATIONS_CTE}
+SELECT source_file, row_seq, loaded_at, ticker, month, date, field, alert_value, min_value, max_value FROM typed"""
