@@ -604,3 +604,76 @@ def panel_fits(typed: DataFrame, model_fields: DataFrame, month: str | None = No
 def panel_leaderboard(typed: DataFrame, model_fields: DataFrame, month: str | None = None) -> DataFrame:
     """Prepare, fit and rank an already typed panel (see :func:`panel_fits`)."""
     return ranked_leaderboard(results_of(panel_fits(typed, model_fields, month), model_fields))
+
+
+# ---------------------------------------------------------------- legacy exports
+
+def fresh_output(spark: SparkSession, name: str) -> str:
+    """A new folder below the shared work folder for one export run."""
+    import uuid
+
+    from panelfit.session import shared_work_dir
+    return f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def export_observation_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Typed observations written as legacy ticker-month CSV files, lines read back."""
+    from panelfit.plans import export
+    out = out_dir or fresh_output(spark, "observation-csv")
+    return export.export_observation_csv(typed_observations(spark, root), out)
+
+
+def export_results_csv(spark: SparkSession, root: str, out_dir: str | None = None,
+                       month: str = DEFAULT_MONTH) -> DataFrame:
+    """Fitted results written as legacy result files per ticker and period, lines read back."""
+    from panelfit.plans import export
+    out = out_dir or fresh_output(spark, "results-csv")
+    return export.export_results_csv(fit_ols_panel(spark, root, month), out)
+
+
+def export_matrices_csv(spark: SparkSession, root: str, out_dir: str | None = None,
+                        month: str = DEFAULT_MONTH) -> DataFrame:
+    """Prepared matrices written as legacy wide input and target files, cells read back."""
+    from panelfit.plans import export
+    out = out_dir or fresh_output(spark, "matrices-csv")
+    return export.export_matrices_csv(preparation(spark, root, month).matrices,
+                                      dictionaries.models(Tables(spark, root).model_fields), out)
+
+
+def write_feature_lists(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the two common-feature JSON files below ``out_dir`` and return their rows."""
+    from panelfit.plans import export
+    return export.export_feature_lists(export_feature_lists(spark, root), out_dir)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_month_completeness(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Month completeness kept current by a stream over the stored pages (run until caught up)."""
+    from panelfit.streaming import streams
+    work = work_dir or fresh_output(spark, "page-stream")
+    t = Tables(spark, root)
+    q = streams.start_pages_stream(streams.table_stream(spark, root, "snapshot_pages"),
+                                   dictionaries.alert_whitelist(t.alert_names), work)
+    q.awaitTermination()
+    return streams.read_completeness(spark, work)
+
+
+def stream_pages_to_observations(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Observation rows of complete ticker-months kept current by a stream over the stored pages."""
+    from panelfit.streaming import streams
+    work = work_dir or fresh_output(spark, "page-stream")
+    t = Tables(spark, root)
+    q = streams.start_pages_stream(streams.table_stream(spark, root, "snapshot_pages"),
+                                   dictionaries.alert_whitelist(t.alert_names), work)
+    q.awaitTermination()
+    return streams.read_observations(spark, work)
+
+
+def stream_observation_loads(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Per file: its latest load kept current by a stream over observation loads."""
+    from panelfit.streaming import streams
+    work = work_dir or fresh_output(spark, "load-stream")
+    q = streams.start_loads_stream(streams.table_stream(spark, root, "observations"), work)
+    q.awaitTermination()
+    return streams.read_load_summary(spark, work)
