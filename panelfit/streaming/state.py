@@ -42,7 +42,8 @@ def merge_into(batch: DataFrame, path: str, partition_col: str,
         return batch.limit(0)
     combined = batch
     if path_exists(spark, path):
-        existing = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
+        # Read with the batch's schema so partition values keep their declared types.
+        existing = spark.read.schema(batch.schema).parquet(path).where(F.col(partition_col).isin(touched))
         combined = existing.unionByName(batch.select(*existing.columns))
     merged = merge(combined).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -33,7 +33,11 @@ from panelfit.streaming.state import latest_by, merge_into, path_exists
 
 OBSERVATION_COLUMNS = ["page_id", "row_pos", "ticker", "date", "month", "field", "kind",
                        "alert_value", "min_value", "max_value"]
+OBSERVATION_SCHEMA = ("page_id bigint, row_pos int, ticker string, date date, month string, field string, "
+                      "kind string, alert_value double, min_value double, max_value double")
 LOAD_BUCKETS = 64
+LINE_STATE_SCHEMA = "bucket int, source_file string, loaded_at timestamp_ntz, line_no int, bad boolean"
+LOAD_STATE_SCHEMA = "bucket int, source_file string, loaded_at timestamp_ntz"
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,7 +65,7 @@ def _pages_batch(whitelist: DataFrame, paths: PageStreamPaths, as_of: dt.date):
         merge_into(b, paths.latest, "month",
                    lambda df: latest_by(df, ["ticker", "snap_date"], ["requested_at", "page_id"]))
         spark = batch.sparkSession
-        state = spark.read.parquet(paths.latest)
+        state = spark.read.schema(b.schema).parquet(paths.latest)
         # Completeness over the whole state: one row per ticker-day, written whole.
         extract.complete_months(state.drop("month"), as_of).checkpoint(eager=True) \
             .write.mode("overwrite").parquet(paths.completeness)
@@ -95,10 +99,9 @@ def read_completeness(spark: SparkSession, work_dir: str) -> DataFrame:
 def read_observations(spark: SparkSession, work_dir: str) -> DataFrame:
     path = PageStreamPaths(work_dir).observations
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "page_id bigint, row_pos int, ticker string, date date, month string, "
-                                         "field string, kind string, alert_value double, min_value double, "
-                                         "max_value double")
-    return spark.read.parquet(path).where(F.col("kind").isNotNull()).select(*OBSERVATION_COLUMNS)
+        return spark.createDataFrame([], OBSERVATION_SCHEMA)
+    return (spark.read.schema(OBSERVATION_SCHEMA).parquet(path)
+            .where(F.col("kind").isNotNull()).select(*OBSERVATION_COLUMNS))
 
 
 # ---------------------------------------------------------------- observation loads
@@ -140,8 +143,8 @@ def start_loads_stream(observations: DataFrame, work_dir: str, available_now: bo
 def read_load_summary(spark: SparkSession, work_dir: str) -> DataFrame:
     """Per file: latest load time, loads seen, lines of the latest load and how many hold bad values."""
     paths = LoadStreamPaths(work_dir)
-    lines = (spark.read.parquet(paths.lines).groupBy("source_file")
+    lines = (spark.read.schema(LINE_STATE_SCHEMA).parquet(paths.lines).groupBy("source_file")
              .agg(F.max("loaded_at").alias("loaded_at"), F.countDistinct("line_no").alias("lines"),
                   F.count_if("bad").alias("unparsable")))
-    loads = spark.read.parquet(paths.loads).groupBy("source_file").agg(F.countDistinct("loaded_at").alias("loads"))
+    loads = spark.read.schema(LOAD_STATE_SCHEMA).parquet(paths.loads).groupBy("source_file").agg(F.countDistinct("loaded_at").alias("loads"))
     return lines.join(loads, "source_file").select("source_file", "loaded_at", "loads", "lines", "unparsable")
