@@ -361,3 +361,18 @@ s AS (
                  WHEN n < 7 THEN 'too_few_rows' ELSE 'ok' END AS status FROM g)
 SELECT ticker, model, CAST(n_in AS BIGINT) AS n_in, CAST(n_target AS BIGINT) AS n_target, CAST(n AS BIGINT) AS n,
        CAST(CASE WHEN status = 'ok' THEN floor(n * 3 / 10) END AS BIGINT) AS n_test, status FROM s"""
+
+PREPARE_MODEL_MATRICES_SQL = f"""WITH {_month_cells_cte()},
+kept_inputs AS (SELECT ticker, model, field, feature_pos FROM coverage WHERE role = 'input' AND non_null >= threshold),
+days AS (SELECT s.ticker, s.model, s.date FROM sides s JOIN kept_groups USING (ticker, model)
+         WHERE s.has_input AND s.has_target),
+targets AS (SELECT ticker, model, date, coalesce(value, 0.0) AS y FROM cells WHERE role = 'target')
+SELECT d.ticker, d.model, d.date,
+       list(k.field ORDER BY k.feature_pos) AS feature_names,
+       list(coalesce(c.value, 0.0) ORDER BY k.feature_pos) AS features,
+       any_value(t.y) AS y
+FROM days d JOIN kept_inputs k USING (ticker, model)
+LEFT JOIN cells c ON c.ticker = d.ticker AND c.model = d.model AND c.date = d.date AND c.field = k.field
+                 AND c.role = 'input'
+JOIN targets t ON t.ticker = d.ticker AND t.model = d.model AND t.date = d.date
+GROUP BY d.ticker, d.model, d.date"""
