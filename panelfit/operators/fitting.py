@@ -1,9 +1,10 @@
 """Fit, predict and score every (ticker, model) group in one grouped pass.
 
-The prepared rows are grouped with ``applyInPandas`` on ``(ticker, model)``,
-the key the preparation already hash-partitioned on, so the grouped fit adds
-no shuffle. Each group arrives as one Arrow batch of at most one row per day;
-the per-group work is the small NumPy solve in :mod:`panelfit.operators.linear`.
+The prepared rows of each group are packed into one row (date-ordered
+arrays) by an aggregate on ``(ticker, model)``, the key the preparation
+already hash-partitioned on, so packing adds no shuffle. A vectorized pandas
+UDF then fits a whole Arrow batch of groups per Python call; the per-group
+work is the small NumPy solve in :mod:`panelfit.operators.linear`.
 Everything around the solve (routing, pruning, alignment, ranking) stays in
 Spark expressions.
 
@@ -47,36 +48,18 @@ CV_FIELDS = ("candidate_no int, candidate string, folds int, "
              "cv_r2 double, chosen boolean")
 
 
-def _group_arrays(pdf: pd.DataFrame):
-    pdf = pdf.sort_values("date", kind="stable")
-    names = list(pdf["feature_names"].iloc[0])
-    raw = np.vstack([np.asarray(v, dtype=float) for v in pdf["features"]]) if len(pdf) else np.zeros((0, 0))
-    raw = raw.reshape(len(pdf), len(names))
-    y = pdf["y"].to_numpy(dtype=float)
-    return pdf, names, raw, y
-
-
-def _key_values(pdf, keys):
-    return {k: pdf[k].iloc[0] for k in keys}
-
-
-def _empty_fit(pdf, names, status, n, method, keys):
-    first = pdf["date"].iloc[0]
-    return {
-        **_key_values(pdf, keys),
-        "period": first.strftime("%Y%m"), "first_date": first, "n": n,
-        "n_train": None, "n_test": None, "status": status, "method": method, "candidate": None,
-        "feature_names": names, "means": None, "sds": None, "y_mean": None, "y_sd": None,
-        "coefs": None, "intercept": None, "objective": None, "r2": None, "score": None,
-        "test_dates": None, "test_actual": None, "test_pred": None,
-    }
-
-
-def _fit_one(pdf: pd.DataFrame, method: str, alpha: float, keys) -> tuple[dict, list[dict]]:
-    pdf, names, raw, y = _group_arrays(pdf)
-    n = len(pdf)
+def _fit_arrays(names: list[str], dates: list, raw: np.ndarray, y: np.ndarray,
+                method: str, alpha: float) -> tuple[dict, list[dict]]:
+    """Fit one group from its date-ordered rows; returns the fit fields and CV rows (search only)."""
+    n = len(dates)
+    first = dates[0]
+    row = {"period": first.strftime("%Y%m"), "first_date": first, "n": n, "n_train": None, "n_test": None,
+           "status": "too_few_rows", "method": method, "candidate": None, "feature_names": names,
+           "means": None, "sds": None, "y_mean": None, "y_sd": None, "coefs": None, "intercept": None,
+           "objective": None, "r2": None, "score": None, "test_dates": None, "test_actual": None,
+           "test_pred": None}
     if n < MIN_ROWS:
-        return _empty_fit(pdf, names, "too_few_rows", n, method, keys), []
+        return row, []
     means, sds = linear.zscore_stats(raw)
     y_mean, y_sd = linear.zscore_stats(y.reshape(-1, 1))
     y_mean, y_sd = float(y_mean[0]), float(y_sd[0])
@@ -102,49 +85,53 @@ def _fit_one(pdf: pd.DataFrame, method: str, alpha: float, keys) -> tuple[dict,
         fit = linear.fit_candidate(family, a, z[tr], zy[tr], raw[tr], y[tr])
         candidate = name
         for i, ((cname, _, _), s) in enumerate(zip(linear.CANDIDATES, cv)):
-            cv_rows.append({**_key_values(pdf, keys),
-                            "candidate_no": i + 1, "candidate": cname, "folds": len(folds),
+            cv_rows.append({"candidate_no": i + 1, "candidate": cname, "folds": len(folds),
                             "cv_r2": s, "chosen": i == best})
     else:
         raise ValueError(method)
     z_pred = fit.predict(z[te])
     r2 = linear.holdout_r2(zy[te], z_pred)
-    row = _empty_fit(pdf, names, "ok", n, method, keys)
     row.update({
-        "n_train": n_train, "n_test": n_test, "candidate": candidate,
+        "n_train": n_train, "n_test": n_test, "status": "ok", "candidate": candidate,
         "means": means.tolist(), "sds": sds.tolist(), "y_mean": y_mean, "y_sd": y_sd,
         "coefs": fit.coefs.tolist(), "intercept": fit.intercept, "objective": objective,
         "r2": r2, "score": linear.signed_root(r2),
-        "test_dates": list(pdf["date"].iloc[n_train:]),
-        "test_actual": y[te].tolist(),
+        "test_dates": list(dates[n_train:]), "test_actual": y[te].tolist(),
         "test_pred": (z_pred * y_sd + y_mean).tolist(),
     })
     return row, cv_rows
 
 
-def _schema(keys, fields: str) -> str:
-    return ", ".join(f"{k} string" for k in keys) + ", " + fields
+def _unpack(names, dates, x, y):
+    k = len(names)
+    raw = np.array([np.asarray(v, dtype=float) for v in x]).reshape(len(dates), k)
+    return list(names), list(dates), raw, np.asarray(y, dtype=float)
 
 
-def _fitter(method: str, alpha: float, keys):
-    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        row, _ = _fit_one(pdf, method, alpha, keys)
-        return pd.DataFrame([row])
-    return fit_group
+FIT_COLUMNS = [c.split()[0] for c in FIT_FIELDS.split(", ")]
 
 
-def _cv_reporter(keys):
-    cols = list(keys) + [c.split()[0] for c in CV_FIELDS.split(", ")]
+def _fit_udf(method: str, alpha: float):
+    """A vectorized UDF fitting every packed group of an Arrow batch in one Python call."""
+    @F.pandas_udf(f"struct<{FIT_FIELDS}>")
+    def fit_batch(names: pd.Series, dates: pd.Series, x: pd.Series, y: pd.Series) -> pd.DataFrame:
+        rows = [_fit_arrays(*_unpack(a, b, c, d), method, alpha)[0] for a, b, c, d in zip(names, dates, x, y)]
+        return pd.DataFrame(rows, columns=FIT_COLUMNS)
+    return fit_batch
 
-    def report(pdf: pd.DataFrame) -> pd.DataFrame:
-        _, rows = _fit_one(pdf, "search", 0.0, keys)
-        return pd.DataFrame(rows, columns=cols)
-    return report
 
+def pack_groups(matrices: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row per group: its rows as date-ordered arrays.
 
-def _fit_input(matrices: DataFrame, keys) -> DataFrame:
-    return matrices.select(*[F.col(k).cast("string").alias(k) for k in keys],
-                           "date", "feature_names", "features", "y")
+    The grouping key is the one the preparation partitioned on, so packing
+    adds no shuffle. A group holds one row per day, so the arrays are bounded
+    by the date span, not by the data volume.
+    """
+    rows = F.array_sort(F.collect_list(F.struct("date", "features", "y")))
+    return (matrices.groupBy(*keys)
+            .agg(F.max("feature_names").alias("feature_names"), rows.alias("r"))
+            .select(*[F.col(k).cast("string").alias(k) for k in keys], "feature_names",
+                    F.col("r.date").alias("dates"), F.col("r.features").alias("x"), F.col("r.y").alias("y")))
 
 
 def fit_groups(matrices: DataFrame, method: str = "ols", alpha: float = 0.1,
@@ -157,15 +144,34 @@ def fit_groups(matrices: DataFrame, method: str = "ols", alpha: float = 0.1,
     Key columns come back as strings.
     """
     keys = tuple(keys)
-    return (_fit_input(matrices, keys).groupBy(*keys)
-            .applyInPandas(_fitter(method, alpha, keys), _schema(keys, FIT_FIELDS)))
+    packed = pack_groups(matrices, keys)
+    f = _fit_udf(method, alpha)("feature_names", "dates", "x", "y")
+    return packed.select(*keys, f.alias("f")).select(*keys, "f.*")
+
+
+def _cv_reporter(keys):
+    cols = list(keys) + [c.split()[0] for c in CV_FIELDS.split(", ")]
+
+    def report(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date", kind="stable")
+        names = list(pdf["feature_names"].iloc[0])
+        _, rows = _fit_arrays(*_unpack(names, list(pdf["date"]), list(pdf["features"]), pdf["y"].to_numpy()),
+                              "search", 0.0)
+        key_values = {k: pdf[k].iloc[0] for k in keys}
+        return pd.DataFrame([{**key_values, **r} for r in rows], columns=cols)
+    return report
+
+
+def _schema(keys, fields: str) -> str:
+    return ", ".join(f"{k} string" for k in keys) + ", " + fields
 
 
 def search_cv_scores(matrices: DataFrame, keys: tuple[str, ...] = tuple(GROUP)) -> DataFrame:
     """Every candidate's mean contiguous-fold CV R2 per group, with the chosen one flagged."""
     keys = tuple(keys)
-    return (_fit_input(matrices, keys).groupBy(*keys)
-            .applyInPandas(_cv_reporter(keys), _schema(keys, CV_FIELDS)))
+    cols = matrices.select(*[F.col(k).cast("string").alias(k) for k in keys],
+                           "date", "feature_names", "features", "y")
+    return cols.groupBy(*keys).applyInPandas(_cv_reporter(keys), _schema(keys, CV_FIELDS))
 
 
 def fitted(fits: DataFrame) -> DataFrame:
