@@ -62,10 +62,8 @@ def nan_to_null(value: Column | str) -> Column:
 def parse_day(text: Column | str) -> Column:
     """Read ``yyyyMMdd`` text as a date; null unless it names a real calendar day."""
     t = _col(text)
-    return F.when(
-        t.rlike(DAY_DIGITS_PATTERN),
-        F.to_date(F.try_to_timestamp(t, F.lit("yyyyMMdd"))),
-    )
+    iso = F.concat(F.substring(t, 1, 4), F.lit("-"), F.substring(t, 5, 2), F.lit("-"), F.substring(t, 7, 2))
+    return F.when(t.rlike(DAY_DIGITS_PATTERN), iso.try_cast("date"))
 
 
 def day_of_key(ticker_date: Column | str) -> Column:

@@ -32,10 +32,16 @@ def typed_observations(spark: SparkSession, root: str) -> DataFrame:
     return obs_src.normalize_observations(Tables(spark, root).observations)
 
 
-def routed_rows(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
-    """Routed rows of the chosen month (``None``: every dated row, all months)."""
+def routed_rows(spark: SparkSession, root: str, month: str | None = None,
+                copies_once: bool = False) -> DataFrame:
+    """Routed rows of the chosen month (``None``: every dated row, all months).
+
+    Exact copies of a line are folded by the resolution's map-side aggregate,
+    so by default they are not removed beforehand (which would shuffle the
+    whole table); jobs that count routed rows ask for ``copies_once``.
+    """
     t = Tables(spark, root)
-    typed = obs_src.normalize_observations(t.observations)
+    typed = obs_src.normalize_observations(t.observations, copies_once)
     if month is not None:
         typed = obs_src.select_month(typed, month)
     return prep_ops.route_observations(typed, dictionaries.model_routes(t.model_fields))
@@ -108,13 +114,13 @@ def scan_observation_month(spark: SparkSession, root: str, month: str = DEFAULT_
 
 def route_observations(spark: SparkSession, root: str) -> DataFrame:
     """Each dated observation sent to every model that uses its field, with the value its role reads."""
-    return routed_rows(spark, root, None).select(
+    return routed_rows(spark, root, None, copies_once=True).select(
         "ticker", "model", "date", "field", "role", "value", "source_file", "row_seq")
 
 
 def resolve_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """One value per (ticker, model, date, field): last input row, first target row."""
-    return prep_ops.resolve_duplicates(routed_rows(spark, root, None)).select(
+    return prep_ops.resolve_duplicates(routed_rows(spark, root, None, copies_once=True)).select(
         "ticker", "model", "date", "field", "role", "value", "n_rows")
 
 
@@ -150,7 +156,7 @@ def unmatched_dates(spark: SparkSession, root: str, month: str = DEFAULT_MONTH)
 def group_status(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """One fit status per (ticker, model) instead of failing on degenerate groups."""
     t = Tables(spark, root)
-    typed = obs_src.select_month(obs_src.normalize_observations(t.observations), month)
+    typed = obs_src.select_month(obs_src.normalize_observations(t.observations, copies_once=False), month)
     return prep_ops.group_status(preparation(spark, root, month), typed,
                                  dictionaries.models(t.model_fields))
 
@@ -233,7 +239,7 @@ def pooled_month_universe_fits(spark: SparkSession, root: str) -> DataFrame:
 def monthly_preparation(spark: SparkSession, root: str, months: list[str] = MONTHS) -> prep_ops.Preparation:
     """One preparation pass in which every month is a separate panel (month joins the group key)."""
     t = Tables(spark, root)
-    typed = obs_src.select_month(obs_src.normalize_observations(t.observations), "all") \
+    typed = obs_src.select_month(obs_src.normalize_observations(t.observations, copies_once=False), "all") \
         .where(F.col("month").isin(months))
     routes = dictionaries.model_routes(t.model_fields)
     obs = typed.join(F.broadcast(routes), "field")

@@ -28,13 +28,18 @@ from panelfit.functions.parsing import (
 VALUE_TEXTS = ("alert_value", "filter_value1", "filter_value2")
 
 
-def current_lines(observations: DataFrame) -> DataFrame:
-    """Lines of each file's latest load, each line once."""
+def current_lines(observations: DataFrame, copies_once: bool = True) -> DataFrame:
+    """Lines of each file's latest load.
+
+    Lines equal in (source_file, loaded_at, line_no) are exact copies. With
+    ``copies_once`` a whole-row distinct keeps one of them; that is a shuffle
+    of the whole table, so consumers that resolve cells with a ``max_by``
+    aggregate (which already folds identical copies before its own shuffle)
+    pass ``False``.
+    """
     latest = observations.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
     current = observations.join(latest, ["source_file", "loaded_at"], "left_semi")
-    # Lines equal in (source_file, loaded_at, line_no) are exact copies, so a
-    # whole-row distinct (a hash aggregate with a map-side step) keeps one.
-    return current.distinct()
+    return current.distinct() if copies_once else current
 
 
 def type_lines(lines: DataFrame) -> DataFrame:
@@ -53,7 +58,7 @@ def type_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def normalize_observations(observations: DataFrame) -> DataFrame:
+def normalize_observations(observations: DataFrame, copies_once: bool = True) -> DataFrame:
     """Typed current observation lines.
 
     One row per line of each file's latest load. ``ticker`` and ``month``
@@ -61,7 +66,7 @@ def normalize_observations(observations: DataFrame) -> DataFrame:
     (null unless a real day), and the three values are parsed leniently:
     anything that is not a decimal number is null.
     """
-    return type_lines(current_lines(observations))
+    return type_lines(current_lines(observations, copies_once))
 
 
 def line_quality(observations: DataFrame) -> DataFrame:
