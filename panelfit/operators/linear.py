@@ -95,12 +95,14 @@ def lasso_objective(z_train, zy_train, fit: LinearFit, alpha: float) -> float:
 
 
 def fit_lasso(z_train, zy_train, raw_train, raw_y_train, alpha: float,
-              max_sweeps: int = 100_000, tol: float = 1e-13) -> LinearFit:
+              max_sweeps: int = 100_000, tol: float = 1e-13, start: np.ndarray | None = None) -> LinearFit:
     """L1-penalized least squares by cyclic coordinate descent.
 
     Minimizes ``sum(err^2) / (2 n) + alpha * sum(|coef|)`` with an unpenalized
     intercept. Sweeps until no coefficient moves by more than ``tol``;
-    coefficients below 1e-8 in magnitude are reported as 0.
+    coefficients below 1e-8 in magnitude are reported as 0. ``start`` (full
+    coefficients, for example the solution at a larger ``alpha``) only
+    changes where the descent begins, not the optimum it reaches.
     """
     n, k = z_train.shape
     active = active_columns(raw_train)
@@ -108,22 +110,37 @@ def fit_lasso(z_train, zy_train, raw_train, raw_y_train, alpha: float,
         active = np.zeros(k, dtype=bool)
     xm, ym, xc, yc = _centered(z_train, zy_train, active)
     m = xc.shape[1]
-    beta = np.zeros(m)
+    beta = np.zeros(m) if start is None else np.asarray(start, dtype=float)[active].copy()
     if m:
-        gram = xc.T @ xc / n
-        xty = xc.T @ yc / n
-        diag = np.diag(gram).copy()
+        gram = (xc.T @ xc / n).tolist()
+        b = beta.tolist()
+        # c[j] = x_j . residual / n, kept current as coefficients move.
+        c = (xc.T @ yc / n - np.asarray(gram) @ beta).tolist()
+        diag = [gram[j][j] for j in range(m)]
         for _ in range(max_sweeps):
             biggest = 0.0
             for j in range(m):
-                if diag[j] <= 0:
+                dj = diag[j]
+                if dj <= 0.0:
                     continue
-                rho = xty[j] - gram[j] @ beta + diag[j] * beta[j]
-                new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / diag[j]
-                biggest = max(biggest, abs(new - beta[j]))
-                beta[j] = new
+                rho = c[j] + dj * b[j]
+                if rho > alpha:
+                    new = (rho - alpha) / dj
+                elif rho < -alpha:
+                    new = (rho + alpha) / dj
+                else:
+                    new = 0.0
+                delta = new - b[j]
+                if delta != 0.0:
+                    gj = gram[j]
+                    for i in range(m):
+                        c[i] -= delta * gj[i]
+                    b[j] = new
+                    if abs(delta) > biggest:
+                        biggest = abs(delta)
             if biggest <= tol:
                 break
+        beta = np.asarray(b)
         beta[np.abs(beta) < 1e-8] = 0.0
     return _finish(beta, active, xm, ym, k)
 
@@ -155,6 +172,11 @@ CANDIDATES: list[tuple[str, str, float]] = (
 )
 
 
+# Coefficient-change tolerance of lasso candidates in the search; ranking by
+# cross-validated R2 needs far less precision than a reported lasso fit.
+SEARCH_LASSO_TOL = 1e-9
+
+
 def fit_candidate(family: str, alpha: float, z, zy, raw, raw_y) -> LinearFit:
     if family == "mean":
         return LinearFit(np.zeros(z.shape[1]), float(zy.mean()))
@@ -163,7 +185,7 @@ def fit_candidate(family: str, alpha: float, z, zy, raw, raw_y) -> LinearFit:
     if family == "ridge":
         return fit_ridge(z, zy, raw, raw_y, alpha)
     if family == "lasso":
-        return fit_lasso(z, zy, raw, raw_y, alpha)
+        return fit_lasso(z, zy, raw, raw_y, alpha, tol=SEARCH_LASSO_TOL)
     raise ValueError(family)
 
 
@@ -176,19 +198,30 @@ def contiguous_folds(n_train: int, max_folds: int = 5, min_rows: int = 2) -> lis
 
 
 def cross_validate(z, zy, raw, raw_y, folds) -> list[float | None]:
-    """Mean hold-out R2 of every candidate over the folds (None when no folds)."""
-    scores: list[float | None] = []
-    for _, family, alpha in CANDIDATES:
-        if not folds:
-            scores.append(None)
-            continue
-        vals = []
-        for val in folds:
-            tr = np.setdiff1d(np.arange(z.shape[0]), val)
-            fit = fit_candidate(family, alpha, z[tr], zy[tr], raw[tr], raw_y[tr])
-            vals.append(holdout_r2(zy[val], fit.predict(z[val])))
-        scores.append(float(np.mean(vals)))
-    return scores
+    """Mean hold-out R2 of every candidate over the folds (None when no folds).
+
+    Within a fold the lasso strengths are solved from the largest down, each
+    starting from the previous solution (a warm start along the path).
+    """
+    if not folds:
+        return [None] * len(CANDIDATES)
+    per_fold: list[list[float]] = [[] for _ in CANDIDATES]
+    lasso_order = sorted((i for i, c in enumerate(CANDIDATES) if c[1] == "lasso"),
+                         key=lambda i: -CANDIDATES[i][2])
+    for val in folds:
+        tr = np.setdiff1d(np.arange(z.shape[0]), val)
+        args = (z[tr], zy[tr], raw[tr], raw_y[tr])
+        fits: dict[int, LinearFit] = {}
+        for i, (_, family, alpha) in enumerate(CANDIDATES):
+            if family != "lasso":
+                fits[i] = fit_candidate(family, alpha, *args)
+        previous = None
+        for i in lasso_order:
+            fits[i] = fit_lasso(*args, CANDIDATES[i][2], tol=SEARCH_LASSO_TOL, start=previous)
+            previous = fits[i].coefs
+        for i in range(len(CANDIDATES)):
+            per_fold[i].append(holdout_r2(zy[val], fits[i].predict(z[val])))
+    return [float(np.mean(v)) for v in per_fold]
 
 
 def choose_candidate(cv_scores: list[float | None]) -> int:
