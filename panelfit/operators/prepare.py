@@ -16,9 +16,9 @@ Plan shape. Routing is a broadcast join against the fixed-size dictionary.
 Resolution is a hash aggregation on ``(ticker, model, date, field)`` with a
 map-side partial aggregate, so repeated observations of a hot ticker collapse
 before the shuffle. The resolved cells are then hash-partitioned once on
-``(ticker, model)`` and checkpointed; every later aggregate, window and join
-in this module groups by that key or a superset of it and reuses the
-partitioning, and so does the grouped fit downstream. A group holds at most one row per day and
+``(ticker, model)`` into a fixed number of partitions and cached; every later
+aggregate, window and join in this module groups by that key or a superset of
+it and reuses the partitioning, and so does the grouped fit downstream. A group holds at most one row per day and
 field, so no single task ever sees more than one group's history.
 """
 
@@ -27,6 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,15 +82,28 @@ class Preparation:
 
     @cached_property
     def cells(self) -> DataFrame:
-        """Resolved cells, hash-partitioned on the group key and written once.
+        """Resolved cells, hash-partitioned on the group key and cached once.
 
         Every later table reads these cells several times (days, coverage,
-        counts, alignment). A reliable checkpoint in the shared checkpoint
-        folder computes them once, keeps their partitioning, and cuts the
-        lineage, so a lost executor re-reads written cells instead of
-        re-running the scan and the resolution.
+        counts, alignment, packing for the fit). Caching computes them once
+        and, unlike a checkpointed copy, keeps their hash partitioning, so no
+        later aggregate, window or join on the group key shuffles again. A
+        lost executor's cached blocks are recomputed from the lineage; call
+        :meth:`release` when the run is done.
+
+        The partition count is fixed to ``spark.sql.shuffle.partitions``
+        rather than left to AQE: cells are few bytes per group but the fit
+        downstream costs CPU per group, and byte-based coalescing would put
+        thousands of groups' fits into one task.
         """
-        return self.resolved.repartition(*self.keys).checkpoint(eager=True)
+        spark = self.resolved.sparkSession
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return self.resolved.repartition(n, *self.keys).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        """Drop the cached cells."""
+        if "cells" in self.__dict__:
+            self.__dict__.pop("cells").unpersist()
 
     @cached_property
     def days(self) -> DataFrame:
