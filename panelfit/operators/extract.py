@@ -257,3 +257,30 @@ SELECT CAST(requested_at AS DATE) AS fetch_day, status, count(*) AS fetches, cou
        count_if(requested_at > CAST(snap_date AS TIMESTAMP) + INTERVAL 48 HOURS) AS late,
        count_if(html IS NULL) AS null_bodies, CAST(coalesce(sum(length(html)), 0) AS BIGINT) AS body_chars
 FROM snapshot_pages GROUP BY 1, 2"""
+
+MISSING_SNAPSHOTS_SQL = f"""WITH {_LATEST_PAGE_CTE},
+tickers AS (SELECT DISTINCT ticker FROM snapshot_pages),
+days AS (SELECT t.ticker, d.day::DATE AS day FROM tickers t,
+         generate_series(DATE '2024-06-01', DATE '2024-07-12', INTERVAL 1 DAY) d(day)),
+j AS (SELECT d.ticker, d.day, l.status, l.html, l.page_id FROM days d
+      LEFT JOIN latest l ON l.ticker = d.ticker AND l.snap_date = d.day)
+SELECT ticker, day,
+       CASE WHEN page_id IS NULL THEN 'never_fetched'
+            WHEN status <> 200 THEN 'http_' || CAST(status AS VARCHAR)
+            WHEN html IS NULL OR html = '' THEN 'empty_body'
+            WHEN NOT contains(html, '</html>') THEN 'truncated' END AS reason
+FROM j WHERE reason IS NOT NULL"""
+
+SNAPSHOT_PLAN_SQL = r"""
+WITH lines AS (
+  SELECT regexp_replace(regexp_replace(ticker, '^[ \t\r]+', ''), '[ \t\r]+$', '') AS ticker FROM watchlists),
+u AS (SELECT DISTINCT ticker FROM lines WHERE ticker IS NOT NULL AND ticker <> '' AND ticker <> 'Ticker'),
+d AS (SELECT u.ticker, g.day::DATE AS day FROM u,
+      generate_series(DATE '2024-07-01', DATE '2024-07-12', INTERVAL 1 DAY) g(day)),
+e AS (SELECT ticker, day,
+             CAST(epoch(timezone('America/New_York', CAST(day AS TIMESTAMP) + INTERVAL 3 HOUR)) AS BIGINT) AS epoch
+      FROM d)
+SELECT ticker, day, epoch,
+       'https://snap.example.invalid/stocks/similar?symbol=' || ticker || '&start_date=' || CAST(epoch AS VARCHAR)
+       || '&start_hours=10&start_minutes=30&time=60' AS url
+FROM e"""

@@ -390,3 +390,53 @@ LEFT JOIN cells c ON c.ticker = d.ticker AND c.model = d.model AND c.date = d.da
                  AND c.role = 'input'
 JOIN targets t ON t.ticker = d.ticker AND t.model = d.model AND t.date = d.date
 GROUP BY d.ticker, d.model, d.date"""
+
+
+def _all_months_routed_cte() -> str:
+    """Routed rows of every dated observation (all months), for routing and resolution."""
+    from panelfit.sources.dictionaries import MODEL_DICTIONARY_CTE
+    from panelfit.sources.observations import TYPED_OBSERVATIONS_CTE
+    return f"""{TYPED_OBSERVATIONS_CTE}, {MODEL_DICTIONARY_CTE},
+models AS (SELECT DISTINCT model, target_field, bound FROM dictionary),
+routes AS (
+  SELECT model, feature AS field, 'input' AS role, bound FROM dictionary
+  UNION ALL
+  SELECT m.model, m.target_field, 'target', m.bound FROM models m
+  WHERE NOT EXISTS (SELECT 1 FROM dictionary d WHERE d.model = m.model AND d.feature = m.target_field)),
+routed AS (
+  SELECT t.ticker, r.model, t.date, t.field, r.role,
+         CASE WHEN r.role = 'input' THEN t.alert_value WHEN r.bound = 'max' THEN t.max_value ELSE t.min_value END AS value,
+         t.source_file, t.row_seq
+  FROM typed t JOIN routes r ON t.field = r.field WHERE t.date IS NOT NULL)"""
+
+
+ROUTE_OBSERVATIONS_SQL = f"WITH {_all_months_routed_cte()} SELECT * FROM routed"
+
+RESOLVE_DUPLICATES_SQL = f"""WITH {_all_months_routed_cte()},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, model, date, field
+             ORDER BY CASE WHEN role = 'input' THEN -row_seq ELSE row_seq END) AS rk,
+         count(*) OVER (PARTITION BY ticker, model, date, field) AS n_rows
+  FROM routed)
+SELECT ticker, model, date, field, role, value, n_rows FROM ranked WHERE rk = 1"""
+
+UNMATCHED_DATES_SQL = f"""WITH {_month_cells_cte()}
+SELECT s.ticker, s.model, s.date, CASE WHEN s.has_input THEN 'input_only' ELSE 'target_only' END AS side
+FROM sides s JOIN kept_groups USING (ticker, model) WHERE s.has_input <> s.has_target"""
+
+CHRONOLOGICAL_SPLIT_SQL = f"""WITH {_month_cells_cte()},
+aligned AS (SELECT s.ticker, s.model, s.date FROM sides s JOIN kept_groups USING (ticker, model)
+            WHERE s.has_input AND s.has_target),
+p AS (SELECT *, CAST(row_number() OVER (PARTITION BY ticker, model ORDER BY date) AS INTEGER) AS pos,
+             CAST(count(*) OVER (PARTITION BY ticker, model) AS INTEGER) AS n FROM aligned)
+SELECT ticker, model, date, pos, n,
+       CASE WHEN pos > n - floor(0.3 * n) THEN 'test' ELSE 'train' END AS split FROM p"""
+
+THRESHOLD_SWEEP_SQL = f"""WITH {_month_cells_cte()},
+ts AS (SELECT unnest([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[]) AS t),
+per_field AS (SELECT ticker, model, field, role, count(value) AS non_null FROM cells GROUP BY ALL),
+j AS (SELECT p.*, n.n_in, ts.t, p.non_null >= greatest(1, floor(ts.t * n.n_in)) AS ok
+      FROM per_field p JOIN n_in n USING (ticker, model) CROSS JOIN ts)
+SELECT ticker, model, t, CAST(count_if(role = 'input' AND ok) AS INTEGER) AS kept,
+       coalesce(bool_or(CASE WHEN role = 'target' THEN ok END), false) AS target_kept
+FROM j GROUP BY ticker, model, t"""

@@ -204,3 +204,51 @@ d AS (SELECT DISTINCT ticker FROM typed)
 SELECT u.ticker, 'listed_no_data' AS issue, u.lists FROM u WHERE u.ticker NOT IN (SELECT ticker FROM d)
 UNION ALL
 SELECT d.ticker, 'data_not_listed', CAST([] AS VARCHAR[]) FROM d WHERE d.ticker NOT IN (SELECT ticker FROM u)"""
+
+QUARANTINE_BAD_OBSERVATIONS_SQL = f"""WITH {_typed_cte()},
+checked AS (
+  SELECT c.source_file, c.line_no, c.ticker_date, c.alert_filter_name AS field, t.date,
+         regexp_extract(c.ticker_date, '^(.*)_[^_]*$', 1) AS key_ticker, t.ticker,
+         coalesce(
+           CASE WHEN trim(c.alert_value) <> '' AND lower(trim(c.alert_value)) <> 'nan' AND t.alert_value IS NULL
+                THEN c.alert_value END,
+           CASE WHEN trim(c.filter_value1) <> '' AND lower(trim(c.filter_value1)) <> 'nan' AND t.min_value IS NULL
+                THEN c.filter_value1 END,
+           CASE WHEN trim(c.filter_value2) <> '' AND lower(trim(c.filter_value2)) <> 'nan' AND t.max_value IS NULL
+                THEN c.filter_value2 END) AS bad
+  FROM current_line c JOIN typed t ON t.source_file = c.source_file AND t.row_seq = c.line_no),
+reasoned AS (
+  SELECT *, CASE WHEN date IS NULL THEN 'bad_date'
+                 WHEN key_ticker <> ticker THEN 'ticker_mismatch'
+                 WHEN field = '' THEN 'empty_field'
+                 WHEN bad IS NOT NULL THEN 'bad_number' END AS reason
+  FROM checked)
+SELECT source_file, line_no, ticker_date, field, reason,
+       CASE WHEN reason = 'bad_number' THEN bad END AS raw_value
+FROM reasoned WHERE reason IS NOT NULL"""
+
+FIELD_CATALOG_SQL = f"""WITH {_typed_cte()},
+wl AS (SELECT DISTINCT alert AS field FROM alert_names),
+roles AS (SELECT field_name AS field, list_sort(list_distinct(list(role))) AS roles FROM field_roles
+          WHERE role IS NOT NULL GROUP BY field_name),
+uses AS (SELECT field, CAST(count(DISTINCT model) AS INTEGER) AS models FROM (
+           SELECT targets AS model, inputs AS field FROM model_fields
+           UNION ALL
+           SELECT targets, CASE WHEN suffix(targets, '_Max') THEN targets[1:length(targets) - 4] ELSE targets END
+           FROM model_fields) GROUP BY field),
+stats AS (SELECT field, count(*) AS rows, count(DISTINCT ticker) AS tickers, min(date) AS first_date,
+                 max(date) AS last_date, count(alert_value) AS alert_rows,
+                 count_if(min_value IS NOT NULL OR max_value IS NOT NULL) AS filter_rows
+          FROM typed GROUP BY field)
+SELECT s.field, s.rows, s.tickers, s.first_date, s.last_date, s.alert_rows, s.filter_rows,
+       wl.field IS NOT NULL AS whitelisted, coalesce(r.roles, CAST([] AS VARCHAR[])) AS roles,
+       coalesce(u.models, 0) AS models
+FROM stats s LEFT JOIN wl USING (field) LEFT JOIN roles r USING (field) LEFT JOIN uses u USING (field)"""
+
+RESTRICT_UNIVERSE_SQL = f"""WITH {_typed_cte()},
+lines AS (
+  SELECT regexp_replace(regexp_replace(ticker, '^[ \\t\\r]+', ''), '[ \\t\\r]+$', '') AS ticker
+  FROM watchlists WHERE suffix(list_file, 'watch_core.csv')),
+u AS (SELECT DISTINCT ticker FROM lines WHERE ticker IS NOT NULL AND ticker <> '' AND ticker <> 'Ticker')
+SELECT source_file, row_seq, ticker, date, field, alert_value, min_value, max_value
+FROM typed WHERE ticker IN (SELECT ticker FROM u)"""

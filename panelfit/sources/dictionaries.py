@@ -124,3 +124,8 @@ dictionary AS (
   FROM pairs)"""
 
 SCAN_MODEL_DICTIONARY_SQL = f"WITH {MODEL_DICTIONARY_CTE} SELECT * FROM dictionary"
+
+MODEL_INPUT_LISTS_SQL = f"""WITH {MODEL_DICTIONARY_CTE}
+SELECT model, target_field, bound, list(feature ORDER BY feature_pos) AS features,
+       CAST(count(*) AS INTEGER) AS n_features, CAST(min(line_no) AS INTEGER) AS first_line
+FROM dictionary GROUP BY model, target_field, bound"""

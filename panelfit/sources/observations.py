@@ -124,3 +124,7 @@ typed AS (
 
 NORMALIZE_OBSERVATIONS_SQL = f"""WITH {TYPED_OBSERVATIONS_CTE}
 SELECT source_file, row_seq, loaded_at, ticker, month, date, field, alert_value, min_value, max_value FROM typed"""
+
+SCAN_OBSERVATION_MONTH_SQL = f"""WITH {TYPED_OBSERVATIONS_CTE}
+SELECT source_file, row_seq, ticker, month, date, field, alert_value, min_value, max_value
+FROM typed WHERE month = '202406' AND date IS NOT NULL"""
