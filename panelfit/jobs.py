@@ -28,8 +28,10 @@ DEFAULT_MONTH = "202406"
 
 # ---------------------------------------------------------------- building blocks
 
-def typed_observations(spark: SparkSession, root: str) -> DataFrame:
-    return obs_src.normalize_observations(Tables(spark, root).observations)
+def typed_observations(spark: SparkSession, root: str, copies_once: bool = True) -> DataFrame:
+    """Typed current lines; ``copies_once=False`` skips removing exact copies (a whole-table
+    shuffle) for consumers that resolve cells with ``max_by`` or only need distinct values."""
+    return obs_src.normalize_observations(Tables(spark, root).observations, copies_once)
 
 
 def routed_rows(spark: SparkSession, root: str, month: str | None = None,
@@ -496,12 +498,12 @@ def dictionary_validation(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return quality.dictionary_validation(
         t.model_fields, dictionaries.scan_model_dictionary(t.model_fields), dictionaries.models(t.model_fields),
-        dictionaries.alert_whitelist(t.alert_names), typed_observations(spark, root))
+        dictionaries.alert_whitelist(t.alert_names), typed_observations(spark, root, copies_once=False))
 
 
 def tickers_without_data(spark: SparkSession, root: str) -> DataFrame:
     """Listed tickers without observations and observed tickers on no list."""
-    return quality.tickers_without_data(scan_universe(spark, root), typed_observations(spark, root))
+    return quality.tickers_without_data(scan_universe(spark, root), typed_observations(spark, root, copies_once=False))
 
 
 def restrict_universe(spark: SparkSession, root: str, list_suffix: str = "watch_core.csv") -> DataFrame:
@@ -516,7 +518,7 @@ def restrict_universe(spark: SparkSession, root: str, list_suffix: str = "watch_
 def daily_alert_activity(spark: SparkSession, root: str) -> DataFrame:
     """Market-wide alert activity per day."""
     t = Tables(spark, root)
-    return quality.daily_alert_activity(typed_observations(spark, root), dictionaries.alert_whitelist(t.alert_names))
+    return quality.daily_alert_activity(typed_observations(spark, root, copies_once=False), dictionaries.alert_whitelist(t.alert_names))
 
 
 def approx_distinct_fields_per_ticker(spark: SparkSession, root: str) -> DataFrame:
@@ -571,19 +573,19 @@ def run_summary(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> D
 def pivot_target_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Every Target field as two daily values (first, second) per ticker."""
     t = Tables(spark, root)
-    return features.pivot_target_bounds(typed_observations(spark, root), dictionaries.exact_roles(t.field_roles))
+    return features.pivot_target_bounds(typed_observations(spark, root, copies_once=False), dictionaries.exact_roles(t.field_roles))
 
 
 def find_common_features(spark: SparkSession, root: str) -> DataFrame:
     """Input and target columns populated at 70% for every ticker."""
     t = Tables(spark, root)
-    return features.common_features(typed_observations(spark, root), dictionaries.exact_roles(t.field_roles))
+    return features.common_features(typed_observations(spark, root, copies_once=False), dictionaries.exact_roles(t.field_roles))
 
 
 def common_features_by_month(spark: SparkSession, root: str, months: list[str] = MONTHS) -> DataFrame:
     """The common columns found month by month, over the tickers active that month."""
     t = Tables(spark, root)
-    typed = typed_observations(spark, root).where(F.col("month").isin(months))
+    typed = typed_observations(spark, root, copies_once=False).where(F.col("month").isin(months))
     return features.common_features(typed, dictionaries.exact_roles(t.field_roles), by_month=True)
 
 

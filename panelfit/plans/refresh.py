@@ -55,10 +55,15 @@ def merged_as_typed(merged: DataFrame) -> DataFrame:
         "row_seq", "ticker", "month", "date", "field", "alert_value", "min_value", "max_value")
 
 
-def upsert_ticker_months(spark: SparkSession, root: str, as_of: dt.date = extract.DEFAULT_AS_OF) -> DataFrame:
-    """The observation history with every newly completed ticker-month replaced by its page rows."""
+def upsert_ticker_months(spark: SparkSession, root: str, as_of: dt.date = extract.DEFAULT_AS_OF,
+                         copies_once: bool = True) -> DataFrame:
+    """The observation history with every newly completed ticker-month replaced by its page rows.
+
+    ``copies_once=False`` keeps exact copies of history lines, which the
+    fitting path folds in its own resolution without a whole-table shuffle.
+    """
     t = Tables(spark, root)
-    history = obs_src.normalize_observations(t.observations)
+    history = obs_src.normalize_observations(t.observations, copies_once)
     new = extract.collect_observations(t.snapshot_pages, dictionaries.alert_whitelist(t.alert_names), as_of)
     return merge_ticker_months(history, new).select(*MERGED_COLUMNS)
 
@@ -67,7 +72,7 @@ def merged_fits(spark: SparkSession, root: str, month: str = jobs.DEFAULT_MONTH,
                 tickers: DataFrame | None = None) -> DataFrame:
     """Fits of the merged rows of ``month`` (optionally only for ``tickers``)."""
     t = Tables(spark, root)
-    typed = obs_src.select_month(merged_as_typed(upsert_ticker_months(spark, root)), month)
+    typed = obs_src.select_month(merged_as_typed(upsert_ticker_months(spark, root, copies_once=False)), month)
     if tickers is not None:
         typed = typed.join(tickers, "ticker", "left_semi")
     routed = prep_ops.route_observations(typed, dictionaries.model_routes(t.model_fields))
