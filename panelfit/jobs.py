@@ -570,6 +570,11 @@ def run_summary(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> D
 
 # ---------------------------------------------------------------- common features
 
+def expand_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Columns asked for by the role dictionary, with rejected role spellings flagged."""
+    return features.expand_roles(Tables(spark, root).field_roles)
+
+
 def pivot_target_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Every Target field as two daily values (first, second) per ticker."""
     t = Tables(spark, root)

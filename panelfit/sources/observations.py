@@ -88,7 +88,9 @@ def select_month(typed: DataFrame, month: str | None) -> DataFrame:
     starting with ``202``. Rows without a valid date are left out.
     """
     if month is not None and len(month) > 5:
-        selected = typed.where(F.col("month") == F.lit(month))
+        # The suffix test on the raw path is implied by the month test and can
+        # be pushed into the Parquet scan.
+        selected = typed.where(F.col("source_file").endswith(f"{month}.csv") & (F.col("month") == F.lit(month)))
     else:
         selected = typed.where(F.col("month").startswith("202"))
     return selected.where(F.col("date").isNotNull())
