@@ -179,6 +179,33 @@ def collect_observations(pages: DataFrame, whitelist: DataFrame, as_of: dt.date
                     "alert_value", "min_value", "max_value"))
 
 
+def collection_report(pages: DataFrame, whitelist: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Bookkeeping of one collection run, one row per metric.
+
+    ``pages_kept`` and ``pages_dropped`` count current usable pages inside and
+    outside complete ticker-months; ``rows_written`` counts collected rows;
+    ``unparsable_values`` counts value cells of kept rows whose text is not a
+    number (empty cells are missing values, not errors).
+    """
+    window = pages.where(F.col("snap_date") <= F.lit(as_of))
+    complete = complete_months(pages, as_of).where("complete").select("ticker", "month")
+    cur = current_pages(window).select("page_id", "ticker", F.date_format("snap_date", "yyyyMM").alias("month"))
+    kept = cur.join(complete, ["ticker", "month"], "left_semi")
+    rows = html_rows(current_pages(window)).join(kept.select("page_id"), "page_id", "left_semi")
+    value_cells = F.when(F.col("n_cells") == 4, F.array(F.get("cells", 0))) \
+        .when(F.col("n_cells") > 4, F.when(F.col("cell3_link"), F.array(F.get("cells", 2)))
+              .otherwise(F.array(F.get("cells", 2), F.get("cells", 3))))
+    cells = rows.select(F.explode(value_cells).alias("v"))
+    bad = cells.where((F.trim("v") != "") & parse_number(F.col("v")).isNull())
+
+    def metric(name: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
+
+    return (metric("pages_kept", kept).unionByName(metric("pages_dropped", cur.join(kept, "page_id", "left_anti")))
+            .unionByName(metric("rows_written", collect_observations(pages, whitelist, as_of)))
+            .unionByName(metric("unparsable_values", bad)))
+
+
 def alert_whitelist_misses(rows: DataFrame, whitelist: DataFrame) -> DataFrame:
     """Four-cell row names the whitelist rejects, with counts and a near match when one exists."""
     four = rows.where(F.col("n_cells") == 4).select("page_id", "ticker", F.get("cells", 2).alias("name"))

@@ -69,6 +69,12 @@ def quarantine(current: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def trusted_lines(current: DataFrame) -> DataFrame:
+    """Current lines that no quarantine reason applies to; they flow on to typing and preparation."""
+    return current.join(quarantine(current).select("source_file", "line_no"), ["source_file", "line_no"],
+                        "left_anti")
+
+
 def dictionary_validation(model_fields: DataFrame, dictionary: DataFrame, model_table: DataFrame,
                           whitelist: DataFrame, typed: DataFrame) -> DataFrame:
     """Dictionary lines with issues: repeats, edge spaces, unknown or unobserved names, shared targets."""

@@ -102,6 +102,22 @@ def incremental_refit(spark: SparkSession, root: str, month: str = jobs.DEFAULT_
                                       F.lit(True).alias("changed"))))
 
 
+def refit_changed_tickers(spark: SparkSession, root: str, results_path: str,
+                          month: str = jobs.DEFAULT_MONTH) -> DataFrame:
+    """Refit only the tickers whose month the merge replaced and overwrite their result partitions.
+
+    ``results_path`` holds results partitioned by method, period and ticker
+    (``sinks.write_ticker_results``); other tickers' partitions stay untouched.
+    """
+    from panelfit.plans import sinks
+    t = Tables(spark, root)
+    new = extract.collect_observations(t.snapshot_pages, dictionaries.alert_whitelist(t.alert_names))
+    changed = new.where(F.col("month") == month).select("ticker").distinct()
+    fresh = jobs.results_of(merged_fits(spark, root, month, changed), t.model_fields)
+    sinks.write_ticker_results(fresh, results_path)
+    return fresh
+
+
 # ---------------------------------------------------------------- written stages
 
 def _complete(spark: SparkSession, path: str) -> bool:

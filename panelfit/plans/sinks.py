@@ -25,6 +25,12 @@ def write_results(results: DataFrame, path: str, method: str = "ols") -> None:
     write_partitioned(results.withColumn("method", F.lit(method)), path, ["method", "period"])
 
 
+def write_ticker_results(results: DataFrame, path: str, method: str = "ols") -> None:
+    """Result rows partitioned by method, period and ticker, so a refit of some tickers
+    replaces exactly their partitions."""
+    write_partitioned(results.withColumn("method", F.lit(method)), path, ["method", "period", "ticker"])
+
+
 def write_predictions(fits: DataFrame, path: str, keys: tuple[str, ...] = ("ticker", "model")) -> None:
     """Hold-out actuals and predictions in original units, partitioned by method and period."""
     rows = (fitting.fitted(fits)

@@ -119,3 +119,26 @@ def test_staged_refresh_restarts_from_written_stages(spark, data_dir, out_dir):
     cols = ["ticker", "model", "feature"]
     assert sorted(map(tuple, lazy.select(cols).collect())) == \
         sorted(map(tuple, again["leaderboard"].select(cols).collect()))
+
+
+def test_refit_replaces_only_changed_tickers(spark, data_dir, out_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    path = os.path.join(out_dir, "results")
+    sinks.write_ticker_results(jobs.fit_ols_panel(spark, root), path)
+    refresh.refit_changed_tickers(spark, root, path)
+    stored = spark.read.parquet(path).where("method = 'ols'")
+    want = refresh.incremental_refit(spark, root)
+    cols = ["ticker", "model", "feature"]
+    got = {tuple(r[c] for c in cols): (round(r.score, 9), round(r.coef, 9)) for r in stored.collect()}
+    exp = {tuple(r[c] for c in cols): (round(r.score, 9), round(r.coef, 9)) for r in want.collect()}
+    assert got == exp
+
+
+def test_collection_report_counts(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    pages = read_table(spark, root, "snapshot_pages")
+    wl = dictionaries.alert_whitelist(read_table(spark, root, "alert_names"))
+    report = {r.metric: r.value for r in extract.collection_report(pages, wl).collect()}
+    assert report["rows_written"] == extract.collect_observations(pages, wl).count()
+    usable = extract.latest_page_per_day(pages).where("usable AND snap_date <= DATE'2024-07-12'").count()
+    assert report["pages_kept"] + report["pages_dropped"] == usable
