@@ -311,3 +311,63 @@ SELECT ticker, day, epoch,
        'https://snap.example.invalid/stocks/similar?symbol=' || ticker || '&start_date=' || CAST(epoch AS VARCHAR)
        || '&start_hours=10&start_minutes=30&time=60' AS url
 FROM e"""
+
+
+def _html_rows_cte(as_of_filter: str = "") -> str:
+    """Rows and cells of usable current pages, in DuckDB (RE2 patterns, global replaces)."""
+    cell_text = ("replace(replace(replace(replace(replace(replace(replace("
+                 "regexp_replace(c, '<[^>]*>', '', 'g'), '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), "
+                 "'&#39;', ''''), '&apos;', ''''), '&nbsp;', chr(160)), '&amp;', '&')")
+    return f"""{_LATEST_PAGE_CTE},
+cur AS (SELECT p.page_id, p.ticker, p.snap_date, p.html FROM snapshot_pages p
+        JOIN latest l USING (page_id) WHERE l.usable {as_of_filter}),
+trs AS (SELECT page_id, ticker, snap_date AS date,
+               unnest(regexp_extract_all(html, '(?is)<tr\\b[^>]*>(.*?)</tr\\s*>', 1)) AS tr,
+               unnest(generate_series(1, len(regexp_extract_all(html, '(?is)<tr\\b[^>]*>(.*?)</tr\\s*>', 1))))
+                 AS row_pos
+        FROM cur),
+raw AS (SELECT *, regexp_extract_all(tr, '(?is)<t[dh]\\b[^>]*>(.*?)</t[dh]\\s*>', 1) AS rc FROM trs),
+html_rows AS (
+  SELECT page_id, ticker, date, CAST(row_pos AS INTEGER) AS row_pos, CAST(len(rc) AS INTEGER) AS n_cells,
+         list_transform(rc, lambda c: {cell_text}) AS cells,
+         CASE WHEN len(rc) > 3 THEN regexp_matches(rc[4], '(?is)<[a-z][^>]*\\shref\\s*=') END AS cell3_link
+  FROM raw)"""
+
+
+def _number_sql(c: str) -> str:
+    from panelfit.sources.observations import NUMBER_SQL
+    return NUMBER_SQL.format(c=c)
+
+
+HTML_ROWS_SQL = f"WITH {_html_rows_cte()} SELECT * FROM html_rows"
+
+EXTRACT_ALERTS_SQL = f"""WITH {_html_rows_cte()}
+SELECT page_id, row_pos, ticker, date, cells[3] AS field, {_number_sql('cells[1]')} AS alert_value
+FROM html_rows WHERE n_cells = 4 AND cells[3] IN (SELECT alert FROM alert_names)"""
+
+EXTRACT_FILTERS_SQL = f"""WITH {_html_rows_cte()}
+SELECT page_id, row_pos, ticker, date, cells[1] AS field, {_number_sql('cells[3]')} AS min_value,
+       CASE WHEN NOT cell3_link THEN {_number_sql('cells[4]')} END AS max_value
+FROM html_rows WHERE n_cells > 4"""
+
+COLLECT_OBSERVATIONS_SQL = f"""WITH {_html_rows_cte("AND p.snap_date <= DATE '2024-07-12'")},
+tickers AS (SELECT DISTINCT ticker FROM snapshot_pages),
+months AS (SELECT DISTINCT date_trunc('month', snap_date)::DATE AS month_start FROM snapshot_pages),
+grid AS (
+  SELECT t.ticker, m.month_start, d.day::DATE AS day
+  FROM tickers t CROSS JOIN months m,
+       LATERAL generate_series(m.month_start, least(last_day(m.month_start), DATE '2024-07-12'), INTERVAL 1 DAY) d(day)
+  WHERE m.month_start <= DATE '2024-07-12'),
+complete AS (
+  SELECT g.ticker, strftime(g.month_start, '%Y%m') AS month FROM grid g
+  LEFT JOIN latest l ON l.ticker = g.ticker AND l.snap_date = g.day
+  GROUP BY g.ticker, g.month_start HAVING bool_and(coalesce(l.usable, false))),
+obs AS (
+  SELECT page_id, row_pos, ticker, date, strftime(date, '%Y%m') AS month, cells[3] AS field, 'alert' AS kind,
+         {_number_sql('cells[1]')} AS alert_value, CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value
+  FROM html_rows WHERE n_cells = 4 AND cells[3] IN (SELECT alert FROM alert_names)
+  UNION ALL
+  SELECT page_id, row_pos, ticker, date, strftime(date, '%Y%m'), cells[1], 'filter', NULL,
+         {_number_sql('cells[3]')}, CASE WHEN NOT cell3_link THEN {_number_sql('cells[4]')} END
+  FROM html_rows WHERE n_cells > 4)
+SELECT o.* FROM obs o JOIN complete c USING (ticker, month)"""
