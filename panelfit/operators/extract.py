@@ -371,3 +371,14 @@ obs AS (
          {_number_sql('cells[3]')}, CASE WHEN NOT cell3_link THEN {_number_sql('cells[4]')} END
   FROM html_rows WHERE n_cells > 4)
 SELECT o.* FROM obs o JOIN complete c USING (ticker, month)"""
+
+ALERT_WHITELIST_MISSES_SQL = f"""WITH {_html_rows_cte()},
+wl AS (SELECT DISTINCT alert FROM alert_names),
+miss AS (SELECT cells[3] AS name, page_id, ticker FROM html_rows
+         WHERE n_cells = 4 AND cells[3] NOT IN (SELECT alert FROM wl)),
+near AS (SELECT lower(regexp_replace(alert, '^[\\s\\xa0]+|[\\s\\xa0]+$', '', 'g')) AS k, min(alert) AS listed_as
+         FROM wl GROUP BY k)
+SELECT name, count(*) AS rows, count(DISTINCT page_id) AS pages, count(DISTINCT ticker) AS tickers,
+       any_value(near.listed_as) AS listed_as
+FROM miss LEFT JOIN near ON near.k = lower(regexp_replace(miss.name, '^[\\s\\xa0]+|[\\s\\xa0]+$', '', 'g'))
+GROUP BY name"""

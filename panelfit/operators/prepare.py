@@ -440,3 +440,22 @@ j AS (SELECT p.*, n.n_in, ts.t, p.non_null >= greatest(1, floor(ts.t * n.n_in))
 SELECT ticker, model, t, CAST(count_if(role = 'input' AND ok) AS INTEGER) AS kept,
        coalesce(bool_or(CASE WHEN role = 'target' THEN ok END), false) AS target_kept
 FROM j GROUP BY ticker, model, t"""
+
+PIVOT_INPUTS_SQL = f"""WITH {_all_months_routed_cte()},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, model, date, field ORDER BY row_seq DESC) AS rk
+  FROM routed WHERE role = 'input')
+SELECT ticker, model, date, map_from_entries(list((field, value))) AS "values",
+       CAST(count(*) AS INTEGER) AS n_fields
+FROM ranked WHERE rk = 1 GROUP BY ticker, model, date"""
+
+PRUNE_SPARSE_FEATURES_SQL = f"""WITH {_month_cells_cte()},
+lists AS (SELECT model, list(feature ORDER BY feature_pos) AS features FROM dictionary GROUP BY model),
+kept AS (SELECT ticker, model, list(field ORDER BY feature_pos) AS kept FROM coverage
+         WHERE role = 'input' AND non_null >= threshold GROUP BY ALL),
+tk AS (SELECT ticker, model, bool_or(non_null >= threshold) AS target_kept FROM coverage
+       WHERE role = 'target' GROUP BY ALL)
+SELECT n.ticker, n.model, n.n_in, coalesce(k.kept, CAST([] AS VARCHAR[])) AS kept,
+       list_filter(l.features, lambda f: NOT list_contains(coalesce(k.kept, CAST([] AS VARCHAR[])), f)) AS dropped,
+       coalesce(tk.target_kept, false) AS target_kept
+FROM n_in n JOIN lists l USING (model) LEFT JOIN kept k USING (ticker, model) LEFT JOIN tk USING (ticker, model)"""
