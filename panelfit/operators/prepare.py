@@ -310,6 +310,7 @@ def standardize(matrices: DataFrame) -> DataFrame:
 # month 202406 at threshold 0.5, used to test this module. It builds on the
 # typed-observation and dictionary CTEs of the sources.
 def _month_cells_cte(month: str = "202406") -> str:
+    """Routing, resolution, coverage and alignment CTEs; ``month`` 'all' pools every 202x month."""
     from panelfit.sources.dictionaries import MODEL_DICTIONARY_CTE
     from panelfit.sources.observations import TYPED_OBSERVATIONS_CTE
     return f"""{TYPED_OBSERVATIONS_CTE}, {MODEL_DICTIONARY_CTE},
@@ -323,7 +324,7 @@ routed AS (
   SELECT t.ticker, r.model, t.date, t.field, r.role, r.feature_pos, t.row_seq, t.source_file,
          CASE WHEN r.role = 'input' THEN t.alert_value WHEN r.bound = 'max' THEN t.max_value ELSE t.min_value END AS value
   FROM typed t JOIN routes r ON t.field = r.field
-  WHERE t.date IS NOT NULL AND t.month = '{month}'),
+  WHERE t.date IS NOT NULL AND {"t.month LIKE '202%'" if month == "all" else f"t.month = '{month}'"}),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY ticker, model, date, field
              ORDER BY CASE WHEN role = 'input' THEN -row_seq ELSE row_seq END) AS rk,
@@ -459,3 +460,17 @@ SELECT n.ticker, n.model, n.n_in, coalesce(k.kept, CAST([] AS VARCHAR[])) AS kep
        list_filter(l.features, lambda f: NOT list_contains(coalesce(k.kept, CAST([] AS VARCHAR[])), f)) AS dropped,
        coalesce(tk.target_kept, false) AS target_kept
 FROM n_in n JOIN lists l USING (model) LEFT JOIN kept k USING (ticker, model) LEFT JOIN tk USING (ticker, model)"""
+
+PERIOD_LABEL_SQL = f"""WITH {_month_cells_cte("all")},
+aligned AS (SELECT s.ticker, s.model, s.date FROM sides s JOIN kept_groups USING (ticker, model)
+            WHERE s.has_input AND s.has_target)
+SELECT ticker, model, strftime(min(date), '%Y%m') AS period, min(date) AS first_date, max(date) AS last_date,
+       count(*) AS n
+FROM aligned GROUP BY ticker, model"""
+
+INPUT_TARGET_CORRELATION_SQL = f"""WITH m AS ({PREPARE_MODEL_MATRICES_SQL}),
+long AS (SELECT ticker, model, y, unnest(feature_names) AS feature, unnest(features) AS x FROM m),
+agg AS (SELECT ticker, model, feature, count(*) AS n, corr(x, y) AS r, min(x) AS xmin, max(x) AS xmax,
+               min(y) AS ymin, max(y) AS ymax FROM long GROUP BY ALL)
+SELECT ticker, model, feature, n,
+       CASE WHEN n >= 2 AND xmin <> xmax AND ymin <> ymax THEN r END AS r FROM agg"""

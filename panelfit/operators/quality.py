@@ -258,3 +258,22 @@ lines AS (
 u AS (SELECT DISTINCT ticker FROM lines WHERE ticker IS NOT NULL AND ticker <> '' AND ticker <> 'Ticker')
 SELECT source_file, row_seq, ticker, date, field, alert_value, min_value, max_value
 FROM typed WHERE ticker IN (SELECT ticker FROM u)"""
+
+DICTIONARY_VALIDATION_SQL = f"""WITH {_typed_cte()},
+observed AS (SELECT field, bool_or(min_value IS NOT NULL) AS has_min FROM typed GROUP BY field),
+firsts AS (SELECT targets, inputs, min(line_no) AS first_line FROM model_fields GROUP BY ALL),
+models AS (SELECT targets AS model, min(line_no) AS line_no,
+                  CASE WHEN suffix(targets, '_Max') THEN targets[1:length(targets) - 4] ELSE targets END AS tf
+           FROM model_fields GROUP BY targets),
+lines AS (SELECT l.line_no, l.targets AS model, l.inputs AS feature, f.first_line,
+                 l.inputs IN (SELECT alert FROM alert_names) AS listed, o.field IS NOT NULL AS seen, o.has_min
+          FROM model_fields l JOIN firsts f USING (targets, inputs) LEFT JOIN observed o ON o.field = l.inputs)
+SELECT line_no, 'repeated_pair' AS issue, model, feature FROM lines WHERE line_no > first_line
+UNION ALL SELECT line_no, 'edge_space', model, feature FROM lines
+  WHERE regexp_matches(feature, '^[\\s\xa0]|[\\s\xa0]$')
+UNION ALL SELECT line_no, 'not_whitelisted', model, feature FROM lines WHERE NOT listed
+UNION ALL SELECT line_no, 'never_observed', model, feature FROM lines WHERE NOT seen
+UNION ALL SELECT line_no, 'input_is_filter', model, feature FROM lines WHERE coalesce(has_min, false)
+UNION ALL SELECT line_no, 'target_never_observed', model, NULL FROM models WHERE tf NOT IN (SELECT field FROM observed)
+UNION ALL SELECT m.line_no, 'shared_target_field', m.model, NULL FROM models m
+  WHERE (SELECT count(*) FROM models x WHERE x.tf = m.tf) > 1"""

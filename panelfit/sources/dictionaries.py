@@ -129,3 +129,19 @@ MODEL_INPUT_LISTS_SQL = f"""WITH {MODEL_DICTIONARY_CTE}
 SELECT model, target_field, bound, list(feature ORDER BY feature_pos) AS features,
        CAST(count(*) AS INTEGER) AS n_features, CAST(min(line_no) AS INTEGER) AS first_line
 FROM dictionary GROUP BY model, target_field, bound"""
+
+ARTIFACT_NAME_SQL = r"""
+WITH lines AS (
+  SELECT regexp_replace(regexp_replace(ticker, '^[ \t\r]+', ''), '[ \t\r]+$', '') AS ticker FROM watchlists),
+u AS (SELECT DISTINCT ticker FROM lines WHERE ticker IS NOT NULL AND ticker <> '' AND ticker <> 'Ticker'),
+m AS (SELECT DISTINCT targets AS model,
+             CASE WHEN suffix(targets, '_Max') THEN targets[1:length(targets) - 4] ELSE targets END AS tf
+      FROM model_fields)
+SELECT u.ticker, m.model,
+  regexp_replace(u.ticker || m.model || '_Input_Var', '[!"#$%&''()*+,\-./:;<=>?@\[\]^_`{|}~]', '', 'g') || '.csv'
+    AS input_file,
+  regexp_replace(u.ticker || m.model || '_Output_Var', '[!"#$%&''()*+,\-./:;<=>?@\[\]^_`{|}~]', '', 'g') || '.csv'
+    AS output_file,
+  regexp_replace(u.ticker || m.tf || 'PREDICTIONS', '[!"#$%&''()*+,\-./:;<=>?@\[\]^_`{|}~]', '', 'g') || '.csv'
+    AS predictions_file
+FROM u CROSS JOIN m"""
