@@ -457,6 +457,12 @@ def collect_observations(spark: SparkSession, root: str) -> DataFrame:
     return extract.collect_observations(t.snapshot_pages, dictionaries.alert_whitelist(t.alert_names))
 
 
+def collection_report(spark: SparkSession, root: str) -> DataFrame:
+    """Bookkeeping of collecting the stored pages: pages kept and dropped, rows written, bad values."""
+    t = Tables(spark, root)
+    return extract.collection_report(t.snapshot_pages, dictionaries.alert_whitelist(t.alert_names))
+
+
 def alert_whitelist_misses(spark: SparkSession, root: str) -> DataFrame:
     """Alert names on pages that the whitelist rejects."""
     t = Tables(spark, root)

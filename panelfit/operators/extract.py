@@ -382,3 +382,18 @@ SELECT name, count(*) AS rows, count(DISTINCT page_id) AS pages, count(DISTINCT
        any_value(near.listed_as) AS listed_as
 FROM miss LEFT JOIN near ON near.k = lower(regexp_replace(miss.name, '^[\\s\\xa0]+|[\\s\\xa0]+$', '', 'g'))
 GROUP BY name"""
+
+def _typed_cte() -> str:
+    from panelfit.sources.observations import TYPED_OBSERVATIONS_CTE
+    return TYPED_OBSERVATIONS_CTE
+
+
+UPSERT_TICKER_MONTHS_SQL = f"""WITH new_rows AS ({COLLECT_OBSERVATIONS_SQL}),
+{_typed_cte()},
+replaced AS (SELECT DISTINCT ticker, month FROM new_rows)
+SELECT t.ticker, t.month, t.date, t.field, t.alert_value, t.min_value, t.max_value, 'history' AS origin,
+       CAST(NULL AS BIGINT) AS page_id, CAST(t.row_seq AS INTEGER) AS row_seq
+FROM typed t WHERE NOT EXISTS (SELECT 1 FROM replaced r WHERE r.ticker = t.ticker AND r.month = t.month)
+UNION ALL
+SELECT ticker, month, date, field, alert_value, min_value, max_value, 'pages', page_id, CAST(row_pos AS INTEGER)
+FROM new_rows"""

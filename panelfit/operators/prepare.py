@@ -474,3 +474,14 @@ agg AS (SELECT ticker, model, feature, count(*) AS n, corr(x, y) AS r, min(x) AS
                min(y) AS ymin, max(y) AS ymax FROM long GROUP BY ALL)
 SELECT ticker, model, feature, n,
        CASE WHEN n >= 2 AND xmin <> xmax AND ymin <> ymax THEN r END AS r FROM agg"""
+
+STANDARDIZE_SQL = f"""WITH m AS ({PREPARE_MODEL_MATRICES_SQL}),
+long AS (SELECT ticker, model, date, unnest(features) AS x, unnest(generate_series(1, len(features))) AS i FROM m),
+zx AS (SELECT ticker, model, date, i,
+              (x - avg(x) OVER g) / CASE WHEN stddev_pop(x) OVER g = 0 THEN 1 ELSE stddev_pop(x) OVER g END AS z
+       FROM long WINDOW g AS (PARTITION BY ticker, model, i)),
+zf AS (SELECT ticker, model, date, list(z ORDER BY i) AS z_features FROM zx GROUP BY ALL),
+zy AS (SELECT ticker, model, date,
+              (y - avg(y) OVER g) / CASE WHEN stddev_pop(y) OVER g = 0 THEN 1 ELSE stddev_pop(y) OVER g END AS z_y
+       FROM m WINDOW g AS (PARTITION BY ticker, model))
+SELECT zy.ticker, zy.model, zy.date, zf.z_features, zy.z_y FROM zy JOIN zf USING (ticker, model, date)"""
