@@ -91,13 +91,14 @@ class Preparation:
         lost executor's cached blocks are recomputed from the lineage; call
         :meth:`release` when the run is done.
 
-        The partition count is fixed to ``spark.sql.shuffle.partitions``
-        rather than left to AQE: cells are few bytes per group but the fit
-        downstream costs CPU per group, and byte-based coalescing would put
-        thousands of groups' fits into one task.
+        The partition count is fixed, at least ``spark.sql.shuffle.partitions``
+        and the cluster's default parallelism, rather than left to AQE: cells
+        are few bytes per group but the fit downstream costs CPU per group,
+        and byte-based coalescing would put thousands of groups' fits into
+        one task.
         """
         spark = self.resolved.sparkSession
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         return self.resolved.repartition(n, *self.keys).persist(StorageLevel.MEMORY_AND_DISK)
 
     def release(self) -> None:
