@@ -16,8 +16,16 @@ from panelfit.plans.export import write_partitioned
 
 
 def write_prepared(matrices: DataFrame, path: str) -> None:
-    """Prepared rows, one partition per model."""
-    write_partitioned(matrices, path, ["model"])
+    """Prepared rows, one partition per model, each file in (ticker, date) order."""
+    write_partitioned(matrices.repartition("model").sortWithinPartitions("model", "ticker", "date"), path,
+                      ["model"])
+
+
+def read_prepared(spark, path: str, models: list[str] | None = None) -> DataFrame:
+    """Prepared rows written by :func:`write_prepared`; a model list prunes partitions."""
+    df = spark.read.schema("ticker string, date date, feature_names array<string>, features array<double>, "
+                           "y double, model string").parquet(path)
+    return df.where(F.col("model").isin(models)) if models else df
 
 
 def write_results(results: DataFrame, path: str, method: str = "ols") -> None:
@@ -66,9 +74,11 @@ def write_quarantine(quarantined: DataFrame, path: str) -> None:
 def write_observations(observations: DataFrame, path: str) -> None:
     """Collected or merged observations, one partition per month and ticker.
 
-    Only the ticker-months present in ``observations`` are replaced.
+    Only the ticker-months present in ``observations`` are replaced. Each
+    ticker-month is written by one task, in date order.
     """
-    write_partitioned(observations, path, ["month", "ticker"])
+    ordered = observations.repartition("month", "ticker").sortWithinPartitions("month", "ticker", "date")
+    write_partitioned(ordered, path, ["month", "ticker"])
 
 
 def read_partitioned(spark, path: str, schema: str | None = None) -> DataFrame:
