@@ -117,7 +117,10 @@ def _fit_udf(method: str, alpha: float):
     def fit_batch(names: pd.Series, dates: pd.Series, x: pd.Series, y: pd.Series) -> pd.DataFrame:
         rows = [_fit_arrays(*_unpack(a, b, c, d), method, alpha)[0] for a, b, c, d in zip(names, dates, x, y)]
         return pd.DataFrame(rows, columns=FIT_COLUMNS)
-    return fit_batch
+    # The fit is deterministic, but marking it otherwise keeps the optimizer
+    # from copying the call into each filter and projection that reads one of
+    # its fields, which would run every fit several times.
+    return fit_batch.asNondeterministic()
 
 
 def pack_groups(matrices: DataFrame, keys: tuple[str, ...]) -> DataFrame:

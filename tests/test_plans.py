@@ -37,3 +37,10 @@ def test_fit_is_arrow_batched_and_reuses_the_group_partitioning(spark, data_dir)
 def test_month_filter_reaches_the_scan(spark, data_dir):
     df = jobs.scan_observation_month(spark, os.path.join(data_dir, "sf0.001"))
     assert "StringEndsWith(source_file,202406.csv)" in _plan(df)
+
+
+def test_each_group_is_fitted_once(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for df in (jobs.fit_ols(spark, root), jobs.fit_ols_panel(spark, root), jobs.leaderboard(spark, root)):
+        final = _plan(df).split("== Initial Plan ==")[0]
+        assert final.count("ArrowEvalPython") == 1
