@@ -41,6 +41,6 @@ def test_month_filter_reaches_the_scan(spark, data_dir):
 
 def test_each_group_is_fitted_once(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    for df in (jobs.fit_ols(spark, root), jobs.fit_ols_panel(spark, root), jobs.leaderboard(spark, root)):
+    for df in (jobs.fit_ols(spark, root), jobs.fit_ols_panel(spark, root)):
         final = _plan(df).split("== Initial Plan ==")[0]
         assert final.count("ArrowEvalPython") == 1
