@@ -71,16 +71,19 @@ def planned_days(ticker_months: DataFrame, as_of: dt.date) -> DataFrame:
             .where(F.col("day") <= F.lit(as_of)))
 
 
-def complete_months(pages: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def complete_months(pages: DataFrame, as_of: dt.date = DEFAULT_AS_OF, tickers: DataFrame | None = None,
+                    months: DataFrame | None = None) -> DataFrame:
     """Per ticker and month: planned days, usable days, completeness and the first missing day.
 
-    Tickers are those with any page and months those of any ``snap_date``;
-    both sets are small next to the pages, and the month set is bounded by
-    the date span, so it is broadcast.
+    Tickers are those with any page and months those of any ``snap_date``,
+    unless ``tickers`` (column ``ticker``) or ``months`` (column
+    ``month_start``) name them; the month set is bounded by the date span, so
+    it is broadcast.
     """
     latest = latest_page_per_day(pages)
-    tickers = pages.select("ticker").distinct()
-    months = pages.select(_month_start(F.col("snap_date")).alias("month_start")).distinct()
+    tickers = tickers if tickers is not None else pages.select("ticker").distinct()
+    months = months if months is not None else \
+        pages.select(_month_start(F.col("snap_date")).alias("month_start")).distinct()
     grid = planned_days(tickers.crossJoin(F.broadcast(months)), as_of)
     good = latest.where("usable").select("ticker", F.col("snap_date").alias("day"), F.lit(True).alias("ok"))
     j = grid.join(good, ["ticker", "day"], "left")

@@ -2,9 +2,10 @@
 
 Pages stream: the latest fetch of every (ticker, day) is kept in a state
 table partitioned by month. After each micro-batch, month completeness is
-recomputed from that table (it has one row per ticker-day, so it stays small
-next to the pages), and the observation rows of every ticker-month the batch
-touched are rebuilt from the latest pages and written over that ticker-month's
+recomputed from that table for the months the batch touched (for every month
+when a ticker appears for the first time) and written over those month
+partitions, and the observation rows of every ticker-month the batch touched
+are rebuilt from the latest pages and written over that ticker-month's
 partition. A ticker-month that is not complete is written as a single
 placeholder row, so rows it had before are replaced too; readers skip
 placeholders. A late fetch of an old day simply updates its month.
@@ -62,13 +63,26 @@ class PageStreamPaths:
 def _pages_batch(whitelist: DataFrame, paths: PageStreamPaths, as_of: dt.date):
     def apply(batch: DataFrame, epoch_id: int) -> None:
         b = batch.withColumn("month", F.date_format("snap_date", "yyyyMM"))
+        spark = batch.sparkSession
+        known = (spark.read.schema(b.schema).parquet(paths.latest).select("ticker").distinct()
+                 if path_exists(spark, paths.latest) else None)
+        new_tickers = b.select("ticker").distinct()
+        if known is not None:
+            new_tickers = new_tickers.join(known, "ticker", "left_anti")
+        # Decided before the merge rewrites the state files it reads.
+        has_new_ticker = bool(new_tickers.take(1))
         merge_into(b, paths.latest, "month",
                    lambda df: latest_by(df, ["ticker", "snap_date"], ["requested_at", "page_id"]))
-        spark = batch.sparkSession
         state = spark.read.schema(b.schema).parquet(paths.latest)
-        # Completeness over the whole state: one row per ticker-day, written whole.
-        extract.complete_months(state.drop("month"), as_of).checkpoint(eager=True) \
-            .write.mode("overwrite").parquet(paths.completeness)
+        # Completeness of the touched months (every month when a ticker is new,
+        # since it then needs a row for each), over all tickers, replacing
+        # only those month partitions.
+        month_start = F.to_date(F.concat("month", F.lit("01")), "yyyyMMdd").alias("month_start")
+        months = (state if has_new_ticker else b).select(month_start).distinct()
+        (extract.complete_months(state.drop("month"), as_of, state.select("ticker").distinct(), months)
+         .checkpoint(eager=True)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(paths.completeness))
         touched = b.select("ticker", "month").distinct()
         pages = state.join(touched, ["ticker", "month"], "left_semi").drop("month")
         rows = extract.collect_observations(pages, whitelist, as_of)
@@ -92,8 +106,13 @@ def start_pages_stream(pages: DataFrame, whitelist: DataFrame, work_dir: str,
     return writer.start()
 
 
+COMPLETENESS_SCHEMA = ("ticker string, days_planned int, days_usable int, complete boolean, first_missing date, "
+                       "month string")
+
+
 def read_completeness(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(PageStreamPaths(work_dir).completeness)
+    return (spark.read.schema(COMPLETENESS_SCHEMA).parquet(PageStreamPaths(work_dir).completeness)
+            .select("ticker", "month", "days_planned", "days_usable", "complete", "first_missing"))
 
 
 def read_observations(spark: SparkSession, work_dir: str) -> DataFrame:
