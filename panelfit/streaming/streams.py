@@ -36,7 +36,9 @@ OBSERVATION_COLUMNS = ["page_id", "row_pos", "ticker", "date", "month", "field",
                        "alert_value", "min_value", "max_value"]
 OBSERVATION_SCHEMA = ("page_id bigint, row_pos int, ticker string, date date, month string, field string, "
                       "kind string, alert_value double, min_value double, max_value double")
-LOAD_BUCKETS = 64
+# Hash buckets of the load-state table: a batch rewrites only the buckets of
+# the files it touches, so more buckets mean smaller rewrites per batch.
+LOAD_BUCKETS = 256
 LINE_STATE_SCHEMA = "bucket int, source_file string, loaded_at timestamp_ntz, line_no int, bad boolean"
 LOAD_STATE_SCHEMA = "bucket int, source_file string, loaded_at timestamp_ntz"
 
@@ -139,9 +141,9 @@ def _latest_load_lines(df: DataFrame) -> DataFrame:
             .groupBy("bucket", "source_file", "loaded_at", "line_no").agg(F.max("bad").alias("bad")))
 
 
-def _loads_batch(paths: LoadStreamPaths):
+def _loads_batch(paths: LoadStreamPaths, buckets: int):
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64("source_file"), F.lit(LOAD_BUCKETS)).cast("int")
+        bucket = F.pmod(F.xxhash64("source_file"), F.lit(buckets)).cast("int")
         bad = is_unparsable("alert_value") | is_unparsable("filter_value1") | is_unparsable("filter_value2")
         lines = batch.select(bucket.alias("bucket"), "source_file", "loaded_at", "line_no", bad.alias("bad"))
         merge_into(lines, paths.lines, "bucket", _latest_load_lines)
@@ -150,10 +152,14 @@ def _loads_batch(paths: LoadStreamPaths):
     return apply
 
 
-def start_loads_stream(observations: DataFrame, work_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Start keeping each file's latest load current below ``work_dir``."""
+def start_loads_stream(observations: DataFrame, work_dir: str, available_now: bool = True,
+                       buckets: int = LOAD_BUCKETS) -> StreamingQuery:
+    """Start keeping each file's latest load current below ``work_dir``.
+
+    ``buckets`` must stay the same for the life of ``work_dir``.
+    """
     paths = LoadStreamPaths(work_dir)
-    writer = observations.writeStream.foreachBatch(_loads_batch(paths)) \
+    writer = observations.writeStream.foreachBatch(_loads_batch(paths, buckets)) \
         .option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
