@@ -121,7 +121,25 @@ def missing_snapshots(pages: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
     return j.select("ticker", "day", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+# Numeric character references (decimal or hex) and the text between them.
+REFERENCE_TOKENS = r"&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|[^&]+|&"
+
+
+def _code_point_text(token: Column) -> Column:
+    """The character of a numeric reference in the Basic Multilingual Plane, else the token itself."""
+    digits = F.regexp_extract(token, r"^&#([0-9]+);$", 1)
+    hexes = F.regexp_extract(token, r"^&#[xX]([0-9a-fA-F]+);$", 1)
+    code = F.when(digits != "", digits.try_cast("bigint")) \
+        .when(hexes != "", F.conv(hexes, 16, 10).try_cast("bigint"))
+    in_plane = code.isNotNull() & (code > 0) & (code < 0xD800)
+    char = F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+    return F.when(in_plane, char).otherwise(token)
+
+
 def decode_entities(text: Column) -> Column:
+    """Decode the common named references and numeric references of cell text."""
+    tokens = F.regexp_extract_all(text, F.lit(REFERENCE_TOKENS), 0)
+    text = F.when(text.contains("&#"), F.array_join(F.transform(tokens, _code_point_text), "")).otherwise(text)
     for entity, char in HTML_ENTITIES:
         text = F.replace(text, F.lit(entity), F.lit(char))
     return text

@@ -149,3 +149,10 @@ def test_positive_rescaling_of_an_input_changes_nothing(spark):
     assert fits[0].coefs == pytest.approx(fits[1].coefs, abs=1e-9)
     assert fits[0].score == pytest.approx(fits[1].score, abs=1e-9)
     assert day(1) == dt.date(2024, 6, 1)
+
+
+def test_character_references(spark):
+    df = spark.createDataFrame([("a &amp; b",), ("x&#8594;y",), ("&#x2191; up",), ("&#65;&#66;",), ("no refs",),
+                                ("&lt;tag&gt; &quot;q&quot; &nbsp;",), ("&#;",)], "t string")
+    got = [r[0] for r in df.select(extract.decode_entities(F.col("t"))).collect()]
+    assert got == ["a & b", "x→y", "↑ up", "AB", "no refs", '<tag> "q"  ', "&#;"]
