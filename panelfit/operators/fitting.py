@@ -152,29 +152,25 @@ def fit_groups(matrices: DataFrame, method: str = "ols", alpha: float = 0.1,
     return packed.select(*keys, f.alias("f")).select(*keys, "f.*")
 
 
-def _cv_reporter(keys):
-    cols = list(keys) + [c.split()[0] for c in CV_FIELDS.split(", ")]
+CV_COLUMNS = [c.split()[0] for c in CV_FIELDS.split(", ")]
 
-    def report(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="stable")
-        names = list(pdf["feature_names"].iloc[0])
-        _, rows = _fit_arrays(*_unpack(names, list(pdf["date"]), list(pdf["features"]), pdf["y"].to_numpy()),
-                              "search", 0.0)
-        key_values = {k: pdf[k].iloc[0] for k in keys}
-        return pd.DataFrame([{**key_values, **r} for r in rows], columns=cols)
-    return report
 
-
-def _schema(keys, fields: str) -> str:
-    return ", ".join(f"{k} string" for k in keys) + ", " + fields
+def _cv_udf():
+    """A vectorized UDF returning every candidate's CV score for each packed group of a batch."""
+    @F.pandas_udf(f"array<struct<{CV_FIELDS}>>")
+    def cv_batch(names: pd.Series, dates: pd.Series, x: pd.Series, y: pd.Series) -> pd.Series:
+        out = [_fit_arrays(*_unpack(a, b, c, d), "search", 0.0)[1] for a, b, c, d in zip(names, dates, x, y)]
+        return pd.Series(out)
+    return cv_batch.asNondeterministic()
 
 
 def search_cv_scores(matrices: DataFrame, keys: tuple[str, ...] = tuple(GROUP)) -> DataFrame:
     """Every candidate's mean contiguous-fold CV R2 per group, with the chosen one flagged."""
     keys = tuple(keys)
-    cols = matrices.select(*[F.col(k).cast("string").alias(k) for k in keys],
-                           "date", "feature_names", "features", "y")
-    return cols.groupBy(*keys).applyInPandas(_cv_reporter(keys), _schema(keys, CV_FIELDS))
+    packed = pack_groups(matrices, keys)
+    scores = _cv_udf()("feature_names", "dates", "x", "y")
+    return (packed.select(*keys, F.explode(scores).alias("s"))
+            .select(*keys, *[F.col(f"s.{c}").alias(c) for c in CV_COLUMNS]))
 
 
 def fitted(fits: DataFrame) -> DataFrame:

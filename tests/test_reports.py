@@ -83,3 +83,15 @@ def test_month_over_month_change(spark, results):
     assert sorted((r.ticker, r.model, r.month) for r in got.itertuples()) == sorted(e[:3] for e in expect)
     for r in got.itertuples():
         assert r.delta == pytest.approx(r.score - r.prev_score)
+
+
+def test_cv_scores_explain_each_search_choice(spark, results):
+    _, root = results
+    cv = jobs.model_search_cv_scores(spark, root).toPandas()
+    chosen = jobs.search_models_panel(spark, root).toPandas().set_index(["ticker", "model"]).candidate
+    for key, g in cv.groupby(["ticker", "model"]):
+        assert g.chosen.sum() == 1
+        pick = g[g.chosen].iloc[0]
+        assert pick.candidate == chosen.loc[key]
+        if g.cv_r2.notna().any():
+            assert pick.cv_r2 == g.cv_r2.max()
