@@ -142,3 +142,18 @@ def test_collection_report_counts(spark, data_dir):
     assert report["rows_written"] == extract.collect_observations(pages, wl).count()
     usable = extract.latest_page_per_day(pages).where("usable AND snap_date <= DATE'2024-07-12'").count()
     assert report["pages_kept"] + report["pages_dropped"] == usable
+
+
+def test_search_outputs(spark, data_dir, out_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    fits = jobs.fits(spark, root, method="search")
+    sinks.write_search_results(fits, os.path.join(out_dir, "results"))
+    sinks.write_registry(fits, os.path.join(out_dir, "registry"))
+    sinks.write_predictions(fits, os.path.join(out_dir, "predictions"))
+    res = spark.read.parquet(os.path.join(out_dir, "results")).collect()
+    assert res and all(r.method == "search" and r.feature is None and r.coef is None for r in res)
+    reg = spark.read.parquet(os.path.join(out_dir, "registry")).collect()
+    assert {r.ticker for r in reg} == {r.ticker for r in res}
+    assert all(r.candidate and r.method == "search" for r in reg)
+    preds = spark.read.parquet(os.path.join(out_dir, "predictions"))
+    assert preds.count() == fitting.holdout_rows(fits).count()
