@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. AQE re-plans joins and coalesces partitions at
 # run time; its broadcast threshold is a size check made on the real shuffle
@@ -48,3 +49,18 @@ def shared_work_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; name a shared folder (for example on HDFS or S3) "
             "so jobs can write intermediate tables that survive executor loss")
     return configured.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    With ``spark.checkpoint.dir`` set (as a cluster should), this is a reliable
+    checkpoint in that shared folder. Without it, the rows are cached on
+    memory and disk and counted once, so later reads do not recompute them.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached

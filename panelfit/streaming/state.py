@@ -22,6 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelfit.session import materialize
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -45,7 +47,7 @@ def merge_into(batch: DataFrame, path: str, partition_col: str,
         # Read with the batch's schema so partition values keep their declared types.
         existing = spark.read.schema(batch.schema).parquet(path).where(F.col(partition_col).isin(touched))
         combined = existing.unionByName(batch.select(*existing.columns))
-    merged = merge(combined).checkpoint(eager=True)
+    merged = materialize(merge(combined))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return merged

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelfit.functions.parsing import is_unparsable
 from panelfit.operators import extract
+from panelfit.session import materialize
 from panelfit.sources.tables import SCHEMAS
 from panelfit.streaming.state import latest_by, merge_into, path_exists
 
@@ -81,8 +82,8 @@ def _pages_batch(whitelist: DataFrame, paths: PageStreamPaths, as_of: dt.date):
         # only those month partitions.
         month_start = F.to_date(F.concat("month", F.lit("01")), "yyyyMMdd").alias("month_start")
         months = (state if has_new_ticker else b).select(month_start).distinct()
-        (extract.complete_months(state.drop("month"), as_of, state.select("ticker").distinct(), months)
-         .checkpoint(eager=True)
+        (materialize(extract.complete_months(state.drop("month"), as_of, state.select("ticker").distinct(),
+                                             months))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(paths.completeness))
         touched = b.select("ticker", "month").distinct()
