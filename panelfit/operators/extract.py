@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelfit.functions.parsing import parse_number
+from panelfit.sources.observations import NUMBER_SQL, TYPED_OBSERVATIONS_CTE
 
 # Named character references decoded in cell text, with the ampersand last so
 # that an escaped entity such as ``&amp;lt;`` decodes to ``&lt;`` and no further.
@@ -356,7 +357,6 @@ html_rows AS (
 
 
 def _number_sql(c: str) -> str:
-    from panelfit.sources.observations import NUMBER_SQL
     return NUMBER_SQL.format(c=c)
 
 
@@ -405,7 +405,6 @@ FROM miss LEFT JOIN near ON near.k = lower(regexp_replace(miss.name, '^[\\s\\xa0
 GROUP BY name"""
 
 def _typed_cte() -> str:
-    from panelfit.sources.observations import TYPED_OBSERVATIONS_CTE
     return TYPED_OBSERVATIONS_CTE
 
 
