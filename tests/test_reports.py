@@ -95,3 +95,38 @@ def test_cv_scores_explain_each_search_choice(spark, results):
         assert pick.candidate == chosen.loc[key]
         if g.cv_r2.notna().any():
             assert pick.cv_r2 == g.cv_r2.max()
+
+
+def test_run_summary_counts(spark, data_dir):
+    import duckdb
+
+    from panelfit.sources.dictionaries import SCAN_UNIVERSE_SQL
+    from panelfit.sources.observations import NUMBER_SQL, TYPED_OBSERVATIONS_CTE
+
+    root = os.path.join(data_dir, "odd")
+    got = {r.metric: r.value for r in jobs.run_summary(spark, root).collect()}
+    con = duckdb.connect()
+    for t in ("observations", "watchlists"):
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+
+    def one(sql):
+        return con.sql(sql).fetchall()[0][0]
+
+    typed = f"WITH {TYPED_OBSERVATIONS_CTE} "
+    bad = " + ".join(
+        f"CASE WHEN trim({c}) <> '' AND lower(trim({c})) <> 'nan' AND ({NUMBER_SQL.format(c=c)}) IS NULL "
+        f"THEN 1 ELSE 0 END" for c in ("alert_value", "filter_value1", "filter_value2"))
+    want = {
+        "universe_tickers": one(f"SELECT count(*) FROM ({SCAN_UNIVERSE_SQL})"),
+        "observation_lines": one(typed + "SELECT count(*) FROM typed"),
+        "invalid_dates": one(typed + "SELECT count(*) FROM typed WHERE date IS NULL"),
+        "superseded_lines": one("SELECT count(*) FROM observations o JOIN (SELECT source_file, max(loaded_at) m "
+                                "FROM observations GROUP BY 1) l USING (source_file) WHERE o.loaded_at < l.m"),
+        "unparsable_values": one(typed + f"SELECT coalesce(sum({bad}), 0) FROM current_line"),
+        "listed_without_data": one(typed + f"SELECT count(*) FROM ({SCAN_UNIVERSE_SQL}) u "
+                                           "WHERE u.ticker NOT IN (SELECT ticker FROM typed)"),
+        "leaderboard_rows": jobs.leaderboard(spark, root).count(),
+    }
+    for r in jobs.group_status(spark, root).groupBy("status").count().collect():
+        want[f"status_{r['status']}"] = r["count"]
+    assert got == want
