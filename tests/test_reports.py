@@ -130,3 +130,34 @@ def test_run_summary_counts(spark, data_dir):
     for r in jobs.group_status(spark, root).groupBy("status").count().collect():
         want[f"status_{r['status']}"] = r["count"]
     assert got == want
+
+
+def test_approximate_sizing_within_bounds(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    typed = jobs.typed_observations(spark, root).toPandas()
+    dated = typed[typed.date.notna()]
+
+    any_value = dated[dated[["alert_value", "min_value", "max_value"]].notna().any(axis=1)]
+    est = jobs.approx_distinct_fields_per_ticker(spark, root).toPandas().set_index("ticker")
+    for ticker, g in any_value.groupby("ticker"):
+        assert est.loc[ticker, "rows"] == len(g)
+        assert abs(est.loc[ticker, "fields_est"] - g.field.nunique()) <= 0.05 * g.field.nunique()
+
+    active = dated[dated.alert_value > 0]
+    est = jobs.approx_active_tickers_per_alert(spark, root).toPandas().set_index(["month", "field"])
+    for key, g in active.groupby(["month", "field"]):
+        assert est.loc[key, "rows"] == len(g)
+        assert abs(est.loc[key, "tickers_est"] - g.ticker.nunique()) <= 0.05 * g.ticker.nunique()
+
+    filters = dated[dated.min_value.notna()]
+    est = jobs.approx_filter_quantiles(spark, root).toPandas().set_index(["field", "column"])
+    for field, g in filters.groupby("field"):
+        for column in ("min_value", "max_value"):
+            values = np.sort(g[column].dropna().to_numpy())
+            row = est.loc[(field, column)]
+            assert row.n == len(values)
+            for q, name in ((0.05, "p05"), (0.5, "p50"), (0.95, "p95")):
+                lo = np.searchsorted(values, row[name], side="left")
+                hi = np.searchsorted(values, row[name], side="right")
+                target = q * len(values)
+                assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1
