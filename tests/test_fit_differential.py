@@ -62,3 +62,38 @@ def test_fits_match_numpy(spark, data_dir, folder):
         assert f.score <= 1.0
         checked += 1
     assert checked > 50
+
+
+def test_lasso_fits_are_optimal(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    alpha = 0.1
+    prep = jobs.preparation(spark, root)
+    groups = defaultdict(list)
+    for r in prep.matrices.collect():
+        groups[(r.ticker, r.model)].append(r)
+    fits = {(f.ticker, f.model): f for f in fitting.fitted(fitting.fit_groups(prep.matrices, "lasso", alpha)).collect()}
+    assert fits
+    for key, f in fits.items():
+        rows = sorted(groups[key], key=lambda r: r.date)
+        raw = np.array([r.features for r in rows], dtype=float)
+        y = np.array([r.y for r in rows], dtype=float)
+        n = len(rows)
+        sd = raw.std(axis=0)
+        sd[sd == 0] = 1
+        z = (raw - raw.mean(axis=0)) / sd
+        zy = (y - y.mean()) / (y.std() or 1.0)
+        n_train = n - (3 * n) // 10
+        zt, yt = z[:n_train], zy[:n_train]
+        active = raw[:n_train].max(axis=0) != raw[:n_train].min(axis=0)
+        if np.all(y[:n_train] == y[0]):
+            active[:] = False
+        coefs = np.array(f.coefs)
+        assert np.all(coefs[~active] == 0)
+        resid = (yt - yt.mean()) - (zt - zt.mean(axis=0)) @ coefs
+        grad = (zt - zt.mean(axis=0)).T @ resid / n_train
+        for j in np.flatnonzero(active):
+            if coefs[j] != 0:
+                assert grad[j] == pytest.approx(alpha * np.sign(coefs[j]), abs=1e-6)
+            else:
+                assert abs(grad[j]) <= alpha + 1e-6
+        assert f.intercept == pytest.approx(yt.mean() - zt.mean(axis=0) @ coefs, abs=1e-9)
