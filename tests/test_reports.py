@@ -161,3 +161,24 @@ def test_approximate_sizing_within_bounds(spark, data_dir):
                 hi = np.searchsorted(values, row[name], side="right")
                 target = q * len(values)
                 assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1
+
+
+def test_out_of_period_scoring(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    stored = {(r.ticker, r.model): r for r in jobs.model_registry(spark, root, "202405").collect()}
+    june = jobs.prepare_model_matrices(spark, root, "202406").collect()
+    got = {(r.ticker, r.model, r.date): (r.actual, r.prediction)
+           for r in jobs.score_with_registry(spark, root).collect()}
+    expect = {}
+    for r in june:
+        m = stored.get((r.ticker, r.model))
+        if m is None:
+            continue
+        values = dict(zip(r.feature_names, r.features))
+        x = np.array([values.get(name, 0.0) for name in m.feature_names])
+        z = (x - np.array(m.means)) / np.array(m.sds)
+        expect[(r.ticker, r.model, r.date)] = (r.y, (m.intercept + z @ np.array(m.coefs)) * m.y_sd + m.y_mean)
+    assert got.keys() == expect.keys() and got
+    for k, (actual, pred) in expect.items():
+        assert got[k][0] == actual
+        assert got[k][1] == pytest.approx(pred, rel=1e-9, abs=1e-9)
