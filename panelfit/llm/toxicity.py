@@ -24,7 +24,7 @@ from panelfit.session import materialize
 #: Most rows, on average, that the model is fitted on.
 MAX_TOXIC, MAX_UNLABELLED = 4_000, 12_000
 #: Most words and word beginnings in a model, and fewest toxic texts that hold one.
-MAX_TERMS, LEAST_TEXTS = 4_096, 3
+MAX_TERMS, LEAST_TEXTS = 1_024, 3
 
 
 def terms_of(text: str | None) -> set[bytes]:
