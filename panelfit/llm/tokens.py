@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Pieces that a worker remembers; beyond that it starts afresh, so memory stays bounded.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 600_000
 #: Text bytes encoded at once.
 SLICE_BYTES = 8 << 20
 

@@ -162,5 +162,7 @@ def read_token_shards(spark, path: str, bits: int = 16) -> DataFrame:
                     ["shard", "doc_id", "local", "n_tokens", "ids"])
 
     docs = shards.mapInArrow(run, "shard long, doc_id long, local long, n_tokens long, ids binary")
+    # One row a shard, so 16 bytes for megabytes of text; only beyond a million shards are the documents shuffled.
+    before = F.broadcast(before) if shards.count() < 1_000_000 else before
     return docs.join(before, "shard").select("doc_id", (F.col("before") + F.col("local")).alias("start"), "n_tokens",
                                              "ids")
