@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 # A decimal number after trimming and removing thousands separators:
 # optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Eight digits of a yyyyMMdd day.
-DAY_DIGITS_PATTERN = r"^\d{8}$"
+DAY_DIGITS_PATTERN = r"^\d{8}\z"
 
 
 def _col(c: Column | str) -> Column:

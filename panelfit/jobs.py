@@ -272,6 +272,12 @@ def lasso_fit_panel(spark: SparkSession, root: str, alpha: float = 0.1,
         "ticker", "model", "feature_names", "coefs", "intercept", "objective", "score")
 
 
+def ridge_fit_panel(spark: SparkSession, root: str, alpha: float = 1.0, month: str = DEFAULT_MONTH) -> DataFrame:
+    """L2-penalized fit per group, scored on the hold-out rows."""
+    return fitting.fitted(fits(spark, root, month, "ridge", alpha)).select(
+        "ticker", "model", "feature_names", "coefs", "intercept", "r2", "score")
+
+
 def search_models_panel(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """The regressor chosen per group by contiguous-fold CV on training rows, and its hold-out score."""
     return fitting.fitted(fits(spark, root, month, "search")).select(

@@ -17,6 +17,7 @@ expressions, so parsing stays in generated code.
 from __future__ import annotations
 
 import datetime as dt
+from html.entities import html5
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +25,6 @@ from pyspark.sql import functions as F
 from panelfit.functions.parsing import parse_number
 from panelfit.sources.observations import NUMBER_SQL, TYPED_OBSERVATIONS_CTE
 
-# Named character references decoded in cell text, with the ampersand last so
-# that an escaped entity such as ``&amp;lt;`` decodes to ``&lt;`` and no further.
-HTML_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"),
-                 ("&nbsp;", "\u00a0"), ("&amp;", "&")]
-
 ROW_PATTERN = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
 CELL_PATTERN = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>"
 TAG_PATTERN = r"<[^>]*>"
@@ -122,28 +118,27 @@ def missing_snapshots(pages: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
     return j.select("ticker", "day", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-# Numeric character references (decimal or hex) and the text between them.
-REFERENCE_TOKENS = r"&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|[^&]+|&"
+# A character reference, or the text up to the next one.
+REFERENCE_TOKENS = r"&#[0-9]{1,9};|&#[xX][0-9a-fA-F]{1,8};|&[A-Za-z][A-Za-z0-9]*;|[^&]+|&"
+NAMED_REFERENCES = {f"&{name}": text for name, text in html5.items() if name.endswith(";")}
 
 
-def _code_point_text(token: Column) -> Column:
-    """The character of a numeric reference in the Basic Multilingual Plane, else the token itself."""
-    digits = F.regexp_extract(token, r"^&#([0-9]+);$", 1)
-    hexes = F.regexp_extract(token, r"^&#[xX]([0-9a-fA-F]+);$", 1)
-    code = F.when(digits != "", digits.try_cast("bigint")) \
-        .when(hexes != "", F.conv(hexes, 16, 10).try_cast("bigint"))
-    in_plane = code.isNotNull() & (code > 0) & (code < 0xD800)
-    char = F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
-    return F.when(in_plane, char).otherwise(token)
+def _reference_text(token: Column) -> Column:
+    """The characters that a reference stands for, else the token itself."""
+    digits = F.regexp_extract(token, r"^&#([0-9]+);\z", 1)
+    hexes = F.regexp_extract(token, r"^&#[xX]([0-9a-fA-F]+);\z", 1)
+    code = F.when(digits != "", digits.try_cast("bigint")).when(hexes != "", F.conv(hexes, 16, 10).try_cast("bigint"))
+    real = ((code > 0) & (code < 0xD800)) | ((code > 0xDFFF) & (code <= 0x10FFFF))
+    char = F.decode(F.unhex(F.lpad(F.hex(F.when(real, code).otherwise(0xFFFD)), 8, "0")), "UTF-32")
+    named = F.map_from_arrays(F.lit(list(NAMED_REFERENCES)), F.lit(list(NAMED_REFERENCES.values())))
+    return F.when(code.isNotNull(), char).when(token.rlike("^&.+;"), F.coalesce(F.try_element_at(named, token), token)) \
+        .otherwise(token)
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode the common named references and numeric references of cell text."""
+    """Decode every named and numeric character reference of cell text, each exactly once."""
     tokens = F.regexp_extract_all(text, F.lit(REFERENCE_TOKENS), 0)
-    text = F.when(text.contains("&#"), F.array_join(F.transform(tokens, _code_point_text), "")).otherwise(text)
-    for entity, char in HTML_ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return text
+    return F.when(text.contains("&"), F.array_join(F.transform(tokens, _reference_text), "")).otherwise(text)
 
 
 def current_pages(pages: DataFrame) -> DataFrame:

@@ -77,6 +77,9 @@ def _fit_arrays(names: list[str], dates: list, raw: np.ndarray, y: np.ndarray,
         fit = linear.fit_lasso(z[tr], zy[tr], raw[tr], y[tr], alpha)
         objective = linear.lasso_objective(z[tr], zy[tr], fit, alpha)
         candidate = f"lasso(alpha={alpha})"
+    elif method == "ridge":
+        fit = linear.fit_ridge(z[tr], zy[tr], raw[tr], y[tr], alpha)
+        candidate = f"ridge(alpha={alpha})"
     elif method == "search":
         folds = linear.contiguous_folds(n_train)
         cv = linear.cross_validate(z[tr], zy[tr], raw[tr], y[tr], folds)
@@ -141,7 +144,7 @@ def fit_groups(matrices: DataFrame, method: str = "ols", alpha: float = 0.1,
                keys: tuple[str, ...] = tuple(GROUP)) -> DataFrame:
     """One fit row per group of prepared rows (``keys``, ``date, feature_names, features, y``).
 
-    ``method`` is ``ols``, ``lasso`` (with ``alpha``) or ``search`` (candidate
+    ``method`` is ``ols``, ``lasso`` or ``ridge`` (with ``alpha``) or ``search`` (candidate
     grid chosen by contiguous-fold cross-validation on training rows).
     Groups with fewer than 7 rows get status ``too_few_rows`` and no fit.
     Key columns come back as strings.

@@ -22,11 +22,13 @@ RCOND = 1e-10
 
 
 def zscore_stats(a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Column means and population deviations, a zero deviation replaced by 1."""
-    mean = a.mean(axis=0)
-    sd = a.std(axis=0)
-    sd = np.where(sd == 0, 1.0, sd)
-    return mean, sd
+    """Column means and population deviations; a constant column has its value and 1.
+
+    Constants are told by their raw values, since rounding can leave a mean
+    beside the value and a deviation above zero.
+    """
+    constant = a.max(axis=0) == a.min(axis=0)
+    return np.where(constant, a[0], a.mean(axis=0)), np.where(constant, 1.0, a.std(axis=0))
 
 
 def active_columns(raw_train: np.ndarray) -> np.ndarray:
@@ -150,10 +152,9 @@ def holdout_r2(actual: np.ndarray, predicted: np.ndarray) -> float | None:
     if actual.size == 0:
         return None
     ss_res = float(((actual - predicted) ** 2).sum())
-    ss_tot = float(((actual - actual.mean()) ** 2).sum())
-    if ss_tot == 0.0:
-        return 1.0 if ss_res == 0.0 else 0.0
-    return 1.0 - ss_res / ss_tot
+    if actual.max() == actual.min():
+        return 1.0 if np.all(predicted == actual) else 0.0
+    return 1.0 - ss_res / float(((actual - actual.mean()) ** 2).sum())
 
 
 def signed_root(r2: float | None) -> float | None:

@@ -16,6 +16,8 @@ the last stage whose output is complete.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +26,10 @@ from panelfit import jobs
 from panelfit.operators import extract, fitting
 from panelfit.operators import prepare as prep_ops
 from panelfit.plans import sinks
+from panelfit.session import shared_work_dir
 from panelfit.sources import dictionaries
 from panelfit.sources import observations as obs_src
-from panelfit.sources.tables import Tables
+from panelfit.sources.tables import Tables, table_path
 
 MERGED_COLUMNS = ["ticker", "month", "date", "field", "alert_value", "min_value", "max_value",
                   "origin", "page_id", "row_seq"]
@@ -129,33 +132,55 @@ def _complete(spark: SparkSession, path: str) -> bool:
 
 
 def _stage(spark: SparkSession, df_factory, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a stage unless it is complete, and read it back; partition columns are text."""
     if not _complete(spark, path):
-        writer = df_factory().write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return spark.read.parquet(path)
+        df_factory().write.mode("overwrite").partitionBy(*partition_by or []).parquet(path)
+    return spark.read.parquet(path).withColumns({c: F.col(c).cast("string") for c in partition_by or []})
 
 
-def run_monthly_refresh(spark: SparkSession, root: str, out_dir: str,
-                        month: str = jobs.DEFAULT_MONTH) -> dict[str, DataFrame]:
+def input_version(spark: SparkSession, root: str, tables: tuple[str, ...]) -> str:
+    """A short name for the present files of some tables: their paths, sizes and times of change."""
+    files = [spark.read.parquet(table_path(root, name)).select("_metadata.file_path", "_metadata.file_size",
+                                                               "_metadata.file_modification_time") for name in tables]
+    stamp = reduce(DataFrame.union, files).distinct().agg(
+        F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))).first()[0]
+    return f"{int(stamp or 0) & (1 << 64) - 1:016x}"
+
+
+def run_monthly_refresh(spark: SparkSession, root: str, out_dir: str, month: str = jobs.DEFAULT_MONTH,
+                        as_of: dt.date = extract.DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Run the refresh stage by stage, writing each below ``out_dir`` (a shared folder).
 
-    A stage whose output is already complete is read back instead of being
-    recomputed, so a stopped run restarts where it stopped.
+    A stage that a stopped run has completed is read back instead of being
+    recomputed. Stages are kept by month, by ``as_of`` and by the version of the
+    input files, so months don't mix and changed input is worked on anew.
     """
-    out = out_dir.rstrip("/")
+    version = input_version(spark, root, ("snapshot_pages", "alert_names", "observations", "model_fields"))
+    base = f"{out_dir.rstrip('/')}/as_of={as_of}/input={version}"
+    out = f"{base}/month={month}"
     t = Tables(spark, root)
-    merged = _stage(spark, lambda: upsert_ticker_months(spark, root), f"{out}/observations",
-                    ["month", "ticker"])
+    merged = _stage(spark, lambda: upsert_ticker_months(spark, root, as_of), f"{base}/observations", ["month"])
     typed = obs_src.select_month(merged_as_typed(merged), month)
     routed = prep_ops.route_observations(typed, dictionaries.model_routes(t.model_fields))
-    prepared = _stage(spark, lambda: prep_ops.prepare(routed).matrices, f"{out}/prepared/month={month}")
-    fits = _stage(spark, lambda: fitting.fit_groups(prepared), f"{out}/fits/month={month}")
+    prepared = _stage(spark, lambda: prep_ops.prepare(routed).matrices, f"{out}/prepared")
+    fits = _stage(spark, lambda: fitting.fit_groups(prepared), f"{out}/fits")
     results = _stage(spark, lambda: jobs.results_of(fits, t.model_fields).withColumn("method", F.lit("ols")),
                      f"{out}/results", ["method", "period"])
-    predictions = _stage(spark, lambda: fitting.holdout_rows(fits), f"{out}/predictions/month={month}")
-    board = _stage(spark, lambda: jobs.ranked_leaderboard(results.where(F.col("period") == month)),
-                   f"{out}/leaderboard/month={month}")
+    predictions = _stage(spark, lambda: fitting.holdout_rows(fits), f"{out}/predictions")
+    board = _stage(spark, lambda: jobs.ranked_leaderboard(results), f"{out}/leaderboard")
     return {"observations": merged, "prepared": prepared, "fits": fits, "results": results,
             "predictions": predictions, "leaderboard": board}
+
+
+def staged_monthly_refresh(spark: SparkSession, root: str, months: tuple[str, ...] = ("202405", "202406"),
+                           as_of: dt.date = extract.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Refresh several months into one shared folder and return their leaderboards as written.
+
+    ``out_dir`` defaults to a new folder below ``spark.checkpoint.dir``; naming
+    the same one again resumes a stopped run.
+    """
+    out_dir = out_dir or f"{shared_work_dir(spark)}/refresh-{uuid4().hex}"
+    boards = [run_monthly_refresh(spark, root, out_dir, month, as_of)["leaderboard"]
+              .withColumn("period", F.lit(month)) for month in months]
+    return reduce(DataFrame.unionByName, boards).select(
+        "period", "rank", "ticker", "model", "target_field", "score", "feature", "coef", "coef_abs")

@@ -46,10 +46,11 @@ LOAD_STATE_SCHEMA = "bucket int, source_file string, loaded_at timestamp_ntz"
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the files of table ``name`` below ``root`` as a stream, with the table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    # Matches single files as well as folders of part files.
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
 # ---------------------------------------------------------------- pages
