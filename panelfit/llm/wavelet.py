@@ -83,7 +83,7 @@ class WaveletMatrix:
     def count(self, value: int, begin: int = 0, end: int | None = None) -> int:
         """How often an id occurs from ``begin`` to before ``end``."""
         a, b = self._range(value, begin, self.n if end is None else end)
-        return b - a
+        return max(b - a, 0)
 
     def select(self, value: int, nth: int) -> int:
         """The place of an id's occurrence number ``nth``, from 0; -1 if there are fewer."""
