@@ -20,9 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Pieces that a worker remembers; beyond that it starts afresh, so memory stays bounded.
-MAX_PIECES = 600_000
+MAX_PIECES = 250_000
 #: Text bytes encoded at once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _BYTE = np.arange(256)
 _SPACE = np.isin(_BYTE, [9, 10, 11, 12, 13, 32])
