@@ -2,9 +2,8 @@
 
 Pages stream: the latest fetch of every (ticker, day) is kept in a state
 table partitioned by month. After each micro-batch, month completeness is
-recomputed from that table for the months the batch touched (for every month
-when a ticker appears for the first time) and written over those month
-partitions, and the observation rows of every ticker-month the batch touched
+recomputed from that table for the months the batch touched and those in which
+some ticker has no row yet, and written over those month partitions, and the observation rows of every ticker-month the batch touched
 are rebuilt from the latest pages and written over that ticker-month's
 partition. A ticker-month that is not complete is written as a single
 placeholder row, so rows it had before are replaced too; readers skip
@@ -64,25 +63,31 @@ class PageStreamPaths:
         self.observations = f"{base}/observations"
 
 
+def _months_to_count(batch: DataFrame, state: DataFrame, completeness: str) -> DataFrame:
+    """``month`` of the batch's pages, and every other in which a ticker has no completeness row.
+
+    The completeness table itself tells which rows are missing, so a batch that
+    is replayed after a stop between two writes adds them too.
+    """
+    spark = state.sparkSession
+    if not path_exists(spark, completeness):
+        return state.select("month").distinct()
+    n_tickers = state.select("ticker").distinct().count()
+    whole = (spark.read.schema(COMPLETENESS_SCHEMA).parquet(completeness).groupBy("month")
+             .agg(F.count(F.lit(1)).alias("tickers")).where(F.col("tickers") == n_tickers))
+    return batch.select("month").union(state.select("month").distinct().join(whole, "month", "left_anti")).distinct()
+
+
 def _pages_batch(whitelist: DataFrame, paths: PageStreamPaths, as_of: dt.date):
     def apply(batch: DataFrame, epoch_id: int) -> None:
         b = batch.withColumn("month", F.date_format("snap_date", "yyyyMM"))
         spark = batch.sparkSession
-        known = (spark.read.schema(b.schema).parquet(paths.latest).select("ticker").distinct()
-                 if path_exists(spark, paths.latest) else None)
-        new_tickers = b.select("ticker").distinct()
-        if known is not None:
-            new_tickers = new_tickers.join(known, "ticker", "left_anti")
-        # Decided before the merge rewrites the state files it reads.
-        has_new_ticker = bool(new_tickers.take(1))
         merge_into(b, paths.latest, "month",
                    lambda df: latest_by(df, ["ticker", "snap_date"], ["requested_at", "page_id"]))
         state = spark.read.schema(b.schema).parquet(paths.latest)
-        # Completeness of the touched months (every month when a ticker is new,
-        # since it then needs a row for each), over all tickers, replacing
-        # only those month partitions.
-        month_start = F.to_date(F.concat("month", F.lit("01")), "yyyyMMdd").alias("month_start")
-        months = (state if has_new_ticker else b).select(month_start).distinct()
+        # Over all tickers, replacing only these month partitions.
+        months = _months_to_count(b, state, paths.completeness).select(
+            F.to_date(F.concat("month", F.lit("01")), "yyyyMMdd").alias("month_start"))
         (materialize(extract.complete_months(state.drop("month"), as_of, state.select("ticker").distinct(),
                                              months))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

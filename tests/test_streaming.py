@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -49,6 +50,31 @@ def test_page_stream_with_restart_matches_batch(spark, data_dir, out_dir):
     assert _rows(streams.read_observations(spark, work)) == want_o
 
 
+def test_page_batch_replayed_after_a_stop_between_its_writes(spark, data_dir, out_dir, monkeypatch):
+    root = os.path.join(data_dir, "sf0.01")
+    pages = read_table(spark, root, "snapshot_pages")
+    late, month = pages.agg(F.max("ticker"), F.date_format(F.min("snap_date"), "yyyyMM")).first()
+    known = pages.where(F.col("ticker") != late)
+    # A ticker that is new to the stream, with pages of one month only.
+    new = pages.where((F.col("ticker") == late) & (F.date_format("snap_date", "yyyyMM") == month))
+    paths = streams.PageStreamPaths(out_dir)
+    apply = streams._pages_batch(dictionaries.alert_whitelist(read_table(spark, root, "alert_names")), paths,
+                                 extract.DEFAULT_AS_OF)
+    apply(known, 0)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(extract, "complete_months", stop)
+        with pytest.raises(InterruptedError):
+            apply(new, 1)
+    apply(new, 1)
+    want = _rows(extract.complete_months(known.union(new)))
+    assert len({row[1] for row in want if row[0] == late}) > 1
+    assert _rows(streams.read_completeness(spark, out_dir)) == want
+
+
 def test_load_stream_matches_batch(spark, data_dir, out_dir):
     root = os.path.join(data_dir, "odd")
     work = os.path.join(out_dir, "loads")
