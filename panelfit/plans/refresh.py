@@ -26,7 +26,7 @@ from panelfit import jobs
 from panelfit.operators import extract, fitting
 from panelfit.operators import prepare as prep_ops
 from panelfit.plans import sinks
-from panelfit.session import shared_work_dir
+from panelfit.session import materialize, shared_work_dir
 from panelfit.sources import dictionaries
 from panelfit.sources import observations as obs_src
 from panelfit.sources.tables import Tables, table_path
@@ -90,16 +90,22 @@ def monthly_refresh_end_to_end(spark: SparkSession, root: str, month: str = jobs
         "rank", "ticker", "model", "target_field", "period", "score", "feature", "coef", "coef_abs")
 
 
+def changed_tickers(t: Tables, month: str) -> DataFrame:
+    """Tickers whose rows of ``month`` the collected pages replace, computed once."""
+    new = extract.collect_observations(t.snapshot_pages, dictionaries.alert_whitelist(t.alert_names))
+    return materialize(new.where(F.col("month") == month).select("ticker").distinct())
+
+
 def incremental_refit(spark: SparkSession, root: str, month: str = jobs.DEFAULT_MONTH) -> DataFrame:
-    """Results after a merge, refitting only tickers whose month rows the merge replaced.
+    """Results after a merge: changed tickers fitted on their merged rows, all others on their history.
 
-    Groups never span tickers, so keeping the old results of unchanged tickers
-    and refitting the changed ones equals a full refit on the merged rows.
+    Groups never span tickers, so this equals a full refit on the merged rows,
+    and no ticker is fitted twice.
     """
     t = Tables(spark, root)
-    new = extract.collect_observations(t.snapshot_pages, dictionaries.alert_whitelist(t.alert_names))
-    changed = new.where(F.col("month") == month).select("ticker").distinct()
-    old = jobs.fit_ols_panel(spark, root, month).join(changed, "ticker", "left_anti")
+    changed = changed_tickers(t, month)
+    history = obs_src.normalize_observations(t.observations, copies_once=False).join(changed, "ticker", "left_anti")
+    old = jobs.results_of(jobs.panel_fits(history, t.model_fields, month), t.model_fields)
     fresh = jobs.results_of(merged_fits(spark, root, month, changed), t.model_fields)
     return (old.select("ticker", "model", "feature", "score", "coef", F.lit(False).alias("changed"))
             .unionByName(fresh.select("ticker", "model", "feature", "score", "coef",
@@ -114,8 +120,7 @@ def refit_changed_tickers(spark: SparkSession, root: str, results_path: str,
     (``sinks.write_ticker_results``); other tickers' partitions stay untouched.
     """
     t = Tables(spark, root)
-    new = extract.collect_observations(t.snapshot_pages, dictionaries.alert_whitelist(t.alert_names))
-    changed = new.where(F.col("month") == month).select("ticker").distinct()
+    changed = changed_tickers(t, month)
     fresh = jobs.results_of(merged_fits(spark, root, month, changed), t.model_fields)
     sinks.write_ticker_results(fresh, results_path)
     return fresh
