@@ -20,9 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Pieces that a worker remembers; beyond that it starts afresh, so memory stays bounded.
-MAX_PIECES = 250_000
+MAX_PIECES = 125_000
 #: Text bytes encoded at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BYTE = np.arange(256)
 _SPACE = np.isin(_BYTE, [9, 10, 11, 12, 13, 32])
@@ -149,6 +149,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         for a, b in zip(edges, edges[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+                # Arrow keeps freed buffers; executors need that memory for their other processes.
+                pa.default_memory_pool().release_unused()
 
 
 def binary_column(values: np.ndarray, starts: np.ndarray) -> pa.Array:
