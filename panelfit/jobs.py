@@ -38,25 +38,32 @@ def typed_observations(spark: SparkSession, root: str, copies_once: bool = True)
 
 
 def routed_rows(spark: SparkSession, root: str, month: str | None = None,
-                copies_once: bool = False) -> DataFrame:
+                copies_once: bool = False, tickers: DataFrame | None = None) -> DataFrame:
     """Routed rows of the chosen month (``None``: every dated row, all months).
 
     Exact copies of a line are folded by the resolution's map-side aggregate,
     so by default they are not removed beforehand (which would shuffle the
     whole table); jobs that count routed rows ask for ``copies_once``.
+    ``tickers`` (column ``ticker``) restricts the rows to a watch list.
     """
     t = Tables(spark, root)
     typed = obs_src.normalize_observations(t.observations, copies_once)
     if month is not None:
         typed = obs_src.select_month(typed, month)
+    if tickers is not None:
+        typed = typed.join(tickers, "ticker", "left_semi")
     return prep_ops.route_observations(typed, dictionaries.model_routes(t.model_fields))
 
 
 def preparation(spark: SparkSession, root: str, month: str | None = DEFAULT_MONTH,
-                threshold: float = prep_ops.DEFAULT_THRESHOLD) -> prep_ops.Preparation:
-    """Preparation tables for one month, or every month pooled when ``month`` is short (``'all'``)."""
+                threshold: float = prep_ops.DEFAULT_THRESHOLD,
+                tickers: DataFrame | None = None) -> prep_ops.Preparation:
+    """Preparation tables for one month, or every month pooled when ``month`` is short (``'all'``).
+
+    ``tickers``, for example a watch list read by ``scan_universe``, leaves out all others.
+    """
     month = month if month is not None else "all"
-    return prep_ops.prepare(routed_rows(spark, root, month), threshold)
+    return prep_ops.prepare(routed_rows(spark, root, month, tickers=tickers), threshold)
 
 
 def with_dictionary_positions(rows: DataFrame, model_fields: DataFrame) -> DataFrame:
@@ -189,13 +196,14 @@ def standardize(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> D
 # ---------------------------------------------------------------- fitting
 
 def fits(spark: SparkSession, root: str, month: str = DEFAULT_MONTH, method: str = "ols",
-         alpha: float = 0.1) -> DataFrame:
-    return fitting.fit_groups(preparation(spark, root, month).matrices, method, alpha)
+         alpha: float = 0.1, tickers: DataFrame | None = None) -> DataFrame:
+    return fitting.fit_groups(preparation(spark, root, month, tickers=tickers).matrices, method, alpha)
 
 
-def fit_ols_panel(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def fit_ols_panel(spark: SparkSession, root: str, month: str = DEFAULT_MONTH,
+                  tickers: DataFrame | None = None) -> DataFrame:
     """Per (ticker, model, kept feature): hold-out score and standardized coefficient."""
-    return results_of(fits(spark, root, month), Tables(spark, root).model_fields)
+    return results_of(fits(spark, root, month, tickers=tickers), Tables(spark, root).model_fields)
 
 
 def fit_ols(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> DataFrame:
@@ -215,9 +223,10 @@ def holdout_score(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) ->
         "ticker", "model", "n_train", "n_test", "r2", "score")
 
 
-def leaderboard(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    """All tickers' fresh coefficients from fits with 0 < score < 1, ranked."""
-    return ranked_leaderboard(fit_ols_panel(spark, root, month)).select(
+def leaderboard(spark: SparkSession, root: str, month: str = DEFAULT_MONTH,
+                tickers: DataFrame | None = None) -> DataFrame:
+    """All tickers' (or only the given ones') fresh coefficients from fits with 0 < score < 1, ranked."""
+    return ranked_leaderboard(fit_ols_panel(spark, root, month, tickers)).select(
         "rank", "ticker", "model", "target_field", "period", "score", "feature", "coef", "coef_abs")
 
 
@@ -246,19 +255,14 @@ def monthly_preparation(spark: SparkSession, root: str, months: list[str] = MONT
     t = Tables(spark, root)
     typed = obs_src.select_month(obs_src.normalize_observations(t.observations, copies_once=False), "all") \
         .where(F.col("month").isin(months))
-    routes = dictionaries.model_routes(t.model_fields)
-    obs = typed.join(F.broadcast(routes), "field")
-    value = (F.when(F.col("role") == "input", F.col("alert_value"))
-             .when(F.col("bound") == "max", F.col("max_value")).otherwise(F.col("min_value")))
-    routed = obs.select("ticker", "model", "month", "date", "field", "role", value.alias("value"),
-                        "source_file", "row_seq", "feature_pos")
+    routed = prep_ops.route_observations(typed, dictionaries.model_routes(t.model_fields), ("month",))
     return prep_ops.prepare(routed, extra_keys=("month",))
 
 
-def fit_ols_all_months(spark: SparkSession, root: str) -> DataFrame:
+def fit_ols_all_months(spark: SparkSession, root: str, months: list[str] = MONTHS) -> DataFrame:
     """The per-group regression run separately for every month (one pass, month in the group key)."""
     keys = ("ticker", "model", "month")
-    f = fitting.fit_groups(monthly_preparation(spark, root).matrices, "ols", keys=keys)
+    f = fitting.fit_groups(monthly_preparation(spark, root, months).matrices, "ols", keys=keys)
     coef = fitting.coefficient_rows(f, keys)
     return (with_dictionary_positions(coef, Tables(spark, root).model_fields)
             .select("ticker", "model", "month", "target_field", "r2", "score", "feature",
@@ -609,9 +613,10 @@ def common_features_by_month(spark: SparkSession, root: str, months: list[str] =
     return features.common_features(typed, dictionaries.exact_roles(t.field_roles), by_month=True)
 
 
-def export_feature_lists(spark: SparkSession, root: str) -> DataFrame:
-    """The common input and target names as two JSON arrays."""
-    return features.feature_lists(find_common_features(spark, root))
+def export_feature_lists(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The common input and target names, written as two JSON files and read back."""
+    return export.export_feature_lists(features.feature_lists(find_common_features(spark, root)),
+                                       out_dir or fresh_output(spark, "feature-lists"))
 
 
 # ---------------------------------------------------------------- any typed panel
@@ -662,11 +667,6 @@ def export_matrices_csv(spark: SparkSession, root: str, out_dir: str | None = No
                                       dictionaries.models(Tables(spark, root).model_fields), out)
 
 
-def write_feature_lists(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Write the two common-feature JSON files below ``out_dir`` and return their rows."""
-    return export.export_feature_lists(export_feature_lists(spark, root), out_dir)
-
-
 # ---------------------------------------------------------------- streams
 
 def stream_month_completeness(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

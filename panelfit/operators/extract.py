@@ -181,19 +181,41 @@ def extract_filters(rows: DataFrame) -> DataFrame:
         F.when(~F.col("cell3_link"), parse_number(F.get("cells", 3))).alias("max_value"))
 
 
+def _page_months(pages: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per ticker and month: the usable current pages up to ``as_of``, and whether they cover every planned day.
+
+    A month has at most 31 current pages, so their ids fit in one row.
+    """
+    planned = F.datediff(F.least(F.last_day("month_start"), F.lit(as_of)), "month_start") + 1
+    return (latest_page_per_day(pages.where(F.col("snap_date") <= F.lit(as_of))).where("usable")
+            .groupBy("ticker", _month_start(F.col("snap_date")).alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("days"), F.collect_list("page_id").alias("page_ids"))
+            .withColumn("complete", F.col("ticker").isNotNull() & (F.col("days") == planned)))
+
+
+def _collected_rows(pages: DataFrame, page_months: DataFrame, whitelist: DataFrame) -> DataFrame:
+    """Rows of the pages of complete ticker-months, with ``collected``: a filter row or a whitelisted alert.
+
+    Bodies are read after the pages are chosen, and each is parsed once.
+    """
+    chosen = page_months.where("complete").select("ticker", F.explode("page_ids").alias("page_id"))
+    names = whitelist.select(F.col("field").alias("listed")).distinct()
+    alert = F.when(F.col("n_cells") == 4, F.get("cells", 2))
+    return (html_rows(pages.join(chosen, ["ticker", "page_id"], "left_semi"))
+            .join(F.broadcast(names), alert == F.col("listed"), "left")
+            .withColumn("collected", (F.col("n_cells") > 4) | F.col("listed").isNotNull()))
+
+
 def collect_observations(pages: DataFrame, whitelist: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Typed alert and filter observations of complete ticker-months only."""
-    complete = complete_months(pages, as_of).where("complete").select("ticker", "month")
-    rows = html_rows(current_pages(pages.where(F.col("snap_date") <= F.lit(as_of))))
-    alerts = extract_alerts(rows, whitelist).select(
-        "*", F.lit("alert").alias("kind"), F.lit(None).cast("double").alias("min_value"),
-        F.lit(None).cast("double").alias("max_value"))
-    filters = extract_filters(rows).select(
-        "*", F.lit("filter").alias("kind"), F.lit(None).cast("double").alias("alert_value"))
-    obs = alerts.unionByName(filters).withColumn("month", F.date_format("date", "yyyyMM"))
-    return (obs.join(complete, ["ticker", "month"], "left_semi")
-            .select("page_id", "row_pos", "ticker", "date", "month", "field", "kind",
-                    "alert_value", "min_value", "max_value"))
+    is_filter = F.col("n_cells") > 4
+    return _collected_rows(pages, _page_months(pages, as_of), whitelist).where("collected").select(
+        "page_id", "row_pos", "ticker", "date", F.date_format("date", "yyyyMM").alias("month"),
+        F.when(is_filter, F.get("cells", 0)).otherwise(F.get("cells", 2)).alias("field"),
+        F.when(is_filter, "filter").otherwise("alert").alias("kind"),
+        F.when(~is_filter, parse_number(F.get("cells", 0))).alias("alert_value"),
+        F.when(is_filter, parse_number(F.get("cells", 2))).alias("min_value"),
+        F.when(is_filter & ~F.col("cell3_link"), parse_number(F.get("cells", 3))).alias("max_value"))
 
 
 def collection_report(pages: DataFrame, whitelist: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -201,26 +223,24 @@ def collection_report(pages: DataFrame, whitelist: DataFrame, as_of: dt.date = D
 
     ``pages_kept`` and ``pages_dropped`` count current usable pages inside and
     outside complete ticker-months; ``rows_written`` counts collected rows;
-    ``unparsable_values`` counts value cells of kept rows whose text is not a
+    ``unparsable_values`` counts value cells of kept pages whose text is not a
     number (empty cells are missing values, not errors).
     """
-    window = pages.where(F.col("snap_date") <= F.lit(as_of))
-    complete = complete_months(pages, as_of).where("complete").select("ticker", "month")
-    cur = current_pages(window).select("page_id", "ticker", F.date_format("snap_date", "yyyyMM").alias("month"))
-    kept = cur.join(complete, ["ticker", "month"], "left_semi")
-    rows = html_rows(current_pages(window)).join(kept.select("page_id"), "page_id", "left_semi")
-    value_cells = F.when(F.col("n_cells") == 4, F.array(F.get("cells", 0))) \
-        .when(F.col("n_cells") > 4, F.when(F.col("cell3_link"), F.array(F.get("cells", 2)))
-              .otherwise(F.array(F.get("cells", 2), F.get("cells", 3))))
-    cells = rows.select(F.explode(value_cells).alias("v"))
-    bad = cells.where((F.trim("v") != "") & parse_number(F.col("v")).isNull())
-
-    def metric(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
-
-    return (metric("pages_kept", kept).unionByName(metric("pages_dropped", cur.join(kept, "page_id", "left_anti")))
-            .unionByName(metric("rows_written", collect_observations(pages, whitelist, as_of)))
-            .unionByName(metric("unparsable_values", bad)))
+    months = _page_months(pages, as_of)
+    values = F.when(F.col("n_cells") == 4, F.array(F.get("cells", 0))) \
+        .when(F.col("cell3_link"), F.array(F.get("cells", 2))) \
+        .when(F.col("n_cells") > 4, F.array(F.get("cells", 2), F.get("cells", 3))).otherwise(F.array().cast("array<string>"))
+    bad = F.size(F.filter(values, lambda v: (F.trim(v) != "") & parse_number(v).isNull()))
+
+    def metrics(df: DataFrame, **counts: Column) -> DataFrame:
+        totals = df.agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for name, c in counts.items()))
+        return totals.select(F.inline(F.array(*(F.struct(F.lit(name).alias("metric"), F.col(name).alias("value"))
+                                                for name in counts))))
+
+    return metrics(months, pages_kept=F.when(F.col("complete"), F.col("days")),
+                   pages_dropped=F.when(~F.col("complete"), F.col("days"))).unionByName(
+        metrics(_collected_rows(pages, months, whitelist), rows_written=F.col("collected").cast("int"),
+                unparsable_values=bad))
 
 
 def alert_whitelist_misses(rows: DataFrame, whitelist: DataFrame) -> DataFrame:

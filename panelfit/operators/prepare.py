@@ -38,18 +38,19 @@ GROUP = ["ticker", "model"]
 DEFAULT_THRESHOLD = 0.5
 
 
-def route_observations(typed: DataFrame, routes: DataFrame) -> DataFrame:
+def route_observations(typed: DataFrame, routes: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Send each dated observation to every model that uses its field.
 
     ``routes`` is :func:`panelfit.sources.dictionaries.model_routes`; it is a
     fixed-size dictionary and is broadcast. Fields used by no model drop out.
+    ``extra_keys`` are further columns to carry along.
     """
     obs = typed.where(F.col("date").isNotNull())
     joined = obs.join(F.broadcast(routes), "field")
     value = (F.when(F.col("role") == "input", F.col("alert_value"))
              .when(F.col("bound") == "max", F.col("max_value"))
              .otherwise(F.col("min_value")))
-    return joined.select("ticker", "model", "date", "field", "role", value.alias("value"),
+    return joined.select("ticker", "model", *extra_keys, "date", "field", "role", value.alias("value"),
                          "source_file", "row_seq", "feature_pos")
 
 

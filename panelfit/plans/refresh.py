@@ -59,41 +59,47 @@ def merged_as_typed(merged: DataFrame) -> DataFrame:
         "row_seq", "ticker", "month", "date", "field", "alert_value", "min_value", "max_value")
 
 
+def collected_pages(spark: SparkSession, root: str, as_of: dt.date = extract.DEFAULT_AS_OF) -> DataFrame:
+    """Observations of the complete ticker-months of the stored pages, computed once for all who read them."""
+    t = Tables(spark, root)
+    return materialize(extract.collect_observations(t.snapshot_pages, dictionaries.alert_whitelist(t.alert_names), as_of))
+
+
 def upsert_ticker_months(spark: SparkSession, root: str, as_of: dt.date = extract.DEFAULT_AS_OF,
-                         copies_once: bool = True) -> DataFrame:
+                         copies_once: bool = True, new: DataFrame | None = None) -> DataFrame:
     """The observation history with every newly completed ticker-month replaced by its page rows.
 
     ``copies_once=False`` keeps exact copies of history lines, which the
     fitting path folds in its own resolution without a whole-table shuffle.
+    ``new`` holds the page rows if they have been collected already.
     """
-    t = Tables(spark, root)
-    history = obs_src.normalize_observations(t.observations, copies_once)
-    new = extract.collect_observations(t.snapshot_pages, dictionaries.alert_whitelist(t.alert_names), as_of)
-    return merge_ticker_months(history, new).select(*MERGED_COLUMNS)
+    history = obs_src.normalize_observations(Tables(spark, root).observations, copies_once)
+    return merge_ticker_months(history, collected_pages(spark, root, as_of) if new is None else new).select(*MERGED_COLUMNS)
 
 
 def merged_fits(spark: SparkSession, root: str, month: str = jobs.DEFAULT_MONTH,
-                tickers: DataFrame | None = None) -> DataFrame:
+                tickers: DataFrame | None = None, new: DataFrame | None = None) -> DataFrame:
     """Fits of the merged rows of ``month`` (optionally only for ``tickers``)."""
     t = Tables(spark, root)
-    typed = obs_src.select_month(merged_as_typed(upsert_ticker_months(spark, root, copies_once=False)), month)
+    merged = upsert_ticker_months(spark, root, copies_once=False, new=new)
+    typed = obs_src.select_month(merged_as_typed(merged), month)
     if tickers is not None:
         typed = typed.join(tickers, "ticker", "left_semi")
     routed = prep_ops.route_observations(typed, dictionaries.model_routes(t.model_fields))
     return fitting.fit_groups(prep_ops.prepare(routed).matrices)
 
 
-def monthly_refresh_end_to_end(spark: SparkSession, root: str, month: str = jobs.DEFAULT_MONTH) -> DataFrame:
-    """From stored pages and history to the month's ranked leaderboard, in one lazy plan."""
-    results = jobs.results_of(merged_fits(spark, root, month), Tables(spark, root).model_fields)
+def monthly_refresh_end_to_end(spark: SparkSession, root: str, month: str = jobs.DEFAULT_MONTH,
+                               tickers: DataFrame | None = None) -> DataFrame:
+    """From stored pages and history to the month's ranked leaderboard (optionally only of ``tickers``)."""
+    results = jobs.results_of(merged_fits(spark, root, month, tickers), Tables(spark, root).model_fields)
     return jobs.ranked_leaderboard(results).select(
         "rank", "ticker", "model", "target_field", "period", "score", "feature", "coef", "coef_abs")
 
 
-def changed_tickers(t: Tables, month: str) -> DataFrame:
-    """Tickers whose rows of ``month`` the collected pages replace, computed once."""
-    new = extract.collect_observations(t.snapshot_pages, dictionaries.alert_whitelist(t.alert_names))
-    return materialize(new.where(F.col("month") == month).select("ticker").distinct())
+def changed_tickers(new: DataFrame, month: str) -> DataFrame:
+    """Tickers whose rows of ``month`` the collected rows replace."""
+    return new.where(F.col("month") == month).select("ticker").distinct()
 
 
 def incremental_refit(spark: SparkSession, root: str, month: str = jobs.DEFAULT_MONTH) -> DataFrame:
@@ -103,10 +109,11 @@ def incremental_refit(spark: SparkSession, root: str, month: str = jobs.DEFAULT_
     and no ticker is fitted twice.
     """
     t = Tables(spark, root)
-    changed = changed_tickers(t, month)
+    new = collected_pages(spark, root)
+    changed = changed_tickers(new, month)
     history = obs_src.normalize_observations(t.observations, copies_once=False).join(changed, "ticker", "left_anti")
     old = jobs.results_of(jobs.panel_fits(history, t.model_fields, month), t.model_fields)
-    fresh = jobs.results_of(merged_fits(spark, root, month, changed), t.model_fields)
+    fresh = jobs.results_of(merged_fits(spark, root, month, changed, new), t.model_fields)
     return (old.select("ticker", "model", "feature", "score", "coef", F.lit(False).alias("changed"))
             .unionByName(fresh.select("ticker", "model", "feature", "score", "coef",
                                       F.lit(True).alias("changed"))))
@@ -119,28 +126,32 @@ def refit_changed_tickers(spark: SparkSession, root: str, results_path: str,
     ``results_path`` holds results partitioned by method, period and ticker
     (``sinks.write_ticker_results``); other tickers' partitions stay untouched.
     """
-    t = Tables(spark, root)
-    changed = changed_tickers(t, month)
-    fresh = jobs.results_of(merged_fits(spark, root, month, changed), t.model_fields)
+    new = collected_pages(spark, root)
+    fits = merged_fits(spark, root, month, changed_tickers(new, month), new)
+    fresh = materialize(jobs.results_of(fits, Tables(spark, root).model_fields))
     sinks.write_ticker_results(fresh, results_path)
     return fresh
 
 
 # ---------------------------------------------------------------- written stages
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    """True when a previous run finished writing ``path`` (Spark's success marker exists)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def _complete(spark: SparkSession, path: str) -> str | None:
+    """The attempt below ``path`` that some run finished writing (Spark's success marker exists)."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/attempt-*/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return min((f.getPath().getParent().toString() for f in found or []), default=None)
 
 
 def _stage(spark: SparkSession, df_factory, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a stage unless it is complete, and read it back; partition columns are text."""
-    if not _complete(spark, path):
-        df_factory().write.mode("overwrite").partitionBy(*partition_by or []).parquet(path)
-    return spark.read.parquet(path).withColumns({c: F.col(c).cast("string") for c in partition_by or []})
+    """Write a stage unless it is complete, and read it back; partition columns are text.
+
+    Every run writes into a folder of its own, so what a stopped run left is never read nor removed.
+    """
+    done = _complete(spark, path)
+    if not done:
+        done = f"{path}/attempt-{uuid4().hex}"
+        df_factory().write.partitionBy(*partition_by or []).parquet(done)
+    return spark.read.parquet(done).withColumns({c: F.col(c).cast("string") for c in partition_by or []})
 
 
 def input_version(spark: SparkSession, root: str, tables: tuple[str, ...]) -> str:

@@ -16,9 +16,14 @@ from panelfit.plans.export import write_partitioned
 
 
 def write_prepared(matrices: DataFrame, path: str) -> None:
-    """Prepared rows, one partition per model, each file in (ticker, date) order."""
-    write_partitioned(matrices.repartition("model").sortWithinPartitions("model", "ticker", "date"), path,
-                      ["model"])
+    """Prepared rows, one partition per model, each file in (ticker, date) order.
+
+    Tasks take ranges of (model, ticker), so a model's rows spread over many of them.
+    """
+    sc = matrices.sparkSession.sparkContext
+    n = max(int(matrices.sparkSession.conf.get("spark.sql.shuffle.partitions")), sc.defaultParallelism)
+    write_partitioned(matrices.repartitionByRange(n, "model", "ticker").sortWithinPartitions("model", "ticker", "date"),
+                      path, ["model"])
 
 
 def read_prepared(spark, path: str, models: list[str] | None = None) -> DataFrame:
