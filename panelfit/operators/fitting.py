@@ -185,9 +185,9 @@ def coefficient_rows(fits: DataFrame, keys: tuple[str, ...] = tuple(GROUP)) -> D
     """One row per (group, kept feature) with its standardized coefficient and the group score."""
     ok = fitted(fits)
     return ok.select(
-        *keys, "period", "r2", "score", "method",
+        *keys, "n", "period", "r2", "score", "method",
         F.posexplode(F.arrays_zip("feature_names", "coefs")).alias("i", "fc"),
-    ).select(*keys, "period", "r2", "score", "method",
+    ).select(*keys, "n", "period", "r2", "score", "method",
              F.col("fc.feature_names").alias("feature"),
              (F.col("i") + 1).cast("int").alias("feature_pos"),
              (F.col("fc.coefs") + F.lit(0.0)).alias("coef"))
