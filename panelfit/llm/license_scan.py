@@ -29,8 +29,9 @@ def _places(text: Column, pattern: Column, detail: Callable[[Column, Column], Co
 
     ``text`` is its words with one space before, between and after them. The
     pattern goes on exactly where the last match ended, so the text is read once.
+    Words may hold line separators beyond ASCII, which a dot must match too.
     """
-    whole = F.concat(F.lit(r"\G(.*? )("), pattern, F.lit(")(?= )"))
+    whole = F.concat(F.lit(r"(?s)\G(.*? )("), pattern, F.lit(")(?= )"))
     pairs = F.zip_with(F.regexp_extract_all(text, whole, F.lit(1)), F.regexp_extract_all(text, whole, F.lit(2)),
                        lambda before, found: F.struct(_spaces(before).alias("before"), _spaces(found).alias("found")))
     zero = F.lit(0).cast("long")

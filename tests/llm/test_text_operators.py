@@ -162,6 +162,13 @@ def test_license_phrases_and_suppression(docs):
     assert len(license_rules()) > 200 and all(re.compile(r[2]) for r in license_rules())
 
 
+def test_licenses_are_found_behind_line_separators_beyond_ascii(spark):
+    rows = [(i, f"a{c}b MIT License {c} Apache License, {c}MIT license") for i, c in enumerate("\x85\u2028\u2029")]
+    for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert [(p["begin"], p["end"], p["label"]) for p in r["phrases"]] == [(1, 3, "mit"), (4, 6, "apache")]
+        assert [(d["begin"], d["end"], d["label"]) for d in r["detections"]] == [(1, 3, "mit"), (4, 6, "apache")]
+
+
 def test_text_statistics_like_plain_python(docs):
     got = _all(quality_rules.add_statistics(docs))
     for i, text in enumerate(_texts()):
