@@ -1,7 +1,7 @@
 """Signatures of licences, as they read once a text is cut into lower-case words joined by one space.
 
-Each line of a group holds a label, a keyword that must occur before the pattern
-is tried, and a regular expression. Groups stand in order of priority: a tag
+Each line of a group holds a label, a keyword that every match contains (the
+pattern is tried only where it occurs), and a regular expression. Groups stand in order of priority: a tag
 says more than a web address, that more than a sentence of the licence, and that
 more than its name.
 """
@@ -52,7 +52,8 @@ SENTENCES = """
 mit | permission is hereby | permission is hereby granted free of charge to any person obtaining a copy of this software
 mit | without restriction | deal in the software without restriction
 mit | substantial portions | shall be included in all copies or substantial portions of the software
-mit | mit | (released|licensed|distributed|available|published) under (the )?(terms of the )?(mit|expat)( style)?( license)?
+mit | mit | (released|licensed|distributed|available|published) under (the )?(terms of the )?mit( style)?( license)?
+mit | expat | (released|licensed|distributed|available|published) under (the )?(terms of the )?expat( style)?( license)?
 apache | apache | (released|licensed|distributed|available) under (the )?(terms of the )?apache( software)?( license)?( version)?( 2 0)?
 apache | this file except | you may not use this file except in compliance with the license
 gpl | redistribute it and | redistribute it and or modify it under the terms of the gnu general public license( version [123])?
@@ -84,7 +85,8 @@ openssl | openssl toolkit | developed by the openssl project for use in the open
 sspl | server side public | (licensed|available) under the server side public license
 busl | business source | (licensed|available) under the business source license( 1 1)?
 elastic | elastic license | (licensed|available) under the elastic license( 2 0)?
-eupl | european union public | licensed under the (eupl|european union public licen[cs]e)( v(ersion)? ?1 [12])?
+eupl | european union public | licensed under the european union public licen[cs]e( v(ersion)? ?1 [12])?
+eupl | eupl | licensed under the eupl( v(ersion)? ?1 [12])?
 ofl | open font | licensed under the sil open font license( version 1 1)?
 gfdl | free documentation | under the terms of the gnu free documentation license( version 1 [123])?
 cc0 | cc0 | (released|licensed|available|dedicated) (under|to) (the )?(creative commons )?cc0( 1 0)?
@@ -99,11 +101,12 @@ public-domain | public domain | (released|placed|dedicated|is) (in|into|to) the
 proprietary | all rights reserved | all rights reserved
 proprietary | unauthorized | unauthorized (copying|reproduction|distribution|use) (of this (file|document|work) )?(via any medium )?is strictly prohibited
 proprietary | may not be reproduced | may not be reproduced (or transmitted )?in any form
-proprietary | without permission | (reproduction|republication|redistribution) without (written )?permission is prohibited
+proprietary | permission is prohibited | (reproduction|republication|redistribution) without (written )?permission is prohibited
 """
 
 NAMES = """
-mit | mit | (the )?(mit|expat) licen[cs]e
+mit | mit | (the )?mit licen[cs]e
+mit | expat | (the )?expat licen[cs]e
 apache | apache | apache( software)? licen[cs]e( version)?( [12] [01])?
 gpl | general public | (gnu )?general public licen[cs]e( version [123]( 0)?)?
 gpl | gpl | gnu gpl( ?v?[123])?

@@ -17,7 +17,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 #: Every match of a rule holds one of these, so a text without them is left alone.
 GATE = (r"(?i)licen[cs]|[de][^a-z0-9]+under|software|gpl|permission|reserved|domain|prohibited|reproduced|commons|"
-        r"cc[^a-z0-9]+by|cc0|[^a-z0-9](org|net)[^a-z0-9]")
+        r"cc[^a-z0-9]+by|cc0|[^a-z0-9](org|net)(?![a-z0-9])|redistribution|openssl|waived")
 
 
 def _spaces(text: Column) -> Column:

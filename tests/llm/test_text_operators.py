@@ -169,6 +169,28 @@ def test_licenses_are_found_behind_line_separators_beyond_ascii(spark):
         assert [(d["begin"], d["end"], d["label"]) for d in r["detections"]] == [(1, 3, "mit"), (4, 6, "apache")]
 
 
+def _matches(pattern):
+    """All strings that a rule's pattern matches."""
+    part = re.search(r"\(([^()]*)\)(\??)|\[([^]]*)\](\??)|([^()\[\]|])(\?)", pattern)
+    if not part:
+        return {pattern}
+    group, chars, char = part[1], part[3], part[5]
+    if chars:
+        chars = re.sub(r"(\d)-(\d)", lambda r: "".join(map(str, range(int(r[1]), int(r[2]) + 1))), chars)
+    choices = [*(group.split("|") if group else chars or char), *([""] if part[2] or part[4] or part[6] else [])]
+    return set().union(*(_matches(pattern[:part.start()] + c + pattern[part.end():]) for c in choices))
+
+
+def test_every_match_of_a_license_rule_is_detected_alone_in_a_text(spark):
+    rows = sorted({(text, label, score) for label, _, pattern, _, score in license_rules() for text in _matches(pattern)})
+    assert len(rows) > 3_000 and ("licensed under the eupl", "eupl", 0.9) in rows
+    texts = spark.createDataFrame(rows, "text string, label string, least double").repartition(8)
+    for change in (F.col("text"), F.upper(F.replace("text", F.lit(" "), F.lit("-\n")))):
+        got = license_scan.scan_licenses(texts.withColumn("text", change))
+        best = F.array_max(F.transform("detections", lambda d: d["score"]))
+        assert got.where(F.coalesce(best < F.col("least"), F.lit(True))).select("text", "label").collect() == []
+
+
 def test_text_statistics_like_plain_python(docs):
     got = _all(quality_rules.add_statistics(docs))
     for i, text in enumerate(_texts()):
