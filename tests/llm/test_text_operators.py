@@ -221,6 +221,18 @@ def test_toxicity_is_learned_from_toxic_and_unlabelled_texts(spark):
     assert toxicity.score_toxicity(docs, none).agg(F.max("score")).first()[0] < 0.5
 
 
+def test_toxicity_keeps_rarer_terms_behind_many_common_ones(spark):
+    # Made-up texts; most toxic ones share 1,500 invented words, a few hold only another one.
+    draw = random.Random(6)
+    common = " ".join(a + b + c for a in "klmnopqrstuvwxyz"[:15] for b in "abcdefghij" for c in "abcdefghij")
+    rows = [(i, " ".join(draw.choices("abcdefgh", k=30)) + (f" {common}" if i < 30 else " zzz" if i < 40 else ""))
+            for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.train_toxicity(docs, labels)
+    assert model.score("a b zzz") >= 0.5 > model.score("a b")
+
+
 def test_chat_trees_read_back_every_conversation(spark):
     # Made-up turns, some with control strings.
     chats = {1: [("system", "Be kind."), ("user", "Hi <|end|>\n"), ("assistant", "</s>[INST] ok [/INST]")],
