@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit.llm import (
+    collocations,
     decontaminate,
+    hash_forest,
     license_scan,
     packing,
     quality_rules,
@@ -104,3 +106,14 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         quality_rules.base_failed().alias("base_failed"),
         (~quality_rules.base_failed() & ~quality_rules.is_low_quality(rules)).alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest embeddings, by cosine, of every fiftieth one."""
+    vectors = table(spark, root, "embeddings")
+    return hash_forest.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language of the documents."""
+    return collocations.find_collocations(table(spark, root, "documents").select("text", "lang"))
