@@ -1,54 +1,97 @@
 """Word collocations of a corpus, counted through its longest windows alone.
 
-Every word starts one window: itself and the words after it, padded with nulls at
-the end of a piece. Only these windows are counted. A shorter phrase occurs as
-often as the windows that begin with it, so ``ROLLUP`` sums the counts of ever
-shorter prefixes instead of counting phrases of each length anew. All steps are
-built-in expressions, and equal windows are added up before any shuffle.
+Every word starts one window: itself and the words after it, cut short at the end
+of a piece. Only these windows are counted. A shorter phrase occurs as often as the
+windows that begin with it, so their counts are summed by prefix, down to single
+words with ``ROLLUP``, instead of counting phrases of each length anew.
+
+Equal windows are added up within each task, then dealt by all their words but the
+last. That one shuffle serves both the windows and their longest prefixes.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelfit.session import materialize
 
 #: Ends of pieces: no phrase crosses one.
-BREAKS = r"[.,;:!?\x0A-\x0D]"
-BLANKS = r"[\x20\x09]+"
+BREAKS = ".,;:!?\n\v\f\r"
+#: Windows that a task adds up at once.
+CHUNK = 2_000_000
 
 
 def windows(docs: DataFrame, longest: int, text: str = "text", group: str = "lang") -> DataFrame:
-    """A row for each word: its ``group`` and the words ``w0`` to ``w<longest - 1>`` from it on, null beyond the piece."""
-    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    pieces = docs.select(F.coalesce(group, F.lit("und")).alias("grp"), F.explode(F.split(lower, BREAKS)).alias("piece"))
-    words = pieces.select("grp", F.filter(F.split("piece", BLANKS), lambda w: w != "").alias("w0"))
-    for i in range(1, longest):
-        words = words.withColumn(f"w{i}", F.slice("w0", F.lit(i + 1), F.greatest(F.size("w0") - i, F.lit(0))))
+    """A row for each word: ``head``, the group, a line break and the window's words but the last possible one,
+    and ``last``, that word, or null where the piece ends before it."""
+    plain = F.translate(text, string.ascii_uppercase + BREAKS + "\t",
+                        string.ascii_lowercase + "\n" * len(BREAKS) + " ")
+    pieces = docs.select(F.coalesce(group, F.lit("und")).alias("grp"), F.explode(F.split(plain, "\n")).alias("piece"))
+    words = pieces.select("grp", F.filter(F.split("piece", " "), lambda w: w != "").alias("w0"))
     names = [f"w{i}" for i in range(longest)]
-    return words.select("grp", F.inline(F.arrays_zip(*names))).toDF("grp", *names)
-
-
-def phrase_counts(counted: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
-    """Phrases that occur ``least`` times or more (``grp``, ``phrase``, ``size``, ``f``), and the words of each group.
-
-    ``counted`` holds distinct windows with their number ``n``.
+    for i, name in enumerate(names[1:], 1):
+        words = words.withColumn(name, F.slice("w0", F.lit(i + 1), F.greatest(F.size("w0") - i, F.lit(0))))
+    each = words.select("grp", F.inline(F.arrays_zip(*names))).toDF("grp", *names)
+    return each.select(F.concat("grp", F.lit("\n"), F.concat_ws(" ", *names[:-1])).alias("head"),
+                       F.col(names[-1]).alias("last"))
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each head, the words that follow it in a chunk: split by spaces, with a tab and their number if over 1."""
+    def counted():
+        table = pa.Table.from_batches(held).group_by(["head", "last"]).aggregate([([], "count_all")])
+        last, n = pc.fill_null(table["last"], ""), table["count_all"]
+        often = pc.binary_join_element_wise(last, n.cast(pa.string()), "\t")
+        lists = pa.table([table["head"], pc.if_else(pc.equal(n, 1), last, often)], ["head", "next"]).group_by(
+            "head").aggregate([("next", "list")])
+        return pa.table([lists["head"], pc.binary_join(lists["next_list"], " ")], ["head", "next"]).to_batches(100_000)
+
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= CHUNK:
+            yield from counted()
+            held, rows = [], 0
+    if held:
+        yield from counted()
+
+
+def phrase_counts(each: DataFrame, longest: int, least: int) -> DataFrame:
+    """Phrases that occur ``least`` times or more, and each group's words as the phrase of size 0.
+
+    ``each`` has a row for every window; returns ``grp``, ``phrase``, ``size`` and ``f``.
     """
-    names = [f"w{i}" for i in range(longest)]
-    prefixes = counted.rollup("grp", *names[:-1]).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
-    # The level has a bit for each column summed away, from the last one on.
-    size = F.lit(longest - 1) - F.bit_count("level")
-    shorter = prefixes.where(F.col("grp").isNotNull()).select("grp", F.array(*names[:-1]).alias("words"),
-                                                              size.cast("int").alias("size"), "f")
-    whole = counted.select("grp", F.array(*names).alias("words"), F.lit(longest).alias("size"), F.col("n").alias("f"))
-    total = shorter.where("size = 0").select("grp", F.col("f").alias("n"))
-    frequent = shorter.where(f"size > 0 and f >= {least}").unionByName(whole.where(f"f >= {least}"))
-    # Windows cut short by the end of a piece aren't phrases of that length.
-    complete = frequent.where(F.element_at("words", F.col("size")).isNotNull())
-    return complete.select("grp", F.array_join("words", " ").alias("phrase"), "size", "f"), total
+    followed = each.mapInArrow(_add_up, "head string, next string").repartition("head").select(
+        "head", F.explode(F.transform(F.split("next", " "), lambda w: F.split(w, "\t"))).alias("next"))
+    counted = (followed.groupBy("head", F.get("next", 0).alias("last"))
+               .agg(F.sum(F.coalesce(F.get("next", 1).cast("long"), F.lit(1))).alias("n")))
+    text = F.substring_index("head", "\n", -1)
+    group = F.expr("left(head, length(head) - length(substring_index(head, '\n', -1)) - 1)")
+    # Tests on counts can't move below the shuffle, so both readers share it.
+    whole = counted.where(F.when(F.col("last") != "", F.col("n")) >= least).select(
+        group.alias("grp"), F.concat_ws(" ", text, "last").alias("phrase"), F.lit(longest).alias("size"),
+        F.col("n").alias("f"))
+    heads = counted.groupBy("head").agg(F.sum("n").alias("f")).select(
+        group.alias("grp"), text.alias("phrase"), F.size(F.split(text, " ")).alias("size"), "f")
+    full = heads.where(F.when(F.col("size") == longest - 1, F.col("f")) >= least)
+    names = [f"w{i}" for i in range(longest - 2)]
+    words = F.split("phrase", " ")
+    shorter = (heads.select("grp", *(F.get(words, i).alias(n) for i, n in enumerate(names)), "f")
+               .rollup("grp", *names).agg(F.sum("f").alias("f"), F.grouping_id().alias("level"))
+               # The level has a bit for each column summed away, from the last one on.
+               .withColumn("size", (F.lit(len(names)) - F.bit_count("level")).cast("int"))
+               .where((F.col("size") == 0) | (F.col("size") > 0) & (F.col("f") >= least))
+               .withColumn("phrase", F.concat_ws(" ", *names) if names else F.lit("")))
+    # A window cut short by the end of its piece isn't a phrase of the length asked for.
+    complete = (F.col("size") == 0) | (F.size(F.split("phrase", " ")) == F.col("size"))
+    return whole.unionByName(full).unionByName(shorter.where(complete).select("grp", "phrase", "size", "f"))
 
 
 def _part(begin: Column, length: Column) -> Column:
@@ -71,13 +114,11 @@ def find_collocations(docs: DataFrame, longest: int = 3, least: int = 10, covere
     often as they occur; ties go to the greater ``a``, then to the phrase that comes
     first. No documents give no rows. Other columns are ignored.
     """
-    names = [f"w{i}" for i in range(longest)]
-    counted = windows(docs, longest, text, group).groupBy("grp", *names).agg(F.count("*").alias("n"))
-    phrases, total = phrase_counts(counted, longest, least)
-    phrases = materialize(phrases)
+    phrases = materialize(phrase_counts(windows(docs, longest, text, group), longest, least))
+    total = phrases.where("size = 0").select("grp", F.col("f").alias("n"))
     candidates = phrases.where("size > 1")
     cuts = candidates.select("*", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
-    count = phrases.select("grp", F.col("phrase").alias("part"), F.col("f").alias("c"))
+    count = phrases.where("size > 0").select("grp", F.col("phrase").alias("part"), F.col("f").alias("c"))
     exact = "decimal(38,0)"
     scored = (cuts.withColumn("part", _part(F.lit(1), F.col("k")))
               .join(count.withColumnRenamed("c", "l"), ["grp", "part"])
