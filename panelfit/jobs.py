@@ -9,18 +9,20 @@ operators of :mod:`panelfit.operators` over the tables read by
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelfit.functions.parsing import artifact_name as artifact_rule
 from panelfit.functions.parsing import in_open_unit_interval, is_unparsable
-from panelfit.operators import extract, features, fitting, quality, reports
+from panelfit.operators import extract, features, fitting, forecast, history, pooled, quality, reports
 from panelfit.operators import prepare as prep_ops
-from panelfit.operators.ranking import global_rank
-from panelfit.operators.registry import score_rows
-from panelfit.plans import export
-from panelfit.session import shared_work_dir
+from panelfit.operators.ranking import global_rank, rank_within
+from panelfit.operators.registry import choose_champions, coefficient_drift, score_rows
+from panelfit.operators.walk_forward import walk_forward
+from panelfit.plans import export, sinks
+from panelfit.session import materialize, shared_work_dir
 from panelfit.sources import dictionaries, results
 from panelfit.sources import observations as obs_src
 from panelfit.sources.tables import Tables
@@ -230,6 +232,16 @@ def leaderboard(spark: SparkSession, root: str, month: str = DEFAULT_MONTH,
         "rank", "ticker", "model", "target_field", "period", "score", "feature", "coef", "coef_abs")
 
 
+def watchlist_leaderboards(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """A leaderboard for each watch list, over its own tickers; every listed ticker is fitted once."""
+    lists = dictionaries.universe_lines(Tables(spark, root).watchlists).select("list_file", "ticker").distinct()
+    results = fit_ols_panel(spark, root, month, lists.select("ticker").distinct())
+    kept = results.where(in_open_unit_interval("score")).withColumn("coef_abs", F.abs("coef")).join(lists, "ticker")
+    order = [F.col("score").desc(), F.col("coef_abs").desc_nulls_last(), F.col("ticker"), F.col("model"), F.col("feature")]
+    return rank_within(kept, "list_file", order).select(
+        "list_file", "rank", "ticker", "model", "target_field", "period", "score", "feature", "coef", "coef_abs")
+
+
 # ---------------------------------------------------------------- more fits
 
 MONTHS = ["202401", "202402", "202403", "202404", "202405", "202406"]
@@ -250,11 +262,15 @@ def pooled_month_universe_fits(spark: SparkSession, root: str) -> DataFrame:
     return fit_ols_panel(spark, root, "all")
 
 
-def monthly_preparation(spark: SparkSession, root: str, months: list[str] = MONTHS) -> prep_ops.Preparation:
-    """One preparation pass in which every month is a separate panel (month joins the group key)."""
+def monthly_preparation(spark: SparkSession, root: str, months: list[str] | None = MONTHS) -> prep_ops.Preparation:
+    """One preparation pass in which every month is a separate panel (month joins the group key).
+
+    ``months`` None takes every month that a file name carries.
+    """
     t = Tables(spark, root)
-    typed = obs_src.select_month(obs_src.normalize_observations(t.observations, copies_once=False), "all") \
-        .where(F.col("month").isin(months))
+    typed = obs_src.normalize_observations(t.observations, copies_once=False).where("date is not null and month is not null")
+    if months is not None:
+        typed = obs_src.select_month(typed, "all").where(F.col("month").isin(months))
     routed = prep_ops.route_observations(typed, dictionaries.model_routes(t.model_fields), ("month",))
     return prep_ops.prepare(routed, extra_keys=("month",))
 
@@ -282,6 +298,51 @@ def ridge_fit_panel(spark: SparkSession, root: str, alpha: float = 1.0, month: s
         "ticker", "model", "feature_names", "coefs", "intercept", "r2", "score")
 
 
+def quadratic_fit_panel(spark: SparkSession, root: str, alpha: float = 1.0, month: str = DEFAULT_MONTH) -> DataFrame:
+    """L2-penalized fit per group on the features and all their products, scored on the hold-out rows."""
+    def weights(factors: int) -> F.Column:
+        return F.transform(F.filter("terms", lambda t: F.size(t["factors"]) == factors), lambda t: t["coef"])
+
+    return fitting.fitted(fits(spark, root, month, "quadratic", alpha)).select(
+        "ticker", "model", "feature_names", weights(1).alias("linear"), weights(2).alias("products"), "intercept",
+        "r2", "score")
+
+
+def tree_fit_panel(spark: SparkSession, root: str, max_depth: int = 3, min_leaf: int = 2,
+                   month: str = DEFAULT_MONTH) -> DataFrame:
+    """A regression tree per group, one row per node, with its score on the hold-out rows."""
+    return fitting.tree_nodes(preparation(spark, root, month).matrices, max_depth, min_leaf)
+
+
+def cross_ticker_fits(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """One regression per model over all tickers' rows: each alert's market-wide effect."""
+    return pooled.cross_ticker_fits(preparation(spark, root, month).matrices, model_input_lists(spark, root))
+
+
+def walk_forward_backtest(spark: SparkSession, root: str, min_train: int = 20) -> DataFrame:
+    """Every day of the history predicted from a fit on earlier days only."""
+    return walk_forward(preparation(spark, root, "all"), model_input_lists(spark, root), min_train)
+
+
+def next_day_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each group's target on the next trading day, forecast from the latest alerts."""
+    return fitting.expand_groups(preparation(spark, root, "all").matrices, forecast.next_day, forecast.FORECAST)
+
+
+def coefficient_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """Each coefficient over the whole history, with a standard error from leaving out one month at a time."""
+    return fitting.expand_groups(preparation(spark, root, "all").matrices, forecast.month_jackknife, forecast.CONFIDENCE)
+
+
+def propose_model_dictionary(spark: SparkSession, root: str, max_inputs: int = 15, out_dir: str | None = None) -> DataFrame:
+    """The alerts that explain each target best across all tickers, also written as a model dictionary file."""
+    t = Tables(spark, root)
+    proposal = materialize(pooled.propose_dictionary(typed_observations(spark, root, copies_once=False),
+                                                     dictionaries.exact_roles(t.field_roles), max_inputs))
+    export.write_model_dictionary(proposal, out_dir or fresh_output(spark, "model-dictionary"))
+    return proposal
+
+
 def search_models_panel(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """The regressor chosen per group by contiguous-fold CV on training rows, and its hold-out score."""
     return fitting.fitted(fits(spark, root, month, "search")).select(
@@ -304,6 +365,33 @@ def registry_of(fit_rows: DataFrame) -> DataFrame:
         "y_mean", "y_sd", "score")
 
 
+def registry_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How each group's stored coefficients change from one month to the next."""
+    keys = ("ticker", "model", "month")
+    monthly = fitting.fit_groups(monthly_preparation(spark, root, None).matrices, "ols", keys=keys)
+    return coefficient_drift(fitting.fitted(monthly))
+
+
+#: Methods that compete for each group, in the order that breaks ties, with their strengths.
+CONTENDERS = {"ols": 0.0, "ridge": 1.0, "quadratic": 1.0}
+
+
+def champion_models(spark: SparkSession, root: str, model_month: str = "202405", data_month: str = DEFAULT_MONTH,
+                    out_dir: str | None = None) -> DataFrame:
+    """How well each method's fit of one month predicts the next, and which is each group's champion.
+
+    The champions are also stored as a registry below ``out_dir``, ready to score later months.
+    """
+    old = preparation(spark, root, model_month).matrices
+    stored = materialize(reduce(DataFrame.unionByName, (
+        fitting.fitted(fitting.fit_groups(old, method, alpha)) for method, alpha in CONTENDERS.items())))
+    found = materialize(choose_champions(stored, preparation(spark, root, data_month).matrices, tuple(CONTENDERS)))
+    champions = found.where("champion").select("ticker", "model", "method")
+    sinks.write_registry(stored.join(champions, ["ticker", "model", "method"], "left_semi"),
+                         out_dir or fresh_output(spark, "champions"))
+    return found
+
+
 def score_with_registry(spark: SparkSession, root: str, model_month: str = "202405",
                         data_month: str = DEFAULT_MONTH) -> DataFrame:
     """Next month's prepared rows scored with the models stored from the month before."""
@@ -379,8 +467,7 @@ def attach_scores(spark: SparkSession, root: str, period: str = DEFAULT_MONTH) -
     t = Tables(spark, root)
     preds = results.union_predictions(t.prediction_rows, dictionaries.models(t.model_fields))
     pairs = preds.select("ticker", "model", "target_field").distinct()
-    best = score_per_target(spark, root).where(F.col("period") == period).select(
-        "ticker", "target_field", F.col("score").alias("best"))
+    best = results.best_of_period(t.result_rows, period)
     return (pairs.join(best, ["ticker", "target_field"], "left")
             .select("ticker", "model", F.coalesce("best", F.lit(0.0)).alias("score"),
                     F.col("best").isNotNull().alias("has_result")))
@@ -390,9 +477,7 @@ def report_actual_vs_predicted(spark: SparkSession, root: str, period: str = DEF
     """Chart-ready hold-out series per ticker and model, titled with the model's score."""
     t = Tables(spark, root)
     preds = results.union_predictions(t.prediction_rows, dictionaries.models(t.model_fields))
-    best = (results.period_files(t.result_rows, period)
-            .groupBy("ticker", "target_field")
-            .agg(F.max(F.when(~F.isnan("r2_value"), F.col("r2_value"))).alias("best")))
+    best = results.best_of_period(t.result_rows, period)
     panels = preds.select("ticker", "model", "first_line").distinct().withColumn(
         "panel", F.dense_rank().over(Window.partitionBy("ticker").orderBy("first_line", "model")).cast("int"))
     score = F.coalesce(F.col("best"), F.lit(0.0))
@@ -405,16 +490,8 @@ def report_actual_vs_predicted(spark: SparkSession, root: str, period: str = DEF
 
 def combine_period_results(spark: SparkSession, root: str, period: str = DEFAULT_MONTH) -> DataFrame:
     """One period's result files combined into the ranked leaderboard of 0 < score < 1 lines."""
-    rows = results.period_files(Tables(spark, root).result_rows, period)
-    score = F.when(~F.isnan("r2_value"), F.col("r2_value"))
-    kept = (rows.select("*", score.alias("score")).where(in_open_unit_interval("score"))
-            .select("ticker", F.col("ticker_date").alias("period"), "target_field", "score",
-                    F.col("coefficient_field").alias("feature"), F.col("coefficient_value").alias("coef"),
-                    F.abs("coefficient_value").alias("coef_abs"), "source_file", "line_no"))
-    order = [F.col("score").desc(), F.col("coef_abs").desc_nulls_last(), F.col("ticker").asc(),
-             F.col("target_field").asc(), F.col("feature").asc(), F.col("source_file").asc(),
-             F.col("line_no").asc()]
-    return global_rank(kept, order).select(
+    kept = results.admitted_lines(results.period_files(Tables(spark, root).result_rows, period))
+    return global_rank(kept, results.combined_order()).select(
         "rank", "ticker", "period", "target_field", "score", "feature", "coef", "coef_abs",
         "source_file", "line_no")
 
@@ -659,6 +736,17 @@ def export_results_csv(spark: SparkSession, root: str, out_dir: str | None = Non
     return export.export_results_csv(fit_ols_panel(spark, root, month), out)
 
 
+def export_combined_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every period's combined results file, lines read back; files of an earlier run are replaced."""
+    periods = results.with_file_period(Tables(spark, root).result_rows)
+    return export.export_combined_csv(periods, out_dir or fresh_output(spark, "combined-csv"))
+
+
+def observation_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every observed value with the span of file loads in which it stood."""
+    return history.value_history(Tables(spark, root).observations)
+
+
 def export_matrices_csv(spark: SparkSession, root: str, out_dir: str | None = None,
                         month: str = DEFAULT_MONTH) -> DataFrame:
     """Prepared matrices written as legacy wide input and target files, cells read back."""

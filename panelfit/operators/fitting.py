@@ -15,31 +15,24 @@ parts they need.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelfit.operators import linear
-
-try:  # Ship the per-group code by value, so Python workers need not have this package installed.
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(linear)
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except (ImportError, ValueError):
-    pass
+from panelfit.operators import linear, quadratic, trees
+from panelfit.operators.registry import TERMS
 
 GROUP = ["ticker", "model"]
 MIN_ROWS = 7
-HOLDOUT = 0.3
 
 FIT_FIELDS = (
     "period string, first_date date, n int, n_train int, n_test int, "
     "status string, method string, candidate string, feature_names array<string>, "
     "means array<double>, sds array<double>, y_mean double, y_sd double, coefs array<double>, "
+    f"terms {TERMS}, "
     "intercept double, objective double, r2 double, score double, "
     "test_dates array<date>, test_actual array<double>, test_pred array<double>"
 )
@@ -55,18 +48,15 @@ def _fit_arrays(names: list[str], dates: list, raw: np.ndarray, y: np.ndarray,
     first = dates[0]
     row = {"period": first.strftime("%Y%m"), "first_date": first, "n": n, "n_train": None, "n_test": None,
            "status": "too_few_rows", "method": method, "candidate": None, "feature_names": names,
-           "means": None, "sds": None, "y_mean": None, "y_sd": None, "coefs": None, "intercept": None,
+           "means": None, "sds": None, "y_mean": None, "y_sd": None, "coefs": None, "terms": None, "intercept": None,
            "objective": None, "r2": None, "score": None, "test_dates": None, "test_actual": None,
            "test_pred": None}
     if n < MIN_ROWS:
         return row, []
-    means, sds = linear.zscore_stats(raw)
-    y_mean, y_sd = linear.zscore_stats(y.reshape(-1, 1))
-    y_mean, y_sd = float(y_mean[0]), float(y_sd[0])
-    z = (raw - means) / sds
-    zy = (y - y_mean) / y_sd
-    n_test = int(np.floor(n * HOLDOUT))
-    n_train = n - n_test
+    scaled = linear.standardized(raw, y)
+    z, zy, means, sds, y_mean, y_sd = scaled.z, scaled.zy, scaled.means, scaled.sds, scaled.y_mean, scaled.y_sd
+    n_train = linear.train_rows(n)
+    n_test = n - n_train
     tr, te = slice(0, n_train), slice(n_train, n)
     cv_rows: list[dict] = []
     candidate = None
@@ -80,6 +70,9 @@ def _fit_arrays(names: list[str], dates: list, raw: np.ndarray, y: np.ndarray,
     elif method == "ridge":
         fit = linear.fit_ridge(z[tr], zy[tr], raw[tr], y[tr], alpha)
         candidate = f"ridge(alpha={alpha})"
+    elif method == "quadratic":
+        fit = quadratic.fit_quadratic(z[tr], zy[tr], y[tr], alpha)
+        candidate = f"quadratic(alpha={alpha})"
     elif method == "search":
         folds = linear.contiguous_folds(n_train)
         cv = linear.cross_validate(z[tr], zy[tr], raw[tr], y[tr], folds)
@@ -97,7 +90,9 @@ def _fit_arrays(names: list[str], dates: list, raw: np.ndarray, y: np.ndarray,
     row.update({
         "n_train": n_train, "n_test": n_test, "status": "ok", "candidate": candidate,
         "means": means.tolist(), "sds": sds.tolist(), "y_mean": y_mean, "y_sd": y_sd,
-        "coefs": fit.coefs.tolist(), "intercept": fit.intercept, "objective": objective,
+        "coefs": fit.coefs.tolist() if isinstance(fit, linear.LinearFit) else None,
+        "terms": None if isinstance(fit, linear.LinearFit) else fit.terms(len(names)),
+        "intercept": fit.intercept, "objective": objective,
         "r2": r2, "score": linear.signed_root(r2),
         "test_dates": list(dates[n_train:]), "test_actual": y[te].tolist(),
         "test_pred": (z_pred * y_sd + y_mean).tolist(),
@@ -105,7 +100,8 @@ def _fit_arrays(names: list[str], dates: list, raw: np.ndarray, y: np.ndarray,
     return row, cv_rows
 
 
-def _unpack(names, dates, x, y):
+def unpack(names, dates, x, y) -> tuple[list, list, np.ndarray, np.ndarray]:
+    """A packed group's feature names, dates, feature matrix and target."""
     k = len(names)
     raw = np.array([np.asarray(v, dtype=float) for v in x]).reshape(len(dates), k)
     return list(names), list(dates), raw, np.asarray(y, dtype=float)
@@ -118,7 +114,7 @@ def _fit_udf(method: str, alpha: float):
     """A vectorized UDF fitting every packed group of an Arrow batch in one Python call."""
     @F.pandas_udf(f"struct<{FIT_FIELDS}>")
     def fit_batch(names: pd.Series, dates: pd.Series, x: pd.Series, y: pd.Series) -> pd.DataFrame:
-        rows = [_fit_arrays(*_unpack(a, b, c, d), method, alpha)[0] for a, b, c, d in zip(names, dates, x, y)]
+        rows = [_fit_arrays(*unpack(a, b, c, d), method, alpha)[0] for a, b, c, d in zip(names, dates, x, y)]
         return pd.DataFrame(rows, columns=FIT_COLUMNS)
     # The fit is deterministic, but marking it otherwise keeps the optimizer
     # from copying the call into each filter and projection that reads one of
@@ -144,8 +140,9 @@ def fit_groups(matrices: DataFrame, method: str = "ols", alpha: float = 0.1,
                keys: tuple[str, ...] = tuple(GROUP)) -> DataFrame:
     """One fit row per group of prepared rows (``keys``, ``date, feature_names, features, y``).
 
-    ``method`` is ``ols``, ``lasso`` or ``ridge`` (with ``alpha``) or ``search`` (candidate
-    grid chosen by contiguous-fold cross-validation on training rows).
+    ``method`` is ``ols``, ``lasso``, ``ridge`` or ``quadratic`` (with ``alpha``) or ``search``
+    (candidate grid chosen by contiguous-fold cross-validation on training rows). A model that
+    isn't linear in the features has ``terms`` instead of ``coefs``.
     Groups with fewer than 7 rows get status ``too_few_rows`` and no fit.
     Key columns come back as strings.
     """
@@ -155,6 +152,42 @@ def fit_groups(matrices: DataFrame, method: str = "ols", alpha: float = 0.1,
     return packed.select(*keys, f.alias("f")).select(*keys, "f.*")
 
 
+def expand_groups(matrices: DataFrame, compute: Callable[[list, list, np.ndarray, np.ndarray], Iterable[tuple]],
+                  schema: str) -> DataFrame:
+    """The rows that ``compute(names, dates, raw, y)`` gives for each group, after the group's ticker and model."""
+    columns = [*GROUP, *(c.split()[0] for c in schema.split(", "))]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([(g.ticker, g.model, *row) for g in batch.itertuples()
+                                for row in compute(*unpack(g.feature_names, g.dates, g.x, g.y))], columns=columns)
+
+    return pack_groups(matrices, tuple(GROUP)).mapInPandas(run, f"ticker string, model string, {schema}")
+
+
+TREE_NODES = ("node int, n_train int, feature string, threshold double, value double, "
+              "r2 double, score double")
+
+
+def tree_nodes(matrices: DataFrame, max_depth: int = 3, min_leaf: int = 2) -> DataFrame:
+    """A regression tree per group on its unscaled training rows: one row per node, with the hold-out score.
+
+    Node k sends rows up to its threshold to node 2k and others to 2k + 1;
+    ``feature`` and ``threshold`` are null in leaves.
+    """
+    def nodes(names: list, dates: list, raw: np.ndarray, y: np.ndarray) -> Iterator[tuple]:
+        if len(dates) < MIN_ROWS:
+            return
+        n_train = linear.train_rows(len(dates))
+        tree = trees.fit_tree(raw[:n_train], y[:n_train], max_depth, min_leaf)
+        r2 = linear.holdout_r2(y[n_train:], tree.predict(raw[n_train:]))
+        for node in tree.nodes.values():
+            yield (node.number, node.n, None if node.feature is None else names[node.feature], node.threshold,
+                   node.value, r2, linear.signed_root(r2))
+
+    return expand_groups(matrices, nodes, TREE_NODES)
+
+
 CV_COLUMNS = [c.split()[0] for c in CV_FIELDS.split(", ")]
 
 
@@ -162,7 +195,7 @@ def _cv_udf():
     """A vectorized UDF returning every candidate's CV score for each packed group of a batch."""
     @F.pandas_udf(f"array<struct<{CV_FIELDS}>>")
     def cv_batch(names: pd.Series, dates: pd.Series, x: pd.Series, y: pd.Series) -> pd.Series:
-        out = [_fit_arrays(*_unpack(a, b, c, d), "search", 0.0)[1] for a, b, c, d in zip(names, dates, x, y)]
+        out = [_fit_arrays(*unpack(a, b, c, d), "search", 0.0)[1] for a, b, c, d in zip(names, dates, x, y)]
         return pd.Series(out)
     return cv_batch.asNondeterministic()
 

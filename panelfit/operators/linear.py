@@ -18,6 +18,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from panelfit.operators import quadratic, trees
+
 RCOND = 1e-10
 
 
@@ -31,6 +33,29 @@ def zscore_stats(a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(constant, a[0], a.mean(axis=0)), np.where(constant, 1.0, a.std(axis=0))
 
 
+@dataclass
+class Scaled:
+    """Standardized features and target, with the statistics that undo the scaling."""
+
+    z: np.ndarray
+    zy: np.ndarray
+    means: np.ndarray
+    sds: np.ndarray
+    y_mean: float
+    y_sd: float
+
+
+def standardized(raw: np.ndarray, y: np.ndarray) -> Scaled:
+    means, sds = zscore_stats(raw)
+    y_mean, y_sd = (float(v[0]) for v in zscore_stats(y.reshape(-1, 1)))
+    return Scaled((raw - means) / sds, (y - y_mean) / y_sd, means, sds, y_mean, y_sd)
+
+
+def train_rows(n: int, holdout: float = 0.3) -> int:
+    """Rows to fit on when the latest ``holdout`` share is kept for the test."""
+    return n - int(np.floor(n * holdout))
+
+
 def active_columns(raw_train: np.ndarray) -> np.ndarray:
     """Mask of features that are not constant on the training rows."""
     if raw_train.shape[0] == 0:
@@ -163,13 +188,13 @@ def signed_root(r2: float | None) -> float | None:
     return float(np.sign(r2) * np.sqrt(abs(r2)))
 
 
-# Candidate regressors of the model search, in tie-breaking order. All are
-# linear in the standardized features, so a stored choice is its coefficients
-# and intercept.
+# Candidate regressors of the model search, in tie-breaking order: linear ones
+# first, then a fit on products of features and a tree.
 CANDIDATES: list[tuple[str, str, float]] = (
     [("mean", "mean", 0.0), ("ols", "ols", 0.0)]
     + [(f"ridge(alpha={a})", "ridge", a) for a in (0.1, 1.0, 10.0, 100.0)]
     + [(f"lasso(alpha={a})", "lasso", a) for a in (0.01, 0.05, 0.1, 0.5)]
+    + [("quadratic(alpha=1.0)", "quadratic", 1.0), ("tree(max_depth=3)", "tree", 3)]
 )
 
 
@@ -178,7 +203,8 @@ CANDIDATES: list[tuple[str, str, float]] = (
 SEARCH_LASSO_TOL = 1e-9
 
 
-def fit_candidate(family: str, alpha: float, z, zy, raw, raw_y) -> LinearFit:
+def fit_candidate(family: str, alpha: float, z, zy, raw, raw_y) -> LinearFit | quadratic.QuadraticFit | trees.Tree:
+    """A candidate fitted on standardized rows; ``alpha`` is its strength, or a tree's depth."""
     if family == "mean":
         return LinearFit(np.zeros(z.shape[1]), float(zy.mean()))
     if family == "ols":
@@ -187,6 +213,10 @@ def fit_candidate(family: str, alpha: float, z, zy, raw, raw_y) -> LinearFit:
         return fit_ridge(z, zy, raw, raw_y, alpha)
     if family == "lasso":
         return fit_lasso(z, zy, raw, raw_y, alpha, tol=SEARCH_LASSO_TOL)
+    if family == "quadratic":
+        return quadratic.fit_quadratic(z, zy, raw_y, alpha)
+    if family == "tree":
+        return trees.fit_tree(z, zy, int(alpha))
     raise ValueError(family)
 
 
@@ -212,7 +242,7 @@ def cross_validate(z, zy, raw, raw_y, folds) -> list[float | None]:
     for val in folds:
         tr = np.setdiff1d(np.arange(z.shape[0]), val)
         args = (z[tr], zy[tr], raw[tr], raw_y[tr])
-        fits: dict[int, LinearFit] = {}
+        fits: dict[int, LinearFit | quadratic.QuadraticFit | trees.Tree] = {}
         for i, (_, family, alpha) in enumerate(CANDIDATES):
             if family != "lasso":
                 fits[i] = fit_candidate(family, alpha, *args)

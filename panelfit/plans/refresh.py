@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from panelfit import jobs
 from panelfit.operators import extract, fitting
 from panelfit.operators import prepare as prep_ops
+from panelfit.operators.history import VALUES, compare_versions
 from panelfit.plans import sinks
 from panelfit.session import materialize, shared_work_dir
 from panelfit.sources import dictionaries
@@ -33,6 +34,10 @@ from panelfit.sources.tables import Tables, table_path
 
 MERGED_COLUMNS = ["ticker", "month", "date", "field", "alert_value", "min_value", "max_value",
                   "origin", "page_id", "row_seq"]
+MERGED_SCHEMA = ("ticker string, month string, date date, field string, alert_value double, min_value double, "
+                 "max_value double, origin string, page_id bigint, row_seq int")
+RESULTS_SCHEMA = ("ticker string, model string, target_field string, r2 double, score double, feature string, "
+                  "feature_pos int, coef double, method string, period string")
 
 
 def merge_ticker_months(history: DataFrame, new: DataFrame) -> DataFrame:
@@ -90,43 +95,61 @@ def merged_fits(spark: SparkSession, root: str, month: str = jobs.DEFAULT_MONTH,
 
 
 def monthly_refresh_end_to_end(spark: SparkSession, root: str, month: str = jobs.DEFAULT_MONTH,
-                               tickers: DataFrame | None = None) -> DataFrame:
-    """From stored pages and history to the month's ranked leaderboard (optionally only of ``tickers``)."""
-    results = jobs.results_of(merged_fits(spark, root, month, tickers), Tables(spark, root).model_fields)
-    return jobs.ranked_leaderboard(results).select(
+                               tickers: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """From stored pages and history to the month's ranked leaderboard (optionally only of ``tickers``).
+
+    Every stage is written below ``out_dir``, by default a new folder in the shared
+    work folder; naming the same one again resumes a stopped run.
+    """
+    out_dir = out_dir or f"{shared_work_dir(spark)}/refresh-{uuid4().hex}"
+    return run_monthly_refresh(spark, root, out_dir, month, tickers=tickers)["leaderboard"].select(
         "rank", "ticker", "model", "target_field", "period", "score", "feature", "coef", "coef_abs")
 
 
+def reconcile_pages_with_history(spark: SparkSession, root: str, as_of: dt.date = extract.DEFAULT_AS_OF) -> DataFrame:
+    """Every cell that merging the stored pages would add, remove or change in the observation history."""
+    old = obs_src.normalize_observations(Tables(spark, root).observations, copies_once=False)
+    order = F.struct(F.col("row_seq").cast("int"), "source_file").alias("order")
+    new_order = F.struct(F.col("row_pos").alias("row_seq"), F.lit("").alias("source_file")).alias("order")
+    columns = ["ticker", "month", "date", "field", *VALUES]
+    return compare_versions(old.select(*columns, order), collected_pages(spark, root, as_of).select(*columns, new_order))
+
+
 def changed_tickers(new: DataFrame, month: str) -> DataFrame:
     """Tickers whose rows of ``month`` the collected rows replace."""
     return new.where(F.col("month") == month).select("ticker").distinct()
 
 
-def incremental_refit(spark: SparkSession, root: str, month: str = jobs.DEFAULT_MONTH) -> DataFrame:
-    """Results after a merge: changed tickers fitted on their merged rows, all others on their history.
+def incremental_refit(spark: SparkSession, root: str, month: str = jobs.DEFAULT_MONTH,
+                      results_path: str | None = None) -> DataFrame:
+    """Results after a merge: changed tickers fitted on their merged rows, all others as stored.
 
-    Groups never span tickers, so this equals a full refit on the merged rows,
-    and no ticker is fitted twice.
+    ``results_path`` holds the results from before the merge, as
+    ``sinks.write_ticker_results`` leaves them. Without it they are first fitted on
+    the history and stored in the shared work folder. Groups never span tickers, so
+    the outcome equals a full refit on the merged rows.
     """
-    t = Tables(spark, root)
     new = collected_pages(spark, root)
     changed = changed_tickers(new, month)
-    history = obs_src.normalize_observations(t.observations, copies_once=False).join(changed, "ticker", "left_anti")
-    old = jobs.results_of(jobs.panel_fits(history, t.model_fields, month), t.model_fields)
-    fresh = jobs.results_of(merged_fits(spark, root, month, changed, new), t.model_fields)
-    return (old.select("ticker", "model", "feature", "score", "coef", F.lit(False).alias("changed"))
-            .unionByName(fresh.select("ticker", "model", "feature", "score", "coef",
-                                      F.lit(True).alias("changed"))))
+    if results_path is None:
+        results_path = f"{shared_work_dir(spark)}/results-{uuid4().hex}"
+        sinks.write_ticker_results(jobs.fit_ols_panel(spark, root, month), results_path)
+    stored = spark.read.schema(RESULTS_SCHEMA).parquet(results_path).where((F.col("period") == month) & (F.col("method") == "ols"))
+    kept = materialize(stored.join(changed, "ticker", "left_anti"))
+    fresh = refit_changed_tickers(spark, root, results_path, month, new)
+    columns = ["ticker", "model", "feature", "score", "coef"]
+    return (kept.select(*columns, F.lit(False).alias("changed"))
+            .unionByName(fresh.select(*columns, F.lit(True).alias("changed"))))
 
 
 def refit_changed_tickers(spark: SparkSession, root: str, results_path: str,
-                          month: str = jobs.DEFAULT_MONTH) -> DataFrame:
+                          month: str = jobs.DEFAULT_MONTH, new: DataFrame | None = None) -> DataFrame:
     """Refit only the tickers whose month the merge replaced and overwrite their result partitions.
 
     ``results_path`` holds results partitioned by method, period and ticker
     (``sinks.write_ticker_results``); other tickers' partitions stay untouched.
     """
-    new = collected_pages(spark, root)
+    new = collected_pages(spark, root) if new is None else new
     fits = merged_fits(spark, root, month, changed_tickers(new, month), new)
     fresh = materialize(jobs.results_of(fits, Tables(spark, root).model_fields))
     sinks.write_ticker_results(fresh, results_path)
@@ -142,16 +165,18 @@ def _complete(spark: SparkSession, path: str) -> str | None:
     return min((f.getPath().getParent().toString() for f in found or []), default=None)
 
 
-def _stage(spark: SparkSession, df_factory, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a stage unless it is complete, and read it back; partition columns are text.
+def _stage(spark: SparkSession, df_factory, path: str, partition_by: list[str] | None = None,
+           schema: str | None = None) -> DataFrame:
+    """Write a stage unless it is complete, and read it back.
 
     Every run writes into a folder of its own, so what a stopped run left is never read nor removed.
+    A partitioned stage without rows holds no file that tells its columns, so it needs ``schema``.
     """
     done = _complete(spark, path)
     if not done:
         done = f"{path}/attempt-{uuid4().hex}"
         df_factory().write.partitionBy(*partition_by or []).parquet(done)
-    return spark.read.parquet(done).withColumns({c: F.col(c).cast("string") for c in partition_by or []})
+    return (spark.read.schema(schema) if schema else spark.read).parquet(done)
 
 
 def input_version(spark: SparkSession, root: str, tables: tuple[str, ...]) -> str:
@@ -164,24 +189,31 @@ def input_version(spark: SparkSession, root: str, tables: tuple[str, ...]) -> st
 
 
 def run_monthly_refresh(spark: SparkSession, root: str, out_dir: str, month: str = jobs.DEFAULT_MONTH,
-                        as_of: dt.date = extract.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+                        as_of: dt.date = extract.DEFAULT_AS_OF, tickers: DataFrame | None = None) -> dict[str, DataFrame]:
     """Run the refresh stage by stage, writing each below ``out_dir`` (a shared folder).
 
     A stage that a stopped run has completed is read back instead of being
     recomputed. Stages are kept by month, by ``as_of`` and by the version of the
-    input files, so months don't mix and changed input is worked on anew.
+    input files, so months don't mix and changed input is worked on anew. ``tickers``
+    limits the fits to a watch list, whose stages are kept apart too.
     """
     version = input_version(spark, root, ("snapshot_pages", "alert_names", "observations", "model_fields"))
     base = f"{out_dir.rstrip('/')}/as_of={as_of}/input={version}"
     out = f"{base}/month={month}"
+    if tickers is not None:
+        named = tickers.distinct().agg(F.sum(F.xxhash64("ticker").cast("decimal(38,0)"))).first()[0]
+        out += f"/tickers={int(named or 0) & (1 << 64) - 1:016x}"
     t = Tables(spark, root)
-    merged = _stage(spark, lambda: upsert_ticker_months(spark, root, as_of), f"{base}/observations", ["month"])
+    merged = _stage(spark, lambda: upsert_ticker_months(spark, root, as_of), f"{base}/observations", ["month"],
+                    MERGED_SCHEMA)
     typed = obs_src.select_month(merged_as_typed(merged), month)
+    if tickers is not None:
+        typed = typed.join(tickers, "ticker", "left_semi")
     routed = prep_ops.route_observations(typed, dictionaries.model_routes(t.model_fields))
     prepared = _stage(spark, lambda: prep_ops.prepare(routed).matrices, f"{out}/prepared")
     fits = _stage(spark, lambda: fitting.fit_groups(prepared), f"{out}/fits")
     results = _stage(spark, lambda: jobs.results_of(fits, t.model_fields).withColumn("method", F.lit("ols")),
-                     f"{out}/results", ["method", "period"])
+                     f"{out}/results", ["method", "period"], RESULTS_SCHEMA)
     predictions = _stage(spark, lambda: fitting.holdout_rows(fits), f"{out}/predictions")
     board = _stage(spark, lambda: jobs.ranked_leaderboard(results), f"{out}/leaderboard")
     return {"observations": merged, "prepared": prepared, "fits": fits, "results": results,

@@ -58,7 +58,7 @@ def write_registry(fits: DataFrame, path: str) -> None:
     """Stored models (scaling, coefficients, score, chosen candidate), partitioned by method and period."""
     rows = fitting.fitted(fits).select(
         "ticker", "model", "method", "period", "candidate", "feature_names", "means", "sds", "coefs",
-        "intercept", "y_mean", "y_sd", "score")
+        "terms", "intercept", "y_mean", "y_sd", "score")
     write_partitioned(rows, path, ["method", "period"])
 
 
