@@ -2,11 +2,13 @@
 
 Every word starts one window: itself and the words after it, cut short at the end
 of a piece. Only these windows are counted. A shorter phrase occurs as often as the
-windows that begin with it, so their counts are summed by prefix, down to single
-words with ``ROLLUP``, instead of counting phrases of each length anew.
+windows that begin with it, so ``ROLLUP`` sums their counts by ever shorter
+prefixes, instead of counting phrases of each length anew.
 
 Equal windows are added up within each task, then dealt by all their words but the
-last. That one shuffle serves both the windows and their longest prefixes.
+last, which brings all windows with one such beginning together. Words that follow
+a beginning too rarely to matter are cut off there, and their counts stay with the
+beginning. So every sum remains exact, while few rows are left for the rollup.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +27,9 @@ from panelfit.session import materialize
 #: Ends of pieces: no phrase crosses one.
 BREAKS = ".,;:!?\n\v\f\r"
 #: Windows that a task adds up at once.
-CHUNK = 2_000_000
+CHUNK = 3_000_000
+#: Bytes of text whose windows go into one partition.
+PARTITION_BYTES = 8 << 20
 
 
 def windows(docs: DataFrame, longest: int, text: str = "text", group: str = "lang") -> DataFrame:
@@ -50,7 +55,8 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = pc.binary_join_element_wise(last, n.cast(pa.string()), "\t")
         lists = pa.table([table["head"], pc.if_else(pc.equal(n, 1), last, often)], ["head", "next"]).group_by(
             "head").aggregate([("next", "list")])
-        return pa.table([lists["head"], pc.binary_join(lists["next_list"], " ")], ["head", "next"]).to_batches(100_000)
+        # In order, neighbours share their first letters, which compresses the shuffle.
+        return pa.table([lists["head"], pc.binary_join(lists["next_list"], " ")], ["head", "next"]).sort_by("head").to_batches(100_000)
 
     held, rows = [], 0
     for batch in batches:
@@ -63,35 +69,66 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from counted()
 
 
-def phrase_counts(each: DataFrame, longest: int, least: int) -> DataFrame:
+def _unpacked(batch: pa.RecordBatch) -> pa.Table:
+    """The windows of a batch of :func:`_add_up`, one a row, with their number."""
+    lists = pc.split_pattern(batch.column("next"), " ")
+    last, n = lists.flatten(), np.ones(len(lists.flatten()), np.int64)
+    often = pc.match_substring(last, "\t").to_numpy(zero_copy_only=False)
+    if often.any():
+        parts = pc.split_pattern(last.filter(pa.array(often)), "\t")
+        n[often] = pc.list_element(parts, 1).cast(pa.int64()).to_numpy()
+        last = pc.replace_with_mask(last, pa.array(often), pc.list_element(parts, 0))
+    return pa.table([batch.column("head").take(pc.list_parent_indices(lists)), last, pa.array(n)], ["head", "last", "n"])
+
+
+def _sum(table: pa.Table, *keys: str) -> pa.Table:
+    return table.group_by(list(keys)).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
+
+
+def _cut_rare_ends(batches: Iterator[pa.RecordBatch], longest: int, least: int) -> Iterator[pa.RecordBatch]:
+    """All windows of a partition, each cut after its last word that ``least`` windows share with it."""
+    total, new, rows = None, [], 0
+    for batch in batches:
+        new.append(_unpacked(batch))
+        rows += new[-1].num_rows
+        if rows >= max(CHUNK // 4, total.num_rows if total else 0):
+            total, new, rows = _sum(pa.concat_tables([*([total] if total else []), *new]), "head", "last"), [], 0
+    if new:
+        total = _sum(pa.concat_tables([*([total] if total else []), *new]), "head", "last")
+    if total is None:
+        return
+    kept = pc.and_(pc.greater_equal(total["n"], least), pc.not_equal(total["last"], ""))
+    whole, rest = total.filter(kept), _sum(total.filter(pc.invert(kept)), "head")
+    # A beginning is as frequent as all its windows together, those kept whole included.
+    heads = _sum(total.select(["head", "n"]), "head")
+    rare = heads.filter(pc.less(heads["n"], least))["head"]
+    full = pc.equal(pc.count_substring(rest["head"], " "), longest - 2)
+    cut = pc.and_(full, pc.is_in(rest["head"], value_set=rare.combine_chunks()))
+    short = pc.if_else(cut, pc.replace_substring_regex(rest["head"], r" ?[^ \n]*$", ""), rest["head"])
+    yield from pa.concat_tables([
+        pa.table([pc.binary_join_element_wise(whole["head"], whole["last"], " "), whole["n"]], ["window", "n"]),
+        _sum(pa.table([short, rest["n"]], ["window", "n"]), "window").select(["window", "n"])]).to_batches(100_000)
+
+
+def phrase_counts(each: DataFrame, longest: int, least: int, partitions: int) -> DataFrame:
     """Phrases that occur ``least`` times or more, and each group's words as the phrase of size 0.
 
     ``each`` has a row for every window; returns ``grp``, ``phrase``, ``size`` and ``f``.
     """
-    followed = each.mapInArrow(_add_up, "head string, next string").repartition("head").select(
-        "head", F.explode(F.transform(F.split("next", " "), lambda w: F.split(w, "\t"))).alias("next"))
-    counted = (followed.groupBy("head", F.get("next", 0).alias("last"))
-               .agg(F.sum(F.coalesce(F.get("next", 1).cast("long"), F.lit(1))).alias("n")))
-    text = F.substring_index("head", "\n", -1)
-    group = F.expr("left(head, length(head) - length(substring_index(head, '\n', -1)) - 1)")
-    # Tests on counts can't move below the shuffle, so both readers share it.
-    whole = counted.where(F.when(F.col("last") != "", F.col("n")) >= least).select(
-        group.alias("grp"), F.concat_ws(" ", text, "last").alias("phrase"), F.lit(longest).alias("size"),
-        F.col("n").alias("f"))
-    heads = counted.groupBy("head").agg(F.sum("n").alias("f")).select(
-        group.alias("grp"), text.alias("phrase"), F.size(F.split(text, " ")).alias("size"), "f")
-    full = heads.where(F.when(F.col("size") == longest - 1, F.col("f")) >= least)
-    names = [f"w{i}" for i in range(longest - 2)]
-    words = F.split("phrase", " ")
-    shorter = (heads.select("grp", *(F.get(words, i).alias(n) for i, n in enumerate(names)), "f")
-               .rollup("grp", *names).agg(F.sum("f").alias("f"), F.grouping_id().alias("level"))
-               # The level has a bit for each column summed away, from the last one on.
-               .withColumn("size", (F.lit(len(names)) - F.bit_count("level")).cast("int"))
-               .where((F.col("size") == 0) | (F.col("size") > 0) & (F.col("f") >= least))
-               .withColumn("phrase", F.concat_ws(" ", *names) if names else F.lit("")))
-    # A window cut short by the end of its piece isn't a phrase of the length asked for.
-    complete = (F.col("size") == 0) | (F.size(F.split("phrase", " ")) == F.col("size"))
-    return whole.unionByName(full).unionByName(shorter.where(complete).select("grp", "phrase", "size", "f"))
+    shared = (each.mapInArrow(_add_up, "head string, next string").repartition(partitions, "head")
+              .mapInArrow(lambda batches: _cut_rare_ends(batches, longest, least), "window string, n long"))
+    names = [f"w{i}" for i in range(longest)]
+    text = F.substring_index("window", "\n", -1)
+    group = F.left("window", F.length("window") - F.length(text) - 1)
+    return (shared.select(group.alias("grp"), F.split(text, " ").alias("words"), "n")
+            .select("grp", *(F.nullif(F.get("words", i), F.lit("")).alias(name) for i, name in enumerate(names)), "n")
+            .rollup("grp", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
+            # The level has a bit for each column summed away, from the last one on.
+            .select("grp", F.filter(F.array(*names), lambda w: w.isNotNull()).alias("words"),
+                    (F.lit(longest) - F.bit_count("level")).cast("int").alias("size"), "f")
+            # A window cut short isn't a phrase of the length asked for.
+            .where((F.col("size") == F.size("words")) & ((F.col("size") == 0) | (F.col("f") >= least)))
+            .select("grp", F.array_join("words", " ").alias("phrase"), "size", "f"))
 
 
 def _part(begin: Column, length: Column) -> Column:
@@ -114,7 +151,10 @@ def find_collocations(docs: DataFrame, longest: int = 3, least: int = 10, covere
     often as they occur; ties go to the greater ``a``, then to the phrase that comes
     first. No documents give no rows. Other columns are ignored.
     """
-    phrases = materialize(phrase_counts(windows(docs, longest, text, group), longest, least))
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
+    partitions = max(spark.sparkContext.defaultParallelism, -(-size // PARTITION_BYTES))
+    phrases = materialize(phrase_counts(windows(docs, longest, text, group), longest, least, partitions))
     total = phrases.where("size = 0").select("grp", F.col("f").alias("n"))
     candidates = phrases.where("size > 1")
     cuts = candidates.select("*", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))

@@ -8,8 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from panelfit.llm.tokens import slices
+from panelfit.llm.tokens import SLICE_BYTES, slices
 
+#: Words of letters and digits, and of any characters beyond ASCII.
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _BYTE = range(256)
 #: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
@@ -22,8 +24,8 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def add_columns(docs: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], list]], fields: list[T.StructField],
-                keep: list[str] | None = None, read: tuple[str, ...] = ()) -> DataFrame:
-    """``docs`` with ``fields`` added, computed a few megabytes of ``text`` at a time.
+                keep: list[str] | None = None, read: tuple[str, ...] = (), size: int = SLICE_BYTES) -> DataFrame:
+    """``docs`` with ``fields`` added, computed about ``size`` bytes of ``text`` at a time.
 
     ``start`` runs once in each task and returns the function from a record
     batch to the new columns. ``keep`` names the columns to carry over (all by
@@ -37,7 +39,7 @@ def add_columns(docs: DataFrame, start: Callable[[], Callable[[pa.RecordBatch],
 
     def run(batches):
         compute = start()
-        for batch in slices(batches):
+        for batch in slices(batches, size):
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + compute(batch), names)
 
     return docs.select(*dict.fromkeys([*keep, "text", *read])).mapInArrow(run, schema)

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from panelfit.llm.tokens import slices, text_encoder
+from panelfit.llm.tokens import ENCODED_BYTES, slices, text_encoder
 
 #: A piece while it is packed: its document, its first id's place there, its ids, the document's number of ids.
 Piece = tuple[object, int, np.ndarray, int]
@@ -104,7 +104,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str = "word_bpe_49k.json", e
                 [pa.array(columns[0], key_type), *(pa.array(c, pa.int64()) for c in columns[1:6]),
                  pa.array(columns[6], pa.binary())], schema.names)
 
-        for batch in slices(batches):
+        for batch in slices(batches, ENCODED_BYTES):
             key_type = batch.column("doc_id").type
             ids, at = encoder.encode(batch.column("text"))
             for i, doc in enumerate(batch.column("doc_id").to_pylist()):

@@ -30,27 +30,21 @@ Rule = list[tuple[str, str, float]]
 def repeated_words(words: Column) -> Column:
     """How many words lie in a window of three that occurs twice or more.
 
-    Each window's hash is kept in one number with its place in the low bits, so
-    sorting brings equal windows together and their places are at hand.
+    Each window's hash is kept with its place, so sorting brings equal windows
+    together and their places are at hand.
     """
-    def count(w, bits):
-        hashes = F.transform(F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))), lambda x, i: F.call_function(
-            "shiftleft", F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)), bits).bitwiseOR(i.cast("long")))
-        again = let(F.sort_array(hashes), lambda s: F.filter(s, lambda k, i: _same(k, F.get(s, i - 1), bits)
-                                                             | _same(k, F.get(s, i + 1), bits)))
-        places = F.sort_array(F.transform(again, lambda k: k.bitwiseAND(
-            F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)))
+    def count(w):
+        hashes = F.transform(F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))), lambda x, i: F.struct(
+            F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)).alias("h"), i.cast("long").alias("at")))
+        again = let(F.sort_array(hashes), lambda s: F.filter(
+            s, lambda k, i: (k["h"] == F.get(s, i - 1)["h"]) | (k["h"] == F.get(s, i + 1)["h"])))
         zero = F.lit(0).cast("long")
         return F.aggregate(
-            places, F.struct(zero.alias("end"), zero.alias("n")),
+            F.sort_array(F.transform(again, lambda k: k["at"])), F.struct(zero.alias("end"), zero.alias("n")),
             lambda a, at: F.struct((at + 3).alias("end"), (a["n"] + 3 - F.greatest(a["end"] - at, zero)).alias("n")),
             lambda a: a["n"])
 
-    return let(words, lambda w: let(F.ceil(F.log2(F.size(w) + 1)).cast("int"), lambda bits: count(w, bits)))
-
-
-def _same(a: Column, b: Column, bits: Column) -> Column:
-    return F.call_function("shiftright", a, bits) == F.call_function("shiftright", b, bits)
+    return let(words, count)
 
 
 def add_statistics(docs: DataFrame) -> DataFrame:

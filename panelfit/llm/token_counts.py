@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from panelfit.llm.columns import add_columns
-from panelfit.llm.tokens import text_encoder
+from panelfit.llm.tokens import ENCODED_BYTES, text_encoder
 
 
 def _starts(tokenizer, text: str, begin: int, end: int) -> np.ndarray:
@@ -76,4 +76,4 @@ def count_tokens(docs: DataFrame, tokenizer_file: str = "byte_bpe_50k.json", chu
         return compute
 
     return add_columns(docs, start, [T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())],
-                       keep)
+                       keep, size=ENCODED_BYTES)

@@ -12,17 +12,19 @@ import os
 import re
 import sys
 import types
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Pieces that a worker remembers; beyond that it starts afresh, so memory stays bounded.
-MAX_PIECES = 125_000
-#: Text bytes encoded at once.
+#: Pieces that a worker remembers, at some 30 bytes each; beyond that it starts afresh, so memory stays bounded.
+MAX_PIECES = 1_000_000
+#: Text bytes handled at once.
 SLICE_BYTES = 1 << 20
+#: Text bytes encoded at once. Each time, the remembered pieces are looked up anew, which larger slices do less often.
+ENCODED_BYTES = 4 << 20
 
 _BYTE = np.arange(256)
 _SPACE = np.isin(_BYTE, [9, 10, 11, 12, 13, 32])
@@ -69,32 +71,39 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.codes: dict[str, int] = {}
-        self.ids, self.ends = array("i"), array("q", [0])
+        self.pieces = pa.array([], pa.string())
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: pa.Array) -> None:
+        texts = pieces.to_pylist()
+        found: list[list[int]] = [[] for _ in texts]
         odd = []
-        for piece in pieces:
+        for i, piece in enumerate(texts):
             if _PLAIN_WORD.fullmatch(piece):
                 word = piece.lstrip(" ").lower() if self.lower else piece
-                found = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
-                self.ids.extend([t.id for t in found])
-                self.codes[piece] = len(self.codes)
-                self.ends.append(len(self.ids))
+                found[i] = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
             else:
-                odd.append(piece)
-        for piece, found in zip(odd, self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
-            self.ids.extend(found.ids)
-            self.codes[piece] = len(self.codes)
-            self.ends.append(len(self.ids))
+                odd.append(i)
+        for i, encoded in zip(odd, self.tokenizer.encode_batch_fast([texts[i] for i in odd], add_special_tokens=False)):
+            found[i] = encoded.ids
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.pieces = pa.concat_arrays([self.pieces, pieces])
 
     def _codes(self, pieces: pa.Array) -> np.ndarray:
-        known = pieces.dictionary_encode()
-        words = known.dictionary.to_pylist()
-        if len(self.codes) + len(words) > MAX_PIECES:
+        """Each piece's place among the remembered ones."""
+        distinct = pieces.dictionary_encode()
+        words = distinct.dictionary
+        places = pc.fill_null(pc.index_in(words, value_set=self.pieces), -1).to_numpy().copy()
+        if len(self.pieces) + int((places < 0).sum()) > MAX_PIECES:
             self._forget()
-        self._learn([w for w in words if w not in self.codes])
-        return np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))[known.indices.to_numpy()]
+            places[:] = -1
+        new = places < 0
+        places[new] = len(self.pieces) + np.arange(int(new.sum()))
+        if new.any():
+            self._learn(words.filter(pa.array(new)))
+        return places[distinct.indices.to_numpy()]
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """Number of ids of each text; a null text is empty."""
@@ -102,7 +111,7 @@ class TextEncoder:
         if not len(pieces):
             return np.zeros(len(texts), np.int64)
         codes = self._codes(pieces)
-        return np.diff(np.concatenate([[0], np.cumsum(np.diff(np.array(self.ends))[codes])])[at])
+        return np.diff(np.concatenate([[0], np.cumsum(np.diff(self.ends)[codes])])[at])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids begin (with the end at last)."""
@@ -110,10 +119,9 @@ class TextEncoder:
         if not len(pieces):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         codes = self._codes(pieces)
-        ends, ids = np.array(self.ends), np.array(self.ids).astype(np.uint32)
-        sizes = np.diff(ends)[codes]
+        sizes = np.diff(self.ends)[codes]
         total = np.concatenate([[0], np.cumsum(sizes)])
-        return ids[np.repeat(ends[codes] - total[:-1], sizes) + np.arange(total[-1])], total[at]
+        return self.ids[np.repeat(self.ends[codes] - total[:-1], sizes) + np.arange(total[-1])], total[at]
 
 
 def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -140,11 +148,11 @@ def text_encoder(file: str) -> TextEncoder:
     return worker_state(("encoder", file), lambda: TextEncoder(file))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows in batches of about SLICE_BYTES of text (one longer text stands alone)."""
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``size`` bytes of text (one longer text stands alone)."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        block = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        block = np.cumsum(sizes, dtype=np.int64) // size
         edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
         for a, b in zip(edges, edges[1:]):
             if b > a:

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelfit.llm.tokens import binary_column, slices, text_encoder
+from panelfit.llm.tokens import ENCODED_BYTES, binary_column, slices, text_encoder
 
 BLOCK = 4096
 
@@ -32,11 +32,17 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
-        planes = []
+        if len(ids) and int(ids.max()) >> bits:
+            raise ValueError(f"id {int(ids.max())} needs more than {bits} bits")
+        planes, split = [], np.empty_like(ids)
         for level in reversed(range(bits)):
-            ones = (ids >> level & 1).astype(bool)
+            ones = (ids & ids.dtype.type(1 << level)) != 0
             planes.append(np.packbits(ones, bitorder="little"))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            high = ids[ones]
+            zeros = len(ids) - len(high)
+            np.compress(~ones, ids, out=split[:zeros])
+            split[zeros:] = high
+            ids, split = split, np.empty_like(ids) if level == bits - 1 else ids
         return cls(len(ids), planes)
 
     @classmethod
@@ -103,32 +109,38 @@ class WaveletMatrix:
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str = "byte_bpe_50k.json", end_id: int = 0,
-                       shard_ids: int = 4 << 20, bits: int = 16) -> None:
+                       shard_ids: int = 4 << 20) -> None:
     """Encode documents in ascending ``doc_id`` order and write their ids as Parquet files of shards.
 
     Each row is a shard of about ``shard_ids`` ids: ``shard`` (ascending with
     the documents), ``doc_ids``, ``ends`` (ids up to the end of each document),
-    ``n_ids`` and ``planes``, the bit planes of its wavelet matrix. Every
-    document ends with ``end_id``; a null or empty text is that id alone.
+    ``n_ids``, ``bits`` and ``planes``, the bit planes of its wavelet matrix, as many
+    as the vocabulary's largest id and ``end_id`` need. Every document ends with
+    ``end_id``; a null or empty text is that id alone.
     """
     def run(batches):
         encoder, shard = text_encoder(tokenizer_file), TaskContext.get().partitionId() << 32
         doc_ids, sizes, parts, held = [], [], [], 0
+        bits = max(encoder.tokenizer.get_vocab_size() - 1, end_id, 1).bit_length()
+        kind = np.uint16 if bits <= 16 else np.uint32
 
         def row():
-            ids = np.concatenate(parts).astype(np.uint16 if bits <= 16 else np.uint32)
+            ids = np.concatenate(parts)
             ends = np.cumsum(np.concatenate(sizes))
             return pa.RecordBatch.from_arrays(
                 [pa.array([shard], pa.int64()), pa.array([np.concatenate(doc_ids)], pa.list_(pa.int64())),
                  pa.array([ends], pa.list_(pa.int64())), pa.array([len(ids)], pa.int64()),
-                 pa.array([WaveletMatrix.of(ids, bits).to_bytes()], pa.binary())],
-                ["shard", "doc_ids", "ends", "n_ids", "planes"])
+                 pa.array([bits], pa.int32()), pa.array([WaveletMatrix.of(ids, bits).to_bytes()], pa.binary())],
+                ["shard", "doc_ids", "ends", "n_ids", "bits", "planes"])
 
-        for batch in slices(batches):
+        for batch in slices(batches, ENCODED_BYTES):
             ids, at = encoder.encode(batch.column("text"))
             doc_ids.append(batch.column("doc_id").to_numpy(zero_copy_only=False))
             sizes.append(np.diff(at) + 1)
-            parts.append(np.insert(ids, at[1:], end_id))
+            own = np.full(len(ids) + batch.num_rows, end_id, kind)
+            # Each document's ids move on by the end ids before them.
+            own[np.arange(len(ids)) + np.repeat(np.arange(batch.num_rows), np.diff(at))] = ids
+            parts.append(own)
             held += len(parts[-1])
             if held >= shard_ids:
                 yield row()
@@ -138,11 +150,11 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str = "byte_b
 
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(run, "shard long, doc_ids array<long>, ends array<long>, n_ids long, planes binary")
+     .mapInArrow(run, "shard long, doc_ids array<long>, ends array<long>, n_ids long, bits int, planes binary")
      .write.parquet(path))
 
 
-def read_token_shards(spark, path: str, bits: int = 16) -> DataFrame:
+def read_token_shards(spark, path: str) -> DataFrame:
     """Every document of written shards: ``doc_id``, ``start`` (ids of all documents before it),
     ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit numbers)."""
     shards = spark.read.parquet(path)
@@ -155,7 +167,7 @@ def read_token_shards(spark, path: str, bits: int = 16) -> DataFrame:
                     return batch.column(name)[row]
 
                 ends = np.concatenate([[0], get("ends").values.to_numpy()])
-                ids = WaveletMatrix.from_bytes(get("n_ids").as_py(), bits, get("planes").as_buffer()).ids()
+                ids = WaveletMatrix.from_bytes(get("n_ids").as_py(), get("bits").as_py(), get("planes").as_buffer()).ids()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(ends) - 1, get("shard").as_py())), get("doc_ids").values,
                      pa.array(ends[:-1]), pa.array(np.diff(ends)), binary_column(ids, ends)],

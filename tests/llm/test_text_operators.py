@@ -5,10 +5,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelfit.llm import decontaminate, license_scan, packing, quality_rules, shards, simhash, token_counts, toxicity, wavelet
+from panelfit.llm import decontaminate, license_scan, packing, quality_rules, shards, simhash, token_counts, tokens, toxicity, wavelet
 from panelfit.llm.chat_tree import build_chat_trees, escape, read_conversations, unescape
 from panelfit.llm.components import connected_components
 from panelfit.llm.license_rules import license_rules
@@ -93,6 +94,22 @@ def test_token_shards_read_back(spark, docs, out_dir):
         start += len(want)
 
 
+def test_end_ids_beyond_the_vocabulary_keep_all_their_bits(spark, docs, out_dir):
+    wavelet.write_token_shards(docs.limit(3), out_dir + "/t", end_id=70_000)
+    assert all(np.frombuffer(r["ids"], "<u4")[-1] == 70_000 for r in wavelet.read_token_shards(spark, out_dir + "/t").collect())
+    with pytest.raises(ValueError):
+        wavelet.WaveletMatrix.of(np.array([70_000], np.uint32), 16)
+
+
+def test_a_full_encoder_starts_afresh_with_the_same_ids(monkeypatch):
+    texts = pa.array([t for t in _texts() if t])
+    want = tokens.TextEncoder("byte_bpe_50k.json").encode(texts)
+    monkeypatch.setattr(tokens, "MAX_PIECES", 40)
+    small = tokens.TextEncoder("byte_bpe_50k.json")
+    parts = [small.encode(texts.slice(i, 1))[0] for i in range(len(texts))]
+    assert (np.concatenate(parts) == want[0]).all()
+
+
 def test_golay_keys_meet_within_two_bits_and_components_are_whole(spark):
     draw = random.Random(3)
     prints = {draw.getrandbits(64) for _ in range(40)}
