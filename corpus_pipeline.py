@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all documents that the
 one before kept. ``run`` writes every stage's result as Parquet below the folder
 named by ``spark.checkpoint.dir`` and reads it back for the next.
+
+A null text is an empty one. The filters judge repeated rows alike, and an empty
+table passes through all stages.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit.llm import decontaminate, packing, quality_rules, simhash, toxicity
+from panelfit.llm.columns import WORD
 from panelfit.llm.jobs import table
 from panelfit.session import shared_work_dir
 
@@ -41,14 +45,24 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group of near-duplicates."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The document with the smallest ``doc_id`` of each group of near-duplicates.
+
+    Repeated rows count once. Different texts under one id stay or go together, and
+    rows without an id, which no group can name, only lose exact copies.
+    """
+    first = simhash.near_duplicates(docs.where("doc_id is not null")).where("doc_id = component_id").select("doc_id").distinct()
+    return (docs.join(first, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
+            .dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without ten consecutive words of a benchmark item."""
-    found = decontaminate.find_benchmark_passages(_with_own_names(docs), table(spark, sf_dir, "benchmark"))
+    """Documents without ten consecutive words of a benchmark item.
+
+    Items of fewer words are left out: a few common words don't show that a
+    document holds the item.
+    """
+    items = table(spark, sf_dir, "benchmark").where(F.regexp_count("text", F.lit(WORD)) >= 10)
+    found = decontaminate.find_benchmark_passages(_with_own_names(docs), items)
     return _restored(found.where(F.size("hit_spans") == 0), docs.columns)
 
 
