@@ -27,7 +27,7 @@ from panelfit.session import materialize
 #: Ends of pieces: no phrase crosses one.
 BREAKS = ".,;:!?\n\v\f\r"
 #: Windows that a task adds up at once.
-CHUNK = 3_000_000
+CHUNK = 1_500_000
 #: Bytes of text whose windows go into one partition.
 PARTITION_BYTES = 8 << 20
 
@@ -51,20 +51,25 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each head, the words that follow it in a chunk: split by spaces, with a tab and their number if over 1."""
     def counted():
         table = pa.Table.from_batches(held).group_by(["head", "last"]).aggregate([([], "count_all")])
-        last, n = pc.fill_null(table["last"], ""), table["count_all"]
-        often = pc.binary_join_element_wise(last, n.cast(pa.string()), "\t")
-        lists = pa.table([table["head"], pc.if_else(pc.equal(n, 1), last, often)], ["head", "next"]).group_by(
+        held.clear()
+        last, n = pc.fill_null(table["last"], "").combine_chunks(), table["count_all"].combine_chunks()
+        often = pc.greater(n, 1)
+        numbered = pc.binary_join_element_wise(last.filter(often), n.filter(often).cast(pa.string()), "\t")
+        lists = pa.table([table["head"], pc.replace_with_mask(last, often, numbered)], ["head", "next"]).group_by(
             "head").aggregate([("next", "list")])
         # In order, neighbours share their first letters, which compresses the shuffle.
         return pa.table([lists["head"], pc.binary_join(lists["next_list"], " ")], ["head", "next"]).sort_by("head").to_batches(100_000)
 
-    held, rows = [], 0
+    held: list[pa.RecordBatch] = []
+    rows = 0
     for batch in batches:
         held.append(batch)
         rows += batch.num_rows
         if rows >= CHUNK:
             yield from counted()
-            held, rows = [], 0
+            rows = 0
+            # Arrow keeps freed buffers; executors need that memory for their other processes.
+            pa.default_memory_pool().release_unused()
     if held:
         yield from counted()
 
