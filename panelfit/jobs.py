@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelfit.functions.parsing import artifact_name as artifact_rule
-from panelfit.functions.parsing import in_open_unit_interval, is_unparsable
+from panelfit.functions.parsing import (
+    day_of_key,
+    in_open_unit_interval,
+    is_unparsable,
+    month_of_path,
+    ticker_of_path,
+)
 from panelfit.operators import extract, features, fitting, forecast, history, pooled, quality, reports
 from panelfit.operators import prepare as prep_ops
 from panelfit.operators.ranking import global_rank, rank_within
@@ -49,12 +55,13 @@ def routed_rows(spark: SparkSession, root: str, month: str | None = None,
     ``tickers`` (column ``ticker``) restricts the rows to a watch list.
     """
     t = Tables(spark, root)
-    typed = obs_src.normalize_observations(t.observations, copies_once)
+    routes = dictionaries.model_routes(t.model_fields)
+    typed = obs_src.normalize_observations(t.observations, copies_once, routes.select("field"))
     if month is not None:
         typed = obs_src.select_month(typed, month)
     if tickers is not None:
         typed = typed.join(tickers, "ticker", "left_semi")
-    return prep_ops.route_observations(typed, dictionaries.model_routes(t.model_fields))
+    return prep_ops.route_observations(typed, routes)
 
 
 def preparation(spark: SparkSession, root: str, month: str | None = DEFAULT_MONTH,
@@ -268,10 +275,12 @@ def monthly_preparation(spark: SparkSession, root: str, months: list[str] | None
     ``months`` None takes every month that a file name carries.
     """
     t = Tables(spark, root)
-    typed = obs_src.normalize_observations(t.observations, copies_once=False).where("date is not null and month is not null")
+    routes = dictionaries.model_routes(t.model_fields)
+    typed = obs_src.normalize_observations(t.observations, False, routes.select("field")).where(
+        "date is not null and month is not null")
     if months is not None:
         typed = obs_src.select_month(typed, "all").where(F.col("month").isin(months))
-    routed = prep_ops.route_observations(typed, dictionaries.model_routes(t.model_fields), ("month",))
+    routed = prep_ops.route_observations(typed, routes, ("month",))
     return prep_ops.prepare(routed, extra_keys=("month",))
 
 
@@ -633,35 +642,38 @@ def approx_active_tickers_per_alert(spark: SparkSession, root: str) -> DataFrame
 
 
 def run_summary(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    """One run's bookkeeping counts, one row per metric."""
+    """One run's bookkeeping counts, one row per metric.
+
+    One pass over the current lines counts them by ticker, another prepares the
+    month for both the statuses and the fits.
+    """
     t = Tables(spark, root)
-    obs = t.observations
+    lines = obs_src.current_lines(t.observations)
+    bad = sum(F.when(is_unparsable(c), 1).otherwise(0) for c in quality.VALUE_TEXTS)
+    quality_of = lines.select(ticker_of_path("source_file").alias("ticker"), month_of_path("source_file").alias("month"),
+                              day_of_key("ticker_date").isNull().alias("undated"), bad.alias("bad"))
+    tickers = materialize(quality_of.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("undated").alias("undated"), F.sum("bad").alias("bad"),
+        F.max(~F.col("undated") & (F.col("month") == month)).alias("in_month")))
+    loads = t.observations.groupBy("source_file", "loaded_at").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("source_file").agg((F.sum("n") - F.max_by("n", "loaded_at")).alias("older"))
     universe = scan_universe(spark, root)
-    typed = typed_observations(spark, root)
-    latest = obs.groupBy("source_file").agg(F.max("loaded_at").alias("latest"))
-    cur = obs_src.current_lines(obs)
-    lq = cur.select(sum(F.when(is_unparsable(c), 1).otherwise(0) for c in quality.VALUE_TEXTS).alias("u"))
-
-    def metric(name: str, df: DataFrame, value: F.Column) -> DataFrame:
-        return df.agg(value.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
-
-    parts = [
-        metric("universe_tickers", universe, F.count(F.lit(1))),
-        metric("listed_without_data", universe.join(typed.select("ticker").distinct(), "ticker", "left_anti"),
-               F.count(F.lit(1))),
-        metric("observation_lines", typed, F.count(F.lit(1))),
-        metric("superseded_lines", obs.join(latest, "source_file").where(F.col("loaded_at") < F.col("latest")),
-               F.count(F.lit(1))),
-        metric("invalid_dates", typed.where(F.col("date").isNull()), F.count(F.lit(1))),
-        metric("unparsable_values", lq, F.coalesce(F.sum("u"), F.lit(0))),
-    ]
-    status = (group_status(spark, root, month).groupBy("status").agg(F.count(F.lit(1)).alias("value"))
-              .select(F.concat(F.lit("status_"), "status").alias("metric"), "value"))
-    board = metric("leaderboard_rows", leaderboard(spark, root, month), F.count(F.lit(1)))
-    out = parts[0]
-    for p in parts[1:] + [status, board]:
-        out = out.unionByName(p)
-    return out
+    prepared = preparation(spark, root, month)
+    statuses = prep_ops.group_status(prepared, tickers.where("in_month"), dictionaries.models(t.model_fields))
+    board = results_of(fitting.fit_groups(prepared.matrices), t.model_fields).where(in_open_unit_interval("score"))
+
+    def metrics(df: DataFrame, **counts: F.Column) -> DataFrame:
+        totals = df.agg(*(F.coalesce(c, F.lit(0)).cast("bigint").alias(name) for name, c in counts.items()))
+        return totals.select(F.inline(F.array(*(F.struct(F.lit(name).alias("metric"), F.col(name).alias("value"))
+                                                for name in counts))))
+
+    return reduce(DataFrame.unionByName, [
+        metrics(universe, universe_tickers=F.count(F.lit(1))),
+        metrics(universe.join(tickers, "ticker", "left_anti"), listed_without_data=F.count(F.lit(1))),
+        metrics(tickers, observation_lines=F.sum("lines"), invalid_dates=F.sum("undated"), unparsable_values=F.sum("bad")),
+        metrics(loads, superseded_lines=F.sum("older")),
+        statuses.groupBy(F.concat(F.lit("status_"), "status").alias("metric")).agg(F.count(F.lit(1)).alias("value")),
+        metrics(board, leaderboard_rows=F.count(F.lit(1)))])
 
 
 # ---------------------------------------------------------------- common features

@@ -10,8 +10,8 @@ Plan shape. The latest fetch per (ticker, day) is a ``max_by`` aggregate with
 a map-side partial step, so a ticker re-fetched all day long collapses to one
 row per task before the shuffle. The page body is not carried through that
 shuffle: only a usable flag is, and bodies are re-joined by the unique
-``page_id``. Rows and cells are cut out of the markup with JVM regular
-expressions, so parsing stays in generated code.
+``page_id``. Rows and cells are cut out of the markup with built-in
+expressions.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from panelfit.functions.parsing import parse_number
 from panelfit.sources.observations import NUMBER_SQL, TYPED_OBSERVATIONS_CTE
 
-ROW_PATTERN = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
-CELL_PATTERN = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>"
+# A row ends at its end tag, at the next row or with its table; a cell at its end tag or at the next cell.
+ROW_PATTERN = r"(?i)<tr\b[^>]*>([^<]*+(?:(?!</?tr\b|</table\b)<[^<]*+)*+)"
+CELL_PATTERN = r"(?i)<t[dh]\b[^>]*>([^<]*+(?:(?!</?t[dh]\b)<[^<]*+)*+)"
+TABLE_PARTS = r"(?i)(?=</?(?:table|tr|t[dh])\b)"
 TAG_PATTERN = r"<[^>]*>"
 LINK_PATTERN = r"(?is)<[a-z][^>]*\shref\s*="
 
@@ -147,16 +149,66 @@ def current_pages(pages: DataFrame) -> DataFrame:
     return pages.join(keep, "page_id", "left_semi")
 
 
+_NESTED_ROW = "struct<depth:int,cells:array<string>,in_cell:boolean,ended:boolean>"
+_NESTED_STATE = f"struct<rows:array<{_NESTED_ROW}>,depth:int>"
+
+
+def _follow_tag(state: Column, part: Column) -> Column:
+    """The rows found so far, after one more table tag and the text behind it.
+
+    A row takes cells at the depth of its own table. Whatever lies deeper belongs
+    to the cell that is open around it.
+    """
+    tag = F.lower(F.regexp_extract(part, r"(?i)^</?(table|tr|t[dh])\b", 1))
+    ends, is_cell, depth = part.startswith("</"), tag.isin("td", "th"), state["depth"]
+    text = F.regexp_replace(part, r"^<[^>]*>", "")
+
+    def follow(row: Column) -> Column:
+        here = (row["depth"] == depth) & ~row["ended"]
+        over = here & ((tag == "tr") | ((tag == "table") & ends))
+        longer = F.concat(F.slice(row["cells"], 1, F.size(row["cells"]) - 1),
+                          F.array(F.concat(F.element_at(row["cells"], -1), part)))
+        inside = row["in_cell"] & ((row["depth"] < depth) | (here & (((tag == "table") & ~ends) | (tag == ""))))
+        cells = (F.when(here & is_cell & ~ends, F.concat(row["cells"], F.array(text)))
+                 .when(inside, longer).otherwise(row["cells"]))
+        in_cell = F.when(over | (here & is_cell & ends), False).when(here & is_cell, True).otherwise(row["in_cell"])
+        return F.struct(row["depth"].alias("depth"), cells.alias("cells"), in_cell.alias("in_cell"),
+                        (row["ended"] | over).alias("ended")).cast(_NESTED_ROW)
+
+    opened = F.struct(depth.alias("depth"), F.array().cast("array<string>").alias("cells"), F.lit(False).alias("in_cell"),
+                      F.lit(False).alias("ended")).cast(_NESTED_ROW)
+    rows = F.transform(state["rows"], follow)
+    step = F.when(tag != "table", 0).when(ends, -1).otherwise(1)
+    return F.struct(F.when((tag == "tr") & ~ends, F.concat(rows, F.array(opened))).otherwise(rows).alias("rows"),
+                    (depth + step).alias("depth")).cast(_NESTED_STATE)
+
+
+def table_rows(html: Column) -> Column:
+    """The markup of each table row's cells, in document order, end tags or not.
+
+    Two patterns read ordinary pages. A page with a table inside another is read
+    tag by tag, since patterns can't count how deep they are.
+    """
+    flat = F.transform(F.regexp_extract_all(html, F.lit(ROW_PATTERN), 1),
+                       lambda row: F.regexp_extract_all(row, F.lit(CELL_PATTERN), 1))
+    tables = F.transform(F.regexp_extract_all(html, F.lit(r"(?i)</?table\b"), 0), lambda t: t.startswith("</"))
+    nested = F.exists(F.transform(tables, lambda ends, i: ~ends & (i > 0) & ~F.coalesce(F.get(tables, i - 1), F.lit(True))),
+                      lambda x: x)
+    start = F.struct(F.array().cast(f"array<{_NESTED_ROW}>").alias("rows"), F.lit(0).alias("depth")).cast(_NESTED_STATE)
+    deep = F.aggregate(F.split(html, TABLE_PARTS), start, _follow_tag, lambda s: F.transform(s["rows"], lambda r: r["cells"]))
+    return F.when(nested, deep).otherwise(flat)
+
+
 def html_rows(pages: DataFrame) -> DataFrame:
     """One row per ``<tr>`` of each page, in document order, with its cell texts.
 
     Cell text has tags removed and entities decoded; white space between
-    cells is not a cell. ``cell3_link`` tells whether the fourth cell holds a
+    cells is not a cell. The text of a table inside a cell belongs to the cell,
+    and its rows are listed too. ``cell3_link`` tells whether the fourth cell holds a
     link (null when there is no fourth cell).
     """
-    rows = pages.select("page_id", "ticker", F.col("snap_date").alias("date"),
-                        F.posexplode(F.regexp_extract_all("html", F.lit(ROW_PATTERN), 1)).alias("pos", "tr"))
-    raw = rows.select("*", F.regexp_extract_all("tr", F.lit(CELL_PATTERN), 1).alias("raw"))
+    raw = pages.select("page_id", "ticker", F.col("snap_date").alias("date"),
+                       F.posexplode(table_rows(F.col("html"))).alias("pos", "raw"))
     cells = F.transform("raw", lambda c: decode_entities(F.regexp_replace(c, TAG_PATTERN, "")))
     link = F.when(F.size("raw") > 3, F.get("raw", 3).rlike(LINK_PATTERN))
     return raw.select("page_id", "ticker", "date", (F.col("pos") + 1).cast("int").alias("row_pos"),

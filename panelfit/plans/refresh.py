@@ -109,7 +109,7 @@ def monthly_refresh_end_to_end(spark: SparkSession, root: str, month: str = jobs
 def reconcile_pages_with_history(spark: SparkSession, root: str, as_of: dt.date = extract.DEFAULT_AS_OF) -> DataFrame:
     """Every cell that merging the stored pages would add, remove or change in the observation history."""
     old = obs_src.normalize_observations(Tables(spark, root).observations, copies_once=False)
-    order = F.struct(F.col("row_seq").cast("int"), "source_file").alias("order")
+    order = F.struct(F.col("row_seq").cast("int").alias("row_seq"), "source_file").alias("order")
     new_order = F.struct(F.col("row_pos").alias("row_seq"), F.lit("").alias("source_file")).alias("order")
     columns = ["ticker", "month", "date", "field", *VALUES]
     return compare_versions(old.select(*columns, order), collected_pages(spark, root, as_of).select(*columns, new_order))

@@ -28,16 +28,19 @@ from panelfit.functions.parsing import (
 VALUE_TEXTS = ("alert_value", "filter_value1", "filter_value2")
 
 
-def current_lines(observations: DataFrame, copies_once: bool = True) -> DataFrame:
+def current_lines(observations: DataFrame, copies_once: bool = True, fields: DataFrame | None = None) -> DataFrame:
     """Lines of each file's latest load.
 
     Lines equal in (source_file, loaded_at, line_no) are exact copies. With
     ``copies_once`` a whole-row distinct keeps one of them; that is a shuffle
     of the whole table, so consumers that resolve cells with a ``max_by``
     aggregate (which already folds identical copies before its own shuffle)
-    pass ``False``.
+    pass ``False``. ``fields`` (column ``field``), a fixed dictionary, leaves out
+    lines of all other fields before anything is shuffled.
     """
     latest = observations.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
+    if fields is not None:
+        observations = observations.join(F.broadcast(fields), F.col("alert_filter_name") == F.col("field"), "left_semi")
     current = observations.join(latest, ["source_file", "loaded_at"], "left_semi")
     return current.distinct() if copies_once else current
 
@@ -58,15 +61,15 @@ def type_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def normalize_observations(observations: DataFrame, copies_once: bool = True) -> DataFrame:
-    """Typed current observation lines.
+def normalize_observations(observations: DataFrame, copies_once: bool = True, fields: DataFrame | None = None) -> DataFrame:
+    """Typed current observation lines (of all fields, or only of ``fields``).
 
     One row per line of each file's latest load. ``ticker`` and ``month``
     come from the file path, ``date`` from the last 8 characters of the key
     (null unless a real day), and the three values are parsed leniently:
     anything that is not a decimal number is null.
     """
-    return type_lines(current_lines(observations, copies_once))
+    return type_lines(current_lines(observations, copies_once, fields))
 
 
 def line_quality(observations: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from panelfit import jobs
 from panelfit.operators.history import compare_versions
 from panelfit.operators.registry import score_rows
 from panelfit.plans import refresh
+from panelfit.plans.export import export_combined_csv
+from panelfit.sources.observations import type_lines
+from panelfit.sources.results import with_file_period
 from panelfit.sources.tables import Tables
 
 
@@ -70,8 +73,6 @@ def test_drift_compares_neighbouring_months_only(spark, root):
 
 def test_value_history_follows_every_load(spark, root):
     t = Tables(spark, root).observations
-    from panelfit.sources.observations import type_lines
-
     loads, cells = defaultdict(set), defaultdict(dict)
     for r in t.select("source_file", "loaded_at").distinct().collect():
         loads[r.source_file].add(r.loaded_at)
@@ -106,8 +107,8 @@ def test_merge_preview_lists_differences_and_none_after_the_merge(spark, root):
         assert r.change == ("added" if key not in old else "removed" if key not in new else "changed")
         assert (r.old_alert, r.old_min, r.old_max) == old.get(key, (None,) * 3)
         assert (r.new_alert, r.new_min, r.new_max) == new.get(key, (None,) * 3)
-    pages = refresh.collected_pages(spark, root).withColumn("order", F.struct(F.col("row_pos"), F.lit("")))
-    merged = refresh.upsert_ticker_months(spark, root).withColumn("order", F.struct(F.col("row_seq"), F.lit("")))
+    pages = refresh.collected_pages(spark, root).withColumnRenamed("row_pos", "order")
+    merged = refresh.upsert_ticker_months(spark, root).withColumnRenamed("row_seq", "order")
     columns = ["ticker", "month", "date", "field", *values, "order"]
     assert compare_versions(merged.select(*columns), pages.select(*columns)).count() == 0
 
@@ -153,12 +154,29 @@ def test_combined_files_hold_each_period_and_are_replaced(spark, root, out_dir):
 def test_combined_text_reads_back_unchanged(spark, out_dir):
     # Made up for the test: fields with quotes, commas, edge spaces, empty text and null.
     texts = ['a "b", c', " edge ", "", None, "plain"]
-    lines = spark.createDataFrame([(f"A/A_InputToTarget_202401_regr_results.csv", i, "A", "202401", "t", 0.5, x, -0.1)
+    lines = spark.createDataFrame([("A/A_InputToTarget_202401_regr_results.csv", i, "A", "202401", "t", 0.5, x, -0.1)
                                    for i, x in enumerate(texts)],
                                   "source_file string, line_no int, ticker string, ticker_date string, target_field string, "
                                   "r2_value double, coefficient_field string, coefficient_value double")
-    from panelfit.plans.export import export_combined_csv
-    from panelfit.sources.results import with_file_period
-
     found = export_combined_csv(with_file_period(lines), out_dir).orderBy("line_no").collect()
     assert [r.coefficient_field for r in found] == [None, "", " edge ", 'a "b", c', "plain"]
+
+
+def test_a_month_that_nobody_can_be_fitted_for_has_an_empty_board(spark, data_dir, out_dir):
+    stages = refresh.run_monthly_refresh(spark, os.path.join(data_dir, "sf0.001"), out_dir, "202312")
+    assert stages["observations"].count() > 0
+    assert [stages[s].count() for s in ("prepared", "fits", "results", "predictions", "leaderboard")] == [0] * 5
+
+
+def test_shown_scores_come_from_the_files_of_the_period(spark, data_dir, out_dir):
+    """A file's own name tells its period, whatever its lines say."""
+    root = os.path.join(data_dir, "sf0.001")
+    shown = jobs.attach_scores(spark, root)
+    best = shown.where("has_result").first()
+    for name in ("prediction_rows", "model_fields", "result_rows"):
+        table = spark.read.parquet(f"{root}/{name}.parquet")
+        if name == "result_rows":
+            table = table.withColumn("ticker_date", F.lit("202401"))
+        table.write.parquet(f"{out_dir}/{name}.parquet")
+    assert best is not None
+    assert sorted(map(tuple, jobs.attach_scores(spark, out_dir).collect())) == sorted(map(tuple, shown.collect()))
