@@ -51,8 +51,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rows without an id, which no group can name, only lose exact copies.
     """
     first = simhash.near_duplicates(docs.where("doc_id is not null")).where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(first, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
-            .dropDuplicates(["doc_id", "text"]))
+    # The join has brought rows of one id together, so their copies go without another shuffle.
+    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return named.union(docs.where("doc_id is null").dropDuplicates(["text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
