@@ -58,7 +58,8 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = pa.table([table["head"], pc.replace_with_mask(last, often, numbered)], ["head", "next"]).group_by(
             "head").aggregate([("next", "list")])
         # In order, neighbours share their first letters, which compresses the shuffle.
-        return pa.table([lists["head"], pc.binary_join(lists["next_list"], " ")], ["head", "next"]).sort_by("head").to_batches(100_000)
+        packed = pa.table([lists["head"], pc.binary_join(lists["next_list"], " ")], ["head", "next"])
+        return packed.sort_by("head").to_batches(100_000)
 
     held: list[pa.RecordBatch] = []
     rows = 0

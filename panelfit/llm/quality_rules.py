@@ -8,8 +8,6 @@ rows it covers with it, until no rule is precise enough.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
