@@ -19,14 +19,11 @@ from pyspark.sql import functions as F
 
 from panelfit.functions.parsing import (
     day_of_key,
-    is_unparsable,
     month_of_path,
     parse_number,
     ticker_of_path,
 )
 
-VALUE_TEXTS = ("alert_value", "filter_value1", "filter_value2")
-
 
 def current_lines(observations: DataFrame, copies_once: bool = True, fields: DataFrame | None = None) -> DataFrame:
     """Lines of each file's latest load.
@@ -72,17 +69,6 @@ def normalize_observations(observations: DataFrame, copies_once: bool = True, fi
     return type_lines(current_lines(observations, copies_once, fields))
 
 
-def line_quality(observations: DataFrame) -> DataFrame:
-    """Per current line: whether its date is invalid and how many value texts are unparsable."""
-    cur = current_lines(observations)
-    unparsable = sum(F.when(is_unparsable(c), 1).otherwise(0) for c in VALUE_TEXTS)
-    return cur.select(
-        "source_file", "line_no",
-        day_of_key("ticker_date").isNull().alias("invalid_date"),
-        unparsable.alias("unparsable_values"),
-    )
-
-
 def select_month(typed: DataFrame, month: str | None) -> DataFrame:
     """Rows of the chosen month, as the preparation step reads them.
 

@@ -164,7 +164,8 @@ def test_each_day_is_predicted_as_by_a_fit_of_its_own(spark, root):
             sds = np.where(raw.max(axis=0) == raw.min(axis=0), 1.0, raw.std(axis=0))
             coefs = least_squares(scaled(raw), scaled(y), raw, y)
             new = (np.array([day["values"].get(f) or 0.0 for f in kept]) - raw.mean(axis=0)) / sds
-            want[ticker, model, day.date] = len(fitted), day.y or 0.0, (new @ coefs) * (y.std() if y.max() != y.min() else 1) + y.mean()
+            y_sd = y.std() if y.max() != y.min() else 1.0
+            want[ticker, model, day.date] = len(fitted), day.y or 0.0, new @ coefs * y_sd + y.mean()
     found = {(r.ticker, r.model, r.date): (r.n_train, r.actual, r.prediction) for r in jobs.walk_forward_backtest(spark, root).collect()}
     assert want and set(found) == set(want)
     for key, (n, actual, prediction) in want.items():

@@ -43,5 +43,6 @@ def test_tidy_pages_are_read_the_same_tag_by_tag(spark, data_dir, folder):
     plain = rows(pages)
     assert plain and rows(around) == plain
     for r in pages.collect():
-        cells = [re.findall(r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>", tr) for tr in re.findall(r"(?is)<tr\b[^>]*>(.*?)</tr\s*>", r.html)]
+        trs = re.findall(r"(?is)<tr\b[^>]*>(.*?)</tr\s*>", r.html)
+        cells = [re.findall(r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>", tr) for tr in trs]
         assert [len(plain[r.page_id, i][0]) for i in range(1, len(cells) + 1)] == [len(c) for c in cells]

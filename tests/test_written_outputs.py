@@ -59,6 +59,14 @@ def test_combined_results_file(spark, data_dir, out_dir):
     assert [line.split(",")[0] for line in lines[1:]] == [r.ticker for r in board.orderBy("rank").collect()]
 
 
+def test_result_rows_by_method_and_period(spark, data_dir, out_dir):
+    results = jobs.fit_ols_panel(spark, os.path.join(data_dir, "sf0.001"))
+    sinks.write_results(results, out_dir)
+    stored = spark.read.parquet(out_dir).where("method = 'ols' and period = 202406")
+    columns = ["ticker", "model", "feature", "feature_pos", "coef", "score"]
+    assert rows(stored, *columns) == rows(results, *columns) != []
+
+
 def test_quarantined_lines(spark, data_dir, out_dir):
     bad = jobs.quarantine_bad_observations(spark, os.path.join(data_dir, "sf0.01"))
     path = os.path.join(out_dir, "bad")
