@@ -182,3 +182,13 @@ def test_out_of_period_scoring(spark, data_dir):
     for k, (actual, pred) in expect.items():
         assert got[k][0] == actual
         assert got[k][1] == pytest.approx(pred, rel=1e-9, abs=1e-9)
+
+
+def test_correlation_is_null_for_a_constant_side(spark):
+    rows = [("A", "M", ["up", "flat"], [float(i), 0.1], 2.0 * i) for i in range(5)] + \
+        [("B", "M", ["up", "flat"], [float(i), 3.0], 7.0) for i in range(5)]
+    matrices = spark.createDataFrame(
+        rows, "ticker string, model string, feature_names array<string>, features array<double>, y double")
+    got = {(r.ticker, r.feature): (r.n, r.r) for r in reports.input_target_correlation(matrices).collect()}
+    assert got.pop(("A", "up")) == (5, pytest.approx(1.0))
+    assert got == {("A", "flat"): (5, None), ("B", "up"): (5, None), ("B", "flat"): (5, None)}
