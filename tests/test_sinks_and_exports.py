@@ -157,3 +157,29 @@ def test_search_outputs(spark, data_dir, out_dir):
     assert all(r.candidate and r.method == "search" for r in reg)
     preds = spark.read.parquet(os.path.join(out_dir, "predictions"))
     assert preds.count() == fitting.holdout_rows(fits).count()
+
+
+def test_named_files_take_no_metadata_call_each(spark, out_dir, monkeypatch):
+    lines = spark.range(600).select(
+        F.format_string("t%d/part %d.csv", F.col("id") % 7, F.col("id") % 300).alias("file"), (-F.col("id")).alias("_order"),
+        F.lit("head").alias("head"), F.col("id").cast("string").alias("line"))
+    calls = []
+    original = export._hadoop
+    monkeypatch.setattr(export, "_hadoop", lambda *a: calls.append(a) or original(*a))
+    monkeypatch.setattr(export, "_write_and_rename", None)
+    export.write_named_files(lines, out_dir, export.staged(out_dir))
+    assert len(calls) <= 2
+    found = {os.path.relpath(os.path.join(d, f), out_dir) for d, _, names in os.walk(out_dir) for f in names}
+    assert found == {r.file for r in lines.collect()} and len(found) > 300
+    with open(os.path.join(out_dir, "t3/part 3.csv"), encoding="utf-8") as fh:
+        assert fh.read() == "head\n3\n"
+
+
+def test_named_files_in_other_stores_are_the_same(spark, out_dir):
+    lines = spark.createDataFrame([("a/x y.csv", 2, "h", "second"), ("a/x y.csv", 1, "h", "first"), ("b%.csv", 1, "h", None)],
+                                  "file string, _order int, head string, line string")
+    export.write_named_files(lines, f"{out_dir}/tasks", export.staged(f"{out_dir}/tasks"))
+    export.write_named_files(lines, f"{out_dir}/renamed", export.staged(f"{out_dir}/renamed"), replace=True)
+    for name in ("a/x y.csv", "b%.csv"):
+        with open(f"{out_dir}/tasks/{name}", "rb") as one, open(f"{out_dir}/renamed/{name}", "rb") as other:
+            assert one.read() == other.read()
