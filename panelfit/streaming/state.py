@@ -19,12 +19,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit.session import materialize
 
 
+# Hash partitions of tickers in stored tables. Their number is fixed, since a folder
+# for each ticker costs more to write, list and open than its few rows.
+TICKER_BUCKETS = 64
+
+
+def ticker_bucket() -> Column:
+    """The hash partition of the row's ``ticker``; readers and writers of a table must agree on it."""
+    return F.pmod(F.xxhash64("ticker"), F.lit(TICKER_BUCKETS)).cast("int")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -3,11 +3,12 @@
 Pages stream: the latest fetch of every (ticker, day) is kept in a state
 table partitioned by month. After each micro-batch, month completeness is
 recomputed from that table for the months the batch touched and those in which
-some ticker has no row yet, and written over those month partitions, and the observation rows of every ticker-month the batch touched
-are rebuilt from the latest pages and written over that ticker-month's
-partition. A ticker-month that is not complete is written as a single
-placeholder row, so rows it had before are replaced too; readers skip
-placeholders. A late fetch of an old day simply updates its month.
+some ticker has no row yet, and written over those month partitions. The
+observation rows are partitioned by month and a hash bucket of the ticker. The
+partitions with ticker-months that the batch touched are rebuilt from the latest
+pages. Each gets a placeholder row, so that one whose months are all incomplete
+is replaced too; readers skip placeholders. A late fetch of an old day simply
+updates its month.
 
 Loads stream: the lines of each file's latest load are kept in a state table
 partitioned by a hash bucket of the file name, next to the set of load times
@@ -30,7 +31,7 @@ from panelfit.functions.parsing import is_unparsable
 from panelfit.operators import extract
 from panelfit.session import materialize
 from panelfit.sources.tables import SCHEMAS
-from panelfit.streaming.state import latest_by, merge_into, path_exists
+from panelfit.streaming.state import latest_by, merge_into, path_exists, ticker_bucket
 
 OBSERVATION_COLUMNS = ["page_id", "row_pos", "ticker", "date", "month", "field", "kind",
                        "alert_value", "min_value", "max_value"]
@@ -92,16 +93,15 @@ def _pages_batch(whitelist: DataFrame, paths: PageStreamPaths, as_of: dt.date):
                                              months))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(paths.completeness))
-        touched = b.select("ticker", "month").distinct()
-        pages = state.join(touched, ["ticker", "month"], "left_semi").drop("month")
-        rows = extract.collect_observations(pages, whitelist, as_of)
-        placeholders = (touched.join(rows.select("ticker", "month").distinct(), ["ticker", "month"], "left_anti")
-                        .select(*[F.col(c) if c in ("ticker", "month") else F.lit(None).alias(c)
-                                  for c in OBSERVATION_COLUMNS]))
-        out = rows.unionByName(placeholders.select(
-            *[F.col(c).cast(rows.schema[c].dataType) for c in OBSERVATION_COLUMNS]))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month", "ticker").parquet(paths.observations))
+        # Rebuilt from the latest pages, so a replayed batch mends whatever a stop left behind.
+        touched = b.select("month", ticker_bucket().alias("bucket")).distinct()
+        pages = state.withColumn("bucket", ticker_bucket()).join(F.broadcast(touched), ["month", "bucket"], "left_semi")
+        rows = extract.collect_observations(pages.drop("month", "bucket"), whitelist, as_of)
+        placeholders = touched.select("*", *[F.lit(None).cast(rows.schema[c].dataType).alias(c)
+                                             for c in OBSERVATION_COLUMNS if c != "month"])
+        (rows.withColumn("bucket", ticker_bucket()).unionByName(placeholders).repartition("month", "bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month", "bucket").parquet(paths.observations))
     return apply
 
 

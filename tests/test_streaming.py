@@ -92,3 +92,22 @@ def test_load_stream_matches_batch(spark, data_dir, out_dir):
     want = {r.source_file: (r.loaded_at, r.loads, r.lines, r.unparsable)
             for r in latest.join(cur, "source_file").collect()}
     assert got == want
+
+
+def test_page_stream_keeps_a_bounded_number_of_partitions(spark, out_dir):
+    # Pages made up for the test: one filter row on each day of June, of many tickers.
+    html = "<html><table><tr><td>Price</td><td></td><td>1</td><td>2</td><td></td></tr></table></html>"
+    pages = spark.range(100 * 30).select(
+        F.col("id").alias("page_id"), F.concat(F.lit("T"), F.floor(F.col("id") / 30)).alias("ticker"),
+        F.date_add(F.lit("2024-06-01"), (F.col("id") % 30).cast("int")).alias("snap_date"),
+        F.lit("2024-07-01 00:00:00").cast("timestamp_ntz").alias("requested_at"), F.lit("").alias("url"),
+        F.lit(200).alias("status"), F.lit(html).alias("html"))
+    apply = streams._pages_batch(spark.createDataFrame([], "field string"), streams.PageStreamPaths(out_dir), extract.DEFAULT_AS_OF)
+    apply(pages, 0)
+    assert streams.read_observations(spark, out_dir).count() == 3000
+    failed = pages.where("page_id = 31").withColumns({
+        "page_id": F.lit(9999).cast("bigint"), "status": F.lit(500), "requested_at": F.col("requested_at") + F.expr("INTERVAL 1 DAY")})
+    apply(failed, 1)
+    left = streams.read_observations(spark, out_dir)
+    assert left.count() == 2970 and left.where("ticker = 'T1'").count() == 0
+    assert len(os.listdir(os.path.join(out_dir, "observations", "month=202406"))) <= 64
