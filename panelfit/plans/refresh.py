@@ -144,10 +144,10 @@ def incremental_refit(spark: SparkSession, root: str, month: str = jobs.DEFAULT_
 
 def refit_changed_tickers(spark: SparkSession, root: str, results_path: str,
                           month: str = jobs.DEFAULT_MONTH, new: DataFrame | None = None) -> DataFrame:
-    """Refit only the tickers whose month the merge replaced and overwrite their result partitions.
+    """Refit only the tickers whose month the merge replaced and replace their stored results.
 
-    ``results_path`` holds results partitioned by method, period and ticker
-    (``sinks.write_ticker_results``); other tickers' partitions stay untouched.
+    ``results_path`` holds results as ``sinks.write_ticker_results`` leaves them;
+    other tickers' rows stay as they are.
     """
     new = collected_pages(spark, root) if new is None else new
     fits = merged_fits(spark, root, month, changed_tickers(new, month), new)

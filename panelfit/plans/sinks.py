@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from panelfit.operators import fitting
 from panelfit.plans.export import write_partitioned
+from panelfit.session import materialize
+from panelfit.streaming.state import path_exists, ticker_bucket
 
 
 def write_prepared(matrices: DataFrame, path: str) -> None:
@@ -39,9 +41,20 @@ def write_results(results: DataFrame, path: str, method: str = "ols") -> None:
 
 
 def write_ticker_results(results: DataFrame, path: str, method: str = "ols") -> None:
-    """Result rows partitioned by method, period and ticker, so a refit of some tickers
-    replaces exactly their partitions."""
-    write_partitioned(results.withColumn("method", F.lit(method)), path, ["method", "period", "ticker"])
+    """Result rows partitioned by method, period and a hash bucket of the ticker.
+
+    What is stored of the same method, period and ticker is replaced. Rows of other
+    tickers stay; those that share a bucket with a new one are written again.
+    """
+    parts = ["method", "period", "bucket"]
+    rows = results.withColumn("method", F.lit(method)).withColumn("bucket", ticker_bucket())
+    if path_exists(rows.sparkSession, path):
+        rows = materialize(rows)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        kept = (stored.join(F.broadcast(rows.select(*parts).distinct()), parts, "left_semi")
+                .join(rows.select("method", "period", "ticker").distinct(), ["method", "period", "ticker"], "left_anti"))
+        rows = materialize(kept.unionByName(rows))
+    write_partitioned(rows.repartition(*parts), path, parts)
 
 
 def write_predictions(fits: DataFrame, path: str, keys: tuple[str, ...] = ("ticker", "model")) -> None:

@@ -183,3 +183,16 @@ def test_named_files_in_other_stores_are_the_same(spark, out_dir):
     for name in ("a/x y.csv", "b%.csv"):
         with open(f"{out_dir}/tasks/{name}", "rb") as one, open(f"{out_dir}/renamed/{name}", "rb") as other:
             assert one.read() == other.read()
+
+
+def test_stored_results_take_few_partitions_and_replace_by_ticker(spark, out_dir):
+    def results(tickers, score):
+        return tickers.select(F.concat(F.lit("T"), "id").alias("ticker"), F.lit("202406").alias("period"), F.lit(score).alias("score"))
+
+    path = os.path.join(out_dir, "results")
+    sinks.write_ticker_results(results(spark.range(500), 0.1), path)
+    sinks.write_ticker_results(results(spark.range(3), 0.9), path)
+    stored = {r.ticker: r.score for r in spark.read.parquet(path).collect()}
+    assert stored == {f"T{i}": 0.9 if i < 3 else 0.1 for i in range(500)}
+    assert spark.read.parquet(path).count() == 500
+    assert len(os.listdir(os.path.join(path, "method=ols", "period=202406"))) <= 64
