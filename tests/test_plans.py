@@ -44,3 +44,11 @@ def test_each_group_is_fitted_once(spark, data_dir):
     for df in (jobs.fit_ols(spark, root), jobs.fit_ols_panel(spark, root)):
         final = _plan(df).split("== Initial Plan ==")[0]
         assert final.count("ArrowEvalPython") == 1
+
+
+def test_common_columns_shuffle_only_lines_of_role_fields(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for df in (jobs.find_common_features(spark, root), jobs.common_features_by_month(spark, root)):
+        joins = [line for line in df._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join LeftSemi" in line]
+        by_load = [line for line in joins if "loaded_at" in line]
+        assert by_load and len(by_load) == len([line for line in joins if "alert_filter_name" in line])
