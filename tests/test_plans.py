@@ -2,10 +2,24 @@
 
 import os
 
+import pytest
+
 from panelfit import jobs
 from panelfit.operators import fitting
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins as they are planned when neither side is small."""
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {name: spark.conf.get(name) for name in names}
+    for name in names:
+        spark.conf.set(name, "-1")
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 def _plan(df):
     df.write.format("noop").mode("overwrite").save()
     return df._jdf.queryExecution().executedPlan().toString()
@@ -52,3 +66,10 @@ def test_common_columns_shuffle_only_lines_of_role_fields(spark, data_dir):
         joins = [line for line in df._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join LeftSemi" in line]
         by_load = [line for line in joins if "loaded_at" in line]
         assert by_load and len(by_load) == len([line for line in joins if "alert_filter_name" in line])
+
+
+def test_lines_are_shuffled_once_however_many_files_there_are(spark, data_dir, no_broadcast):
+    plan = _plan(jobs.duplicate_cell_report(spark, os.path.join(data_dir, "sf0.001"))).split("== Initial Plan ==")[0]
+    assert "SortMergeJoin" not in plan
+    # Besides the lines, only the loads of files: once by file, once by ticker.
+    assert plan.count("Exchange hashpartitioning") == 3
