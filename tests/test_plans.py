@@ -73,3 +73,8 @@ def test_lines_are_shuffled_once_however_many_files_there_are(spark, data_dir, n
     assert "SortMergeJoin" not in plan
     # Besides the lines, only the loads of files: once by file, once by ticker.
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_days_are_not_sorted_to_find_their_group(spark, data_dir, no_broadcast):
+    above_cache = _plan(jobs.period_label(spark, os.path.join(data_dir, "sf0.001"))).split("InMemoryRelation")[0]
+    assert "ShuffledHashJoin" in above_cache and "SortMergeJoin" not in above_cache
