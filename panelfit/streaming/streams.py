@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -142,9 +142,10 @@ class LoadStreamPaths:
         self.loads = f"{base}/loads_seen"
 
 
-def _latest_load_lines(df: DataFrame) -> DataFrame:
-    latest = df.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
-    return (df.join(latest, ["source_file", "loaded_at"], "left_semi")
+def _latest_load_lines(df: DataFrame, buckets: int) -> DataFrame:
+    """Each line of a file's latest load once. A task holds one bucket, however many lines arrive at once."""
+    latest = F.max("loaded_at").over(Window.partitionBy("bucket", "source_file"))
+    return (df.repartitionById(buckets, F.col("bucket")).withColumn("latest", latest).where("loaded_at = latest")
             .groupBy("bucket", "source_file", "loaded_at", "line_no").agg(F.max("bad").alias("bad")))
 
 
@@ -153,7 +154,7 @@ def _loads_batch(paths: LoadStreamPaths, buckets: int):
         bucket = F.pmod(F.xxhash64("source_file"), F.lit(buckets)).cast("int")
         bad = is_unparsable("alert_value") | is_unparsable("filter_value1") | is_unparsable("filter_value2")
         lines = batch.select(bucket.alias("bucket"), "source_file", "loaded_at", "line_no", bad.alias("bad"))
-        merge_into(lines, paths.lines, "bucket", _latest_load_lines)
+        merge_into(lines, paths.lines, "bucket", lambda df: _latest_load_lines(df, buckets))
         loads = lines.select("bucket", "source_file", "loaded_at").distinct()
         merge_into(loads, paths.loads, "bucket", lambda df: df.distinct())
     return apply
@@ -173,10 +174,13 @@ def start_loads_stream(observations: DataFrame, work_dir: str, available_now: bo
 
 
 def read_load_summary(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Per file: latest load time, loads seen, lines of the latest load and how many hold bad values."""
+    """Per file: latest load time, loads seen, lines of the latest load and how many hold bad values.
+
+    The stored lines are distinct, so counting them needs no shuffle of lines.
+    """
     paths = LoadStreamPaths(work_dir)
     lines = (spark.read.schema(LINE_STATE_SCHEMA).parquet(paths.lines).groupBy("source_file")
-             .agg(F.max("loaded_at").alias("loaded_at"), F.countDistinct("line_no").alias("lines"),
+             .agg(F.max("loaded_at").alias("loaded_at"), F.count("line_no").alias("lines"),
                   F.count_if("bad").alias("unparsable")))
     loads = spark.read.schema(LOAD_STATE_SCHEMA).parquet(paths.loads).groupBy("source_file").agg(F.countDistinct("loaded_at").alias("loads"))
     return lines.join(loads, "source_file").select("source_file", "loaded_at", "loads", "lines", "unparsable")

@@ -6,6 +6,8 @@ import pytest
 
 from panelfit import jobs
 from panelfit.operators import fitting
+from panelfit.sources.tables import Tables
+from panelfit.streaming import streams
 
 
 @pytest.fixture
@@ -78,3 +80,12 @@ def test_lines_are_shuffled_once_however_many_files_there_are(spark, data_dir, n
 def test_days_are_not_sorted_to_find_their_group(spark, data_dir, no_broadcast):
     above_cache = _plan(jobs.period_label(spark, os.path.join(data_dir, "sf0.001"))).split("InMemoryRelation")[0]
     assert "ShuffledHashJoin" in above_cache and "SortMergeJoin" not in above_cache
+
+
+def test_merging_loads_keeps_buckets_apart(spark, data_dir, no_broadcast):
+    lines = Tables(spark, os.path.join(data_dir, "sf0.001")).observations.selectExpr(
+        "pmod(xxhash64(source_file), 16L) AS bucket", "source_file", "loaded_at", "line_no", "false AS bad")
+    merged = streams._latest_load_lines(lines.withColumn("bucket", lines.bucket.cast("int")), 16)
+    assert merged.rdd.getNumPartitions() == 16
+    for rows in merged.select("bucket").rdd.glom().collect():
+        assert len({r.bucket for r in rows}) <= 1
