@@ -89,3 +89,8 @@ def test_merging_loads_keeps_buckets_apart(spark, data_dir, no_broadcast):
     assert merged.rdd.getNumPartitions() == 16
     for rows in merged.select("bucket").rdd.glom().collect():
         assert len({r.bucket for r in rows}) <= 1
+
+
+def test_common_columns_read_the_lines_once(spark, data_dir):
+    plan = jobs.common_features_by_month(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.split("\n") if "Join LeftSemi" in line and "loaded_at" in line]) == 1
