@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelfit.session import task_count
 from panelfit.sources.observations import type_lines
 
 VALUES = ["alert_value", "min_value", "max_value"]
@@ -16,16 +17,19 @@ def value_history(observations: DataFrame) -> DataFrame:
     Each load of a file is a full version of it. One row per unbroken run of a
     file's loads in which a (date, field) has the same values: ``valid_from`` is
     the run's first load, ``valid_to`` the next one after it (null if there is
-    none). Lines of a hot file are shuffled by day and field, not by file.
+    none). Lines are shuffled once, by file; every step works within these partitions.
     """
-    by_load = Window.partitionBy("source_file").orderBy("loaded_at")
-    loads = observations.select("source_file", "loaded_at").distinct().select(
-        "source_file", "loaded_at", F.row_number().over(by_load).alias("load"),
-        F.lead("loaded_at").over(by_load).alias("next_load"))
-    cells = (type_lines(observations).where(F.col("date").isNotNull())
+    n = task_count(observations.sparkSession)
+    files = (observations.select("source_file", "loaded_at").distinct().repartition(n, "source_file")
+             .groupBy("source_file").agg(F.array_sort(F.collect_list("loaded_at")).alias("all_loads")))
+    load = F.array_position("all_loads", F.col("loaded_at"))
+    # Plain values, not structs, let the aggregate work by hash instead of sorting all lines.
+    cells = (type_lines(observations).where("date is not null and loaded_at is not null").repartition(n, "source_file")
              .groupBy("source_file", "loaded_at", "ticker", "date", "field")
-             .agg(F.max_by(F.struct(*VALUES), "row_seq").alias("v"))
-             .join(loads, ["source_file", "loaded_at"]))
+             .agg(*(F.max_by(c, "row_seq").alias(c) for c in VALUES))
+             .join(files.hint("shuffle_hash"), "source_file")
+             .select("source_file", "loaded_at", "ticker", "date", "field", F.struct(*VALUES).alias("v"),
+                     load.alias("load"), F.get("all_loads", load.cast("int")).alias("next_load")))
     cell = Window.partitionBy("source_file", "date", "field").orderBy("load")
     goes_on = (F.lag("load").over(cell) == F.col("load") - 1) & F.lag("v").over(cell).eqNullSafe(F.col("v"))
     runs = cells.withColumn("begins", (~F.coalesce(goes_on, F.lit(False))).cast("int")).withColumn(

@@ -94,3 +94,9 @@ def test_merging_loads_keeps_buckets_apart(spark, data_dir, no_broadcast):
 def test_common_columns_read_the_lines_once(spark, data_dir):
     plan = jobs.common_features_by_month(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert len([line for line in plan.split("\n") if "Join LeftSemi" in line and "loaded_at" in line]) == 1
+
+
+def test_value_history_shuffles_lines_once(spark, data_dir, no_broadcast):
+    plan = _plan(jobs.observation_value_history(spark, os.path.join(data_dir, "sf0.001"))).split("== Initial Plan ==")[0]
+    assert "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == 3
