@@ -100,3 +100,8 @@ def test_value_history_shuffles_lines_once(spark, data_dir, no_broadcast):
     plan = _plan(jobs.observation_value_history(spark, os.path.join(data_dir, "sf0.001"))).split("== Initial Plan ==")[0]
     assert "SortMergeJoin" not in plan
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_score_change_fits_each_group_once(spark, data_dir):
+    plan = _plan(jobs.score_change_month_over_month(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.split("== Initial Plan ==")[0].count("ArrowEvalPython") == 1
