@@ -105,3 +105,12 @@ def test_value_history_shuffles_lines_once(spark, data_dir, no_broadcast):
 def test_score_change_fits_each_group_once(spark, data_dir):
     plan = _plan(jobs.score_change_month_over_month(spark, os.path.join(data_dir, "sf0.001")))
     assert plan.split("== Initial Plan ==")[0].count("ArrowEvalPython") == 1
+
+
+def test_proposal_shuffles_only_lines_of_role_fields(spark, data_dir, monkeypatch):
+    proposals = []
+    monkeypatch.setattr(jobs, "materialize", lambda df: proposals.append(df) or df)
+    monkeypatch.setattr(jobs.export, "write_model_dictionary", lambda *_: None)
+    jobs.propose_model_dictionary(spark, os.path.join(data_dir, "sf0.001"))
+    plan = proposals[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert [line for line in plan.split("\n") if "Join LeftSemi" in line and "alert_filter_name" in line]
