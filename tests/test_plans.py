@@ -114,3 +114,14 @@ def test_proposal_shuffles_only_lines_of_role_fields(spark, data_dir, monkeypatc
     jobs.propose_model_dictionary(spark, os.path.join(data_dir, "sf0.001"))
     plan = proposals[0]._jdf.queryExecution().optimizedPlan().toString()
     assert [line for line in plan.split("\n") if "Join LeftSemi" in line and "alert_filter_name" in line]
+
+
+def _sorts_of_days(df):
+    final = _plan(df).split("== Initial Plan ==")[0]
+    return [line for line in final.split("\n") if "- Sort [" in line and "date#" in line]
+
+
+def test_common_columns_sort_cells_once(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for df in (jobs.find_common_features(spark, root), jobs.common_features_by_month(spark, root)):
+        assert len(_sorts_of_days(df)) == 1
