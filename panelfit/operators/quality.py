@@ -7,7 +7,10 @@ joins see aggregated rows and the dictionaries are broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelfit.functions.parsing import day_of_key, is_unparsable, ticker_of_key, ticker_of_path
@@ -42,16 +45,29 @@ def field_catalog(typed: DataFrame, whitelist: DataFrame, field_roles: DataFrame
 
 
 def duplicate_cell_report(typed: DataFrame) -> DataFrame:
-    """Cells (ticker, date, field) observed more than once, and whether the copies disagree."""
-    order = F.struct("row_seq", "source_file")
-    return (typed.where(F.col("date").isNotNull())
-            .groupBy("ticker", "date", "field")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.countDistinct(F.struct("alert_value", "min_value", "max_value")).alias("n_versions"),
+    """Cells (ticker, date, field) observed more than once, and whether the copies disagree.
+
+    Exact copies of a line, which ``typed`` may hold, count once. One sort serves
+    all of it: a cell's lines are ordered by value, so that equal versions and
+    copies of a line follow each other. The hash only makes the sort's comparisons short.
+    """
+    cell, values, line = ["hash", "ticker", "date", "field"], ["alert_value", "min_value", "max_value"], ["row_seq", "source_file"]
+    in_order = Window.partitionBy(*cell).orderBy(*values, *line)
+
+    def repeated(columns: list[str]) -> F.Column:
+        return reduce(and_, (F.lag(c).over(in_order).eqNullSafe(F.col(c)) for c in columns))
+
+    # Every line has a file, so only a cell's first line has none before it.
+    is_first = F.lag("source_file").over(in_order).isNull()
+    return (typed.where(F.col("date").isNotNull()).withColumn("hash", F.xxhash64(*cell[1:]))
+            .select(*cell, *values, *line, (is_first | ~repeated(values)).alias("new_version"),
+                    (is_first | ~repeated(values + line)).alias("new_line"))
+            .groupBy(*cell)
+            .agg(F.count_if("new_line").alias("n_rows"), F.count_if("new_version").alias("n_versions"),
                  F.min("row_seq").cast("int").alias("first_seq"), F.max("row_seq").cast("int").alias("last_seq"),
-                 F.min_by("alert_value", order).alias("first_alert"),
-                 F.max_by("alert_value", order).alias("last_alert"))
-            .where(F.col("n_rows") > 1))
+                 F.min_by("alert_value", F.struct(*line)).alias("first_alert"),
+                 F.max_by("alert_value", F.struct(*line)).alias("last_alert"))
+            .where(F.col("n_rows") > 1).drop("hash"))
 
 
 VALUE_TEXTS = ("alert_value", "filter_value1", "filter_value2")

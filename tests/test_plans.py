@@ -121,6 +121,10 @@ def _sorts_of_days(df):
     return [line for line in final.split("\n") if "- Sort [" in line and "date#" in line]
 
 
+def test_repeated_cells_are_found_with_one_sort(spark, data_dir):
+    assert len(_sorts_of_days(jobs.duplicate_cell_report(spark, os.path.join(data_dir, "sf0.001")))) == 1
+
+
 def test_common_columns_sort_cells_once(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     for df in (jobs.find_common_features(spark, root), jobs.common_features_by_month(spark, root)):
