@@ -77,14 +77,14 @@ def walk_forward(prep: Preparation, input_lists: DataFrame, min_train: int = 20)
     days = prep.days.join(F.broadcast(input_lists.select("model", "features")), "model").select(
         *prep.keys, F.struct("date", "has_input", "has_target", value.alias("x"), "y").alias("day"))
     packed = days.groupBy(*prep.keys).agg(F.array_sort(F.collect_list("day")).alias("d")).select(
-        *prep.keys, *(F.col(f"d.{c}").alias(c) for c in ("date", "has_input", "has_target", "x", "y")))
+        *prep.keys, *(F.col(f"d.{c}").alias(c) for c in ("date", "has_input", "has_target", "y")), F.flatten("d.x").alias("x"))
     threshold = prep.threshold
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
             for g in batch.itertuples():
-                x = np.array([np.asarray(v, dtype=float) for v in g.x]).reshape(len(g.date), -1)
+                x = np.asarray(g.x, dtype=float).reshape(len(g.date), -1)
                 flags = (np.asarray(f, dtype=bool) for f in (g.has_input, g.has_target))
                 found += [(g.ticker, g.model, g.date[at], n, actual, predicted) for at, n, actual, predicted in
                           predict_days(*flags, x, np.asarray(g.y, dtype=float), min_train, threshold)]

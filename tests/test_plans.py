@@ -129,3 +129,8 @@ def test_common_columns_sort_cells_once(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     for df in (jobs.find_common_features(spark, root), jobs.common_features_by_month(spark, root)):
         assert len(_sorts_of_days(df)) == 1
+
+
+def test_walk_forward_hands_over_each_group_as_one_flat_array(spark, data_dir):
+    plan = jobs.walk_forward_backtest(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "flatten(" in plan
