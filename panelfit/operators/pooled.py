@@ -142,7 +142,7 @@ def propose_dictionary(typed: DataFrame, roles: DataFrame, max_inputs: int = 15)
         products = np.zeros((len(targets), len(inputs) + 1, len(inputs) + 1))
         for batch in batches:
             for xs, ys in zip(batch["x"], batch["y"]):
-                alerts, values = (np.array([np.asarray(v, dtype=float) for v in a]) for a in (xs, ys))
+                alerts, values = (np.asarray(v, dtype=float).reshape(-1, n) for v, n in ((xs, len(inputs)), (ys, len(targets))))
                 for t in range(len(targets)):
                     on = ~np.isnan(values[:, t]) & ~np.isnan(alerts).all(axis=1)
                     if on.any():
@@ -161,5 +161,5 @@ def propose_dictionary(typed: DataFrame, roles: DataFrame, max_inputs: int = 15)
         return pd.DataFrame([(field, bound, step + 1, inputs[free[i]], r2[step], coefs[step]) for step, i in enumerate(chosen)],
                             columns=["target_field", "bound", "step", "feature", "r2", "coef"])
 
-    return (packed.select(F.col("d.x").alias("x"), F.col("d.y").alias("y"))
+    return (packed.select(F.flatten("d.x").alias("x"), F.flatten("d.y").alias("y"))
             .mapInPandas(add_up, "target int, products array<double>").groupBy("target").applyInPandas(choose, schema))

@@ -134,3 +134,11 @@ def test_common_columns_sort_cells_once(spark, data_dir):
 def test_walk_forward_hands_over_each_group_as_one_flat_array(spark, data_dir):
     plan = jobs.walk_forward_backtest(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "flatten(" in plan
+
+
+def test_proposal_hands_over_each_ticker_as_flat_arrays(spark, data_dir, monkeypatch):
+    proposals = []
+    monkeypatch.setattr(jobs, "materialize", lambda df: proposals.append(df) or df)
+    monkeypatch.setattr(jobs.export, "write_model_dictionary", lambda *_: None)
+    jobs.propose_model_dictionary(spark, os.path.join(data_dir, "sf0.001"))
+    assert proposals[0]._jdf.queryExecution().optimizedPlan().toString().count("flatten(") == 2
